@@ -1,0 +1,95 @@
+"""The whole batch job: event log to the three stored daily tables.
+
+Clean events are computed once -- validated, then deduplicated -- and written as a table
+partitioned by event type. The three branches read that table, each pruned to its own type, so
+the log is scanned and shuffled for deduplication only once, and a rerun after a stop part-way
+starts from written data rather than from a long lineage. Every table is replaced through
+Spark's overwrite commit, so a rerun leaves the same tables and counts.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from touchline.operators.cleaning import clean_events
+from touchline.operators.matches import match_data
+from touchline.operators.registrations import registration_data
+from touchline.operators.reports import DailyTables
+from touchline.operators.sessions import session_data
+from touchline.schemas import (
+    CLEAN_EVENT_SCHEMA,
+    MATCH_DATA_SCHEMA,
+    REGISTRATION_DATA_SCHEMA,
+    SESSION_DATA_SCHEMA,
+)
+from touchline.sources.sinks import read_parquet_table, write_parquet_table
+from touchline.sources.tables import TableStore
+
+# registration_data is stored in hash buckets of user_id, so that a merge rewrites only the
+# buckets holding changed users.
+USER_BUCKETS = 16
+
+CLEAN_EVENTS = "clean_events"
+REGISTRATION_DATA = "registration_data"
+SESSION_DATA = "session_data"
+MATCH_DATA = "match_data"
+DAILY_TABLES = (REGISTRATION_DATA, SESSION_DATA, MATCH_DATA)
+
+TABLE_SCHEMAS = {
+    REGISTRATION_DATA: REGISTRATION_DATA_SCHEMA,
+    SESSION_DATA: SESSION_DATA_SCHEMA,
+    MATCH_DATA: MATCH_DATA_SCHEMA,
+}
+PARTITION_COLUMNS = {REGISTRATION_DATA: "user_bucket", SESSION_DATA: "date", MATCH_DATA: "date"}
+
+
+def user_bucket(user_id: Column, buckets: int = USER_BUCKETS) -> Column:
+    return F.pmod(F.xxhash64(user_id), F.lit(buckets)).cast("int")
+
+
+def stored_layout(table: str, df: DataFrame) -> DataFrame:
+    """Add the partition column a stored table is written with."""
+    if table == REGISTRATION_DATA:
+        return df.withColumn("user_bucket", user_bucket(F.col("user_id")))
+    return df
+
+
+def write_daily_table(table: str, df: DataFrame, store: TableStore) -> None:
+    write_parquet_table(stored_layout(table, df), store.path(table), partition_by=(PARTITION_COLUMNS[table],))
+
+
+def read_daily_table(spark: SparkSession, store: TableStore, table: str) -> DataFrame:
+    """A stored daily table with its declared columns (the storage partition column dropped)."""
+    return read_parquet_table(spark, store.path(table), TABLE_SCHEMAS[table])
+
+
+def read_daily_tables(spark: SparkSession, store: TableStore) -> DailyTables:
+    return DailyTables(*(read_daily_table(spark, store, t) for t in DAILY_TABLES))
+
+
+def write_clean_events(events: DataFrame, store: TableStore) -> DataFrame:
+    """Clean the log once and store it partitioned by event type; returns the stored table."""
+    path = store.path(CLEAN_EVENTS)
+    write_parquet_table(clean_events(events), path, partition_by=("event_type",))
+    return read_parquet_table(events.sparkSession, path, CLEAN_EVENT_SCHEMA)
+
+
+def build_daily_tables(clean: DataFrame, zones: DataFrame) -> DailyTables:
+    """The three daily tables as plans over clean events."""
+    return DailyTables(
+        registration_data=registration_data(clean, zones),
+        session_data=session_data(clean),
+        match_data=match_data(clean),
+    )
+
+
+def run_daily_tables(events: DataFrame, zones: DataFrame, store: TableStore) -> DataFrame:
+    """Run the batch job into ``store``; returns (table_name, row_count) per written table."""
+    spark = events.sparkSession
+    clean = write_clean_events(events, store)
+    tables = build_daily_tables(clean, zones)
+    for table, df in zip(DAILY_TABLES, (tables.registration_data, tables.session_data, tables.match_data)):
+        write_daily_table(table, df, store)
+    counts = [(table, read_daily_table(spark, store, table).count()) for table in DAILY_TABLES]
+    return spark.createDataFrame(counts, "table_name string, row_count bigint")

@@ -1,0 +1,299 @@
+"""Incremental maintenance of clean events and the tables derived from them.
+
+Used by the streaming jobs, one micro-batch at a time:
+
+1. The batch's valid events are merged into a stored ledger of clean events (one winner per
+   (event_type, event_id), as ``clean_events`` picks it), partitioned by event type and a hash
+   bucket of the id. Only buckets holding a changed key are rewritten.
+2. The changed keys -- with the ledger row before and after -- are first written to a change
+   log under the batch id. A replayed batch reuses its logged changes, so every later step sees
+   the same input whether or not the batch had been applied before.
+3. Derived tables are recomputed only for what the changes touch: the users of changed pings
+   (session_data), the match ids of changed match events (match_results) and the dates whose
+   sessions changed (daily activity). Their storage partitions are rewritten with dynamic
+   partition overwrite from a reliable checkpoint, never from the files being replaced.
+
+Every step is idempotent, so the at-least-once delivery of ``foreachBatch`` after a restart
+yields exactly-once results.
+"""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from touchline.operators.cleaning import deduplicate, valid_events
+from touchline.operators.matches import match_results
+from touchline.operators.sessions import daily_sessions, session_bounds
+from touchline.schemas import (
+    CLEAN_EVENT_COLUMNS,
+    CLEAN_EVENT_SCHEMA,
+    MATCH,
+    SESSION_DATA_SCHEMA,
+    SESSION_PING,
+)
+from touchline.sources.tables import TableStore, shared_work_dir
+
+ID_BUCKETS = 64
+MATCH_BUCKETS = 64
+
+LEDGER = "clean_event_ledger"
+CHANGES = "ledger_changes"
+SESSION_DATA = "session_data"
+MATCH_RESULTS = "match_results"
+GAME_ACTIVITY = "game_activity"
+SESSION_DATES = "session_date_changes"
+
+_PAYLOAD = [c for c in CLEAN_EVENT_COLUMNS if c not in ("event_type", "event_id")]
+_KEY = ["event_type", "event_id"]
+
+LEDGER_SCHEMA = T.StructType(CLEAN_EVENT_SCHEMA.fields + [T.StructField("id_bucket", T.IntegerType())])
+_ROW_TYPE = T.StructType([f for f in CLEAN_EVENT_SCHEMA.fields if f.name in _PAYLOAD])
+CHANGE_SCHEMA = T.StructType(
+    [
+        T.StructField("event_type", T.StringType()),
+        T.StructField("event_id", T.LongType()),
+        T.StructField("id_bucket", T.IntegerType()),
+        T.StructField("old", _ROW_TYPE),
+        T.StructField("new", _ROW_TYPE),
+    ]
+)
+MATCH_RESULT_SCHEMA = T.StructType(
+    [
+        T.StructField("match_id", T.StringType()),
+        T.StructField("end_event_id", T.LongType()),
+        T.StructField("date", T.DateType()),
+        T.StructField("home_user", T.StringType()),
+        T.StructField("away_user", T.StringType()),
+        T.StructField("home_goals", T.IntegerType()),
+        T.StructField("away_goals", T.IntegerType()),
+        T.StructField("duration", T.LongType()),
+        T.StructField("result", T.StringType()),
+        T.StructField("home_points", T.IntegerType()),
+        T.StructField("away_points", T.IntegerType()),
+        T.StructField("match_bucket", T.IntegerType()),
+    ]
+)
+GAME_ACTIVITY_SCHEMA = T.StructType(
+    [
+        T.StructField("date", T.DateType()),
+        T.StructField("active_users", T.LongType()),
+        T.StructField("number_of_sessions", T.LongType()),
+    ]
+)
+
+
+def _bucket(column: Column, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(buckets)).cast("int")
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A stored table, or an empty one with its schema when nothing was written yet."""
+    try:
+        return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
+def _in(values: list, column: str) -> Column:
+    return F.col(column).isin(values) if values else F.lit(False)
+
+
+def replace_partitions(content: DataFrame, path: str, partition_by: list[str], changed: list[tuple], everything) -> None:
+    """Rewrite the storage partitions listed in ``changed`` with ``content``.
+
+    ``content`` holds the new rows of exactly those partitions. When one of them ends up empty,
+    dynamic overwrite could not clear it, so ``everything()`` -- the whole new table -- replaces
+    the table instead.
+    """
+    content = content.checkpoint(eager=True)
+    present = {tuple(r) for r in content.select(*partition_by).distinct().collect()}
+    if present == set(changed):
+        content.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
+    else:
+        everything().checkpoint(eager=True).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+
+
+class IncrementalTables:
+    """Stored ledger of clean events plus the tables kept current from it."""
+
+    def __init__(self, store: TableStore):
+        self.store = store
+
+    # ------------------------------------------------------------ ledger
+
+    def ledger(self, spark: SparkSession) -> DataFrame:
+        return read_or_empty(spark, self.store.path(LEDGER), LEDGER_SCHEMA)
+
+    def changes_for_batch(self, raw_batch: DataFrame, batch_id: int) -> DataFrame:
+        """The ledger changes a batch causes, computed once and logged under its batch id."""
+        spark = raw_batch.sparkSession
+        shared_work_dir(spark)
+        path = f"{self.store.path(CHANGES)}/batch_id={batch_id}"
+        try:
+            return spark.read.schema(CHANGE_SCHEMA).parquet(path)
+        except AnalysisException:
+            pass
+        valid = valid_events(raw_batch).withColumn("id_bucket", _bucket(F.col("event_id"), ID_BUCKETS))
+        old = self.ledger(spark)
+        keys = valid.select(*_KEY, "id_bucket").distinct()
+        old_touched = old.join(keys, [*_KEY, "id_bucket"], "left_semi")
+        merged = deduplicate(old_touched.select(*CLEAN_EVENT_COLUMNS).unionByName(valid.select(*CLEAN_EVENT_COLUMNS)))
+        new_rows = merged.select(*_KEY, F.struct(*_PAYLOAD).alias("new"))
+        old_rows = old_touched.select(*_KEY, F.struct(*_PAYLOAD).alias("old"))
+        changes = (
+            new_rows.join(old_rows, _KEY, "left")
+            .filter(~F.col("old").eqNullSafe(F.col("new")))
+            .withColumn("id_bucket", _bucket(F.col("event_id"), ID_BUCKETS))
+            .select(*CHANGE_SCHEMA.fieldNames())
+        )
+        changes.write.mode("overwrite").parquet(path)
+        return spark.read.schema(CHANGE_SCHEMA).parquet(path)
+
+    def apply_changes(self, changes: DataFrame) -> None:
+        """Write the new versions of changed keys into the ledger buckets that hold them."""
+        spark = changes.sparkSession
+        parts = [tuple(r) for r in changes.select("event_type", "id_bucket").distinct().collect()]
+        if not parts:
+            return
+        part_df = spark.createDataFrame(parts, "event_type string, id_bucket int")
+        old = self.ledger(spark)
+        kept = old.join(F.broadcast(part_df), ["event_type", "id_bucket"], "left_semi").join(
+            changes.select(*_KEY), _KEY, "left_anti"
+        )
+        new = changes.select(*_KEY, *[F.col("new")[c].alias(c) for c in _PAYLOAD], "id_bucket")
+        content = kept.unionByName(new.select(*LEDGER_SCHEMA.fieldNames()))
+        replace_partitions(content, self.store.path(LEDGER), ["event_type", "id_bucket"], parts, lambda: content)
+
+    # ------------------------------------------------------------ session_data
+
+    def session_data(self, spark: SparkSession) -> DataFrame:
+        return read_or_empty(spark, self.store.path(SESSION_DATA), SESSION_DATA_SCHEMA)
+
+    def update_session_data(self, changes: DataFrame, batch_id: int) -> list:
+        """Recompute session_data for the users of changed pings; returns the changed dates.
+
+        The changed dates are logged under the batch id before the table is rewritten, so a
+        replayed batch still reports them to the steps that follow.
+        """
+        spark = changes.sparkSession
+        log = f"{self.store.path(SESSION_DATES)}/batch_id={batch_id}"
+        try:
+            logged = [r.date for r in spark.read.schema("date date").parquet(log).collect()]
+        except AnalysisException:
+            logged = None
+        pings = changes.filter(F.col("event_type") == SESSION_PING)
+        users = (
+            pings.select(F.col("old")["user_id"].alias("user_id"))
+            .unionByName(pings.select(F.col("new")["user_id"].alias("user_id")))
+            .filter(F.col("user_id").isNotNull())
+            .distinct()
+            .checkpoint(eager=True)
+        )
+        clean_pings = (
+            self.ledger(spark)
+            .filter(F.col("event_type") == SESSION_PING)
+            .join(users, "user_id", "left_semi")
+            .select("user_id", "event_id", "event_timestamp")
+        )
+        fresh = daily_sessions(session_bounds(clean_pings)).checkpoint(eager=True)
+        stored = self.session_data(spark)
+        before = stored.join(users, "user_id", "left_semi")
+        changed = _changed_values(fresh, before, ["user_id", "date"], "date")
+        if logged is None:
+            spark.createDataFrame([(d,) for d in changed], "date date").write.mode("overwrite").parquet(log)
+        else:
+            changed = sorted(set(changed) | set(logged))
+        if not changed:
+            return []
+        others = stored.join(users, "user_id", "left_anti")
+        content = others.filter(_in(changed, "date")).unionByName(fresh.filter(_in(changed, "date")))
+        replace_partitions(
+            content, self.store.path(SESSION_DATA), ["date"], [(d,) for d in changed], lambda: others.unionByName(fresh)
+        )
+        return changed
+
+    # ------------------------------------------------------------ daily activity
+
+    def game_activity(self, spark: SparkSession) -> DataFrame:
+        return read_or_empty(spark, self.store.path(GAME_ACTIVITY), GAME_ACTIVITY_SCHEMA)
+
+    def update_game_activity(self, spark: SparkSession, dates: list) -> None:
+        """Recount active users and sessions for the given dates from session_data."""
+        if not dates:
+            return
+
+        def per_day(rows: DataFrame) -> DataFrame:
+            return (
+                rows.filter(F.col("session_count") > 0)
+                .groupBy("date")
+                .agg(F.count(F.lit(1)).alias("active_users"), F.sum("session_count").cast("long").alias("number_of_sessions"))
+            )
+
+        sessions = self.session_data(spark)
+        content = per_day(sessions.filter(_in(dates, "date")))
+        replace_partitions(content, self.store.path(GAME_ACTIVITY), ["date"], [(d,) for d in dates], lambda: per_day(sessions))
+
+    # ------------------------------------------------------------ match_results
+
+    def match_results(self, spark: SparkSession) -> DataFrame:
+        return read_or_empty(spark, self.store.path(MATCH_RESULTS), MATCH_RESULT_SCHEMA)
+
+    def update_match_results(self, changes: DataFrame) -> None:
+        """Re-pair the matches whose clean events changed."""
+        spark = changes.sparkSession
+        events = changes.filter(F.col("event_type") == MATCH)
+        ids = (
+            events.select(F.col("old")["match_id"].alias("match_id"))
+            .unionByName(events.select(F.col("new")["match_id"].alias("match_id")))
+            .filter(F.col("match_id").isNotNull())
+            .distinct()
+            .checkpoint(eager=True)
+        )
+        match_events = (
+            self.ledger(spark)
+            .filter(F.col("event_type") == MATCH)
+            .join(ids, "match_id", "left_semi")
+            .select("match_id", "event_id", "event_timestamp", "home_user", "away_user", "home_goals", "away_goals")
+        )
+        fresh = (
+            match_results(match_events)
+            .withColumn("match_bucket", _bucket(F.col("match_id"), MATCH_BUCKETS))
+            .select(*MATCH_RESULT_SCHEMA.fieldNames())
+            .checkpoint(eager=True)
+        )
+        stored = self.match_results(spark)
+        before = stored.join(ids, "match_id", "left_semi")
+        changed = _changed_values(fresh, before, ["end_event_id"], "match_bucket")
+        if not changed:
+            return
+        others = stored.join(ids, "match_id", "left_anti")
+        content = others.filter(_in(changed, "match_bucket")).unionByName(fresh.filter(_in(changed, "match_bucket")))
+        replace_partitions(
+            content, self.store.path(MATCH_RESULTS), ["match_bucket"], [(b,) for b in changed],
+            lambda: others.unionByName(fresh),
+        )
+
+
+def _changed_values(fresh: DataFrame, before: DataFrame, keys: list[str], part: str) -> list:
+    """Distinct ``part`` values of rows that are new, gone or different between two versions."""
+    values = [c for c in fresh.columns if c not in keys]
+    f, s = fresh.alias("f"), before.alias("s")
+    on = [F.col(f"f.{k}") == F.col(f"s.{k}") for k in keys]
+    same = reduce(
+        lambda acc, c: acc & F.col(f"f.{c}").eqNullSafe(F.col(f"s.{c}")),
+        values,
+        F.col(f"f.{keys[0]}").isNotNull() & F.col(f"s.{keys[0]}").isNotNull(),
+    )
+    rows = (
+        f.join(s, on, "full_outer")
+        .filter(~same)
+        .select(F.coalesce(F.col(f"f.{part}"), F.col(f"s.{part}")).alias("p"))
+        .distinct()
+        .collect()
+    )
+    return sorted(r.p for r in rows)

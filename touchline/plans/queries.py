@@ -7,11 +7,15 @@ work folder (``spark.checkpoint.dir``) and return it as read back.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.time import utc_date, utc_timestamp
 from touchline.operators import cleaning, matches, quality, registrations, reports, requests, sessions
+from touchline.plans import batch, export, refresh
+from touchline.plans.incremental import IncrementalTables
 from touchline.plans.inputs import GameData
 from touchline.schemas import (
     MATCH_DATA_SCHEMA,
@@ -23,6 +27,7 @@ from touchline.sources.jsonl import parse_event_lines
 from touchline.sources.jsonl import quarantined_lines as quarantine_of
 from touchline.sources.sinks import read_parquet_table, write_parquet_table
 from touchline.sources.tables import TableStore, read_event_lines
+from touchline.streaming import jobs
 
 # Default parameters of the dated queries.
 ROUTED_EVENT_TYPE = SESSION_PING
@@ -32,6 +37,8 @@ REPORT_DATE = "2024-10-20"
 LEADERBOARD_SIZE = 10
 
 STORE_NAME = "touchline-tables"
+BATCH_STORE = "touchline-batch"
+REFRESH_STORE = "touchline-refresh"
 
 
 def _data(spark: SparkSession, data_dir: str) -> GameData:
@@ -363,3 +370,92 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count(F.when(F.col("_loaded"), 1)).alias("already_loaded"),
         )
     )
+
+
+# ------------------------------------------------------------------ whole jobs
+
+
+def daily_tables_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole batch job into the session's store; (table_name, row_count) per written table."""
+    data = _data(spark, data_dir)
+    return batch.run_daily_tables(data.game_events, data.country_zones, TableStore.for_session(spark, BATCH_STORE))
+
+
+def _refreshed(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Load ``table`` from the stored log, then merge the delivery in ``event_lines`` into it."""
+    data = _data(spark, data_dir)
+    store = TableStore.for_session(spark, REFRESH_STORE)
+    refresh.load_tables(data.game_events, data.country_zones, store, (table,))
+    union = refresh.events_with_delivery(data.game_events, read_event_lines(spark, data_dir))
+    if table == batch.REGISTRATION_DATA:
+        refresh.upsert_registration_data(union, data.country_zones, store)
+    elif table == batch.SESSION_DATA:
+        refresh.refresh_session_data(union, store)
+    else:
+        refresh.refresh_match_data(union, store)
+    return batch.read_daily_table(spark, store, table)
+
+
+def registration_data_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _refreshed(spark, data_dir, batch.REGISTRATION_DATA)
+
+
+def session_data_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _refreshed(spark, data_dir, batch.SESSION_DATA)
+
+
+def match_data_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _refreshed(spark, data_dir, batch.MATCH_DATA)
+
+
+def report_json_export(spark: SparkSession, data_dir: str, as_of: str = REPORT_AS_OF) -> DataFrame:
+    """Write the all-time user report as JSON Lines (null fields kept) and return what was written."""
+    path = _store(spark).path("user_stats_json")
+    export.write_user_report_json(reports.user_stats(_tables(spark, data_dir), as_of), path)
+    return export.read_user_report_json(spark, path)
+
+
+# ------------------------------------------------------------------ streaming jobs
+
+
+def _stream_store(spark: SparkSession, data_dir: str, job: str) -> TableStore:
+    """One store per job and data folder, so a rerun resumes from its own checkpoint."""
+    digest = hashlib.sha1(data_dir.encode()).hexdigest()[:12]
+    return TableStore.for_session(spark, f"touchline-stream-{job}-{digest}")
+
+
+def _event_log_files(data_dir: str) -> str:
+    # A file stream source watches a folder or a glob pattern; the log is one Parquet file here.
+    return f"{data_dir.rstrip('/')}/game_events.parque[t]"
+
+
+def _run(query) -> None:
+    query.awaitTermination()
+
+
+def streaming_event_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each clean event once, from the log read as a stream."""
+    store = _stream_store(spark, data_dir, "dedup")
+    _run(jobs.start_event_dedup(spark, _event_log_files(data_dir), store))
+    return jobs.read_dedup_output(spark, store)
+
+
+def streaming_session_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """session_data kept current from the log read as a stream."""
+    store = _stream_store(spark, data_dir, "sessions")
+    _run(jobs.start_session_data(spark, _event_log_files(data_dir), store))
+    return IncrementalTables(store).session_data(spark)
+
+
+def streaming_game_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-day active users and sessions kept current from the log read as a stream."""
+    store = _stream_store(spark, data_dir, "activity")
+    _run(jobs.start_game_activity(spark, _event_log_files(data_dir), store))
+    return IncrementalTables(store).game_activity(spark)
+
+
+def streaming_match_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored match results kept current from the log read as a stream."""
+    store = _stream_store(spark, data_dir, "matches")
+    _run(jobs.start_match_results(spark, _event_log_files(data_dir), store))
+    return IncrementalTables(store).match_results(spark).drop("match_bucket")

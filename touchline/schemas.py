@@ -86,6 +86,23 @@ CLEAN_EVENT_COLUMNS = (
     "away_goals",
 )
 
+CLEAN_EVENT_SCHEMA = T.StructType(
+    [
+        T.StructField("event_type", T.StringType()),
+        T.StructField("event_id", T.LongType()),
+        T.StructField("event_timestamp", T.LongType()),
+        T.StructField("user_id", T.StringType()),
+        T.StructField("country", T.StringType()),
+        T.StructField("device", T.StringType()),
+        T.StructField("marker", T.StringType()),
+        T.StructField("match_id", T.StringType()),
+        T.StructField("home_user", T.StringType()),
+        T.StructField("away_user", T.StringType()),
+        T.StructField("home_goals", T.IntegerType()),
+        T.StructField("away_goals", T.IntegerType()),
+    ]
+)
+
 REGISTRATION_DATA_SCHEMA = T.StructType(
     [
         T.StructField("user_id", T.StringType()),
