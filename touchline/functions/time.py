@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from touchline.schemas import MAX_EPOCH_SECONDS, MIN_EPOCH_SECONDS
 
 SECONDS_PER_DAY = 86400
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def _epoch_ntz() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def valid_epoch_seconds(seconds: Column) -> Column:
@@ -18,7 +21,7 @@ def valid_epoch_seconds(seconds: Column) -> Column:
 
 def utc_timestamp(seconds: Column) -> Column:
     """Epoch seconds as a zone-less timestamp holding the UTC wall-clock time."""
-    return F.timestamp_add("SECOND", seconds, _EPOCH_NTZ)
+    return F.timestamp_add("SECOND", seconds, _epoch_ntz())
 
 
 def utc_date(seconds: Column) -> Column:
