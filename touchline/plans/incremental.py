@@ -11,7 +11,7 @@ Used by the streaming jobs, one micro-batch at a time:
 3. Derived tables are recomputed only for what the changes touch: the users of changed pings
    (session_data), the match ids of changed match events (match_results) and the dates whose
    sessions changed (daily activity). Their storage partitions are rewritten with dynamic
-   partition overwrite from a reliable checkpoint, never from the files being replaced.
+   partition overwrite from a staged copy, never from the files being replaced.
 
 Every step is idempotent, so the at-least-once delivery of ``foreachBatch`` after a restart
 yields exactly-once results.
@@ -36,7 +36,8 @@ from touchline.schemas import (
     SESSION_DATA_SCHEMA,
     SESSION_PING,
 )
-from touchline.sources.tables import TableStore, shared_work_dir
+from touchline.sources.sinks import materialize
+from touchline.sources.tables import TableStore
 
 ID_BUCKETS = 64
 MATCH_BUCKETS = 64
@@ -103,19 +104,23 @@ def _in(values: list, column: str) -> Column:
     return F.col(column).isin(values) if values else F.lit(False)
 
 
-def replace_partitions(content: DataFrame, path: str, partition_by: list[str], changed: list[tuple], everything) -> None:
+def replace_partitions(
+    content: DataFrame, path: str, staging: str, partition_by: list[str], changed: list[tuple], everything
+) -> None:
     """Rewrite the storage partitions listed in ``changed`` with ``content``.
 
-    ``content`` holds the new rows of exactly those partitions. When one of them ends up empty,
-    dynamic overwrite could not clear it, so ``everything()`` -- the whole new table -- replaces
-    the table instead.
+    ``content`` holds the new rows of exactly those partitions; it is staged first, so the
+    rewrite never reads the files it replaces. When one of them ends up empty, dynamic
+    overwrite could not clear it, so ``everything()`` -- the whole new table -- replaces the
+    table instead.
     """
-    content = content.checkpoint(eager=True)
+    content = materialize(content, f"{staging}/content")
     present = {tuple(r) for r in content.select(*partition_by).distinct().collect()}
     if present == set(changed):
         content.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
     else:
-        everything().checkpoint(eager=True).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+        whole = materialize(everything(), f"{staging}/whole")
+        whole.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
 
 
 class IncrementalTables:
@@ -124,6 +129,9 @@ class IncrementalTables:
     def __init__(self, store: TableStore):
         self.store = store
 
+    def _staging(self, table: str) -> str:
+        return self.store.path(f"_staging/{table}")
+
     # ------------------------------------------------------------ ledger
 
     def ledger(self, spark: SparkSession) -> DataFrame:
@@ -132,7 +140,6 @@ class IncrementalTables:
     def changes_for_batch(self, raw_batch: DataFrame, batch_id: int) -> DataFrame:
         """The ledger changes a batch causes, computed once and logged under its batch id."""
         spark = raw_batch.sparkSession
-        shared_work_dir(spark)
         path = f"{self.store.path(CHANGES)}/batch_id={batch_id}"
         try:
             return spark.read.schema(CHANGE_SCHEMA).parquet(path)
@@ -167,7 +174,9 @@ class IncrementalTables:
         )
         new = changes.select(*_KEY, *[F.col("new")[c].alias(c) for c in _PAYLOAD], "id_bucket")
         content = kept.unionByName(new.select(*LEDGER_SCHEMA.fieldNames()))
-        replace_partitions(content, self.store.path(LEDGER), ["event_type", "id_bucket"], parts, lambda: content)
+        replace_partitions(
+            content, self.store.path(LEDGER), self._staging(LEDGER), ["event_type", "id_bucket"], parts, lambda: content
+        )
 
     # ------------------------------------------------------------ session_data
 
@@ -192,15 +201,15 @@ class IncrementalTables:
             .unionByName(pings.select(F.col("new")["user_id"].alias("user_id")))
             .filter(F.col("user_id").isNotNull())
             .distinct()
-            .checkpoint(eager=True)
         )
+        users = materialize(users, f"{self._staging(SESSION_DATA)}/users")
         clean_pings = (
             self.ledger(spark)
             .filter(F.col("event_type") == SESSION_PING)
             .join(users, "user_id", "left_semi")
             .select("user_id", "event_id", "event_timestamp")
         )
-        fresh = daily_sessions(session_bounds(clean_pings)).checkpoint(eager=True)
+        fresh = materialize(daily_sessions(session_bounds(clean_pings)), f"{self._staging(SESSION_DATA)}/fresh")
         stored = self.session_data(spark)
         before = stored.join(users, "user_id", "left_semi")
         changed = _changed_values(fresh, before, ["user_id", "date"], "date")
@@ -213,7 +222,8 @@ class IncrementalTables:
         others = stored.join(users, "user_id", "left_anti")
         content = others.filter(_in(changed, "date")).unionByName(fresh.filter(_in(changed, "date")))
         replace_partitions(
-            content, self.store.path(SESSION_DATA), ["date"], [(d,) for d in changed], lambda: others.unionByName(fresh)
+            content, self.store.path(SESSION_DATA), self._staging(SESSION_DATA), ["date"], [(d,) for d in changed],
+            lambda: others.unionByName(fresh),
         )
         return changed
 
@@ -236,7 +246,10 @@ class IncrementalTables:
 
         sessions = self.session_data(spark)
         content = per_day(sessions.filter(_in(dates, "date")))
-        replace_partitions(content, self.store.path(GAME_ACTIVITY), ["date"], [(d,) for d in dates], lambda: per_day(sessions))
+        replace_partitions(
+            content, self.store.path(GAME_ACTIVITY), self._staging(GAME_ACTIVITY), ["date"], [(d,) for d in dates],
+            lambda: per_day(sessions),
+        )
 
     # ------------------------------------------------------------ match_results
 
@@ -252,19 +265,19 @@ class IncrementalTables:
             .unionByName(events.select(F.col("new")["match_id"].alias("match_id")))
             .filter(F.col("match_id").isNotNull())
             .distinct()
-            .checkpoint(eager=True)
         )
+        ids = materialize(ids, f"{self._staging(MATCH_RESULTS)}/ids")
         match_events = (
             self.ledger(spark)
             .filter(F.col("event_type") == MATCH)
             .join(ids, "match_id", "left_semi")
             .select("match_id", "event_id", "event_timestamp", "home_user", "away_user", "home_goals", "away_goals")
         )
-        fresh = (
+        fresh = materialize(
             match_results(match_events)
             .withColumn("match_bucket", _bucket(F.col("match_id"), MATCH_BUCKETS))
-            .select(*MATCH_RESULT_SCHEMA.fieldNames())
-            .checkpoint(eager=True)
+            .select(*MATCH_RESULT_SCHEMA.fieldNames()),
+            f"{self._staging(MATCH_RESULTS)}/fresh",
         )
         stored = self.match_results(spark)
         before = stored.join(ids, "match_id", "left_semi")
@@ -274,8 +287,8 @@ class IncrementalTables:
         others = stored.join(ids, "match_id", "left_anti")
         content = others.filter(_in(changed, "match_bucket")).unionByName(fresh.filter(_in(changed, "match_bucket")))
         replace_partitions(
-            content, self.store.path(MATCH_RESULTS), ["match_bucket"], [(b,) for b in changed],
-            lambda: others.unionByName(fresh),
+            content, self.store.path(MATCH_RESULTS), self._staging(MATCH_RESULTS), ["match_bucket"],
+            [(b,) for b in changed], lambda: others.unionByName(fresh),
         )
 
 

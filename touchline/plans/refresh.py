@@ -7,9 +7,9 @@ changed, new or vanished row are rewritten -- dates for the daily facts, user ha
 the user dimension -- with dynamic partition overwrite, and partitions without changes are left
 as they are. Applying the same delivery again finds no difference and writes nothing.
 
-The recomputed table is first materialized with a reliable ``checkpoint()`` in the cluster's
-checkpoint folder: the rewrite then reads that copy, never the table it replaces, and a lost
-executor does not force the whole union to be recomputed.
+The recomputed table is first written to a staging folder of the store: the rewrite then reads
+that copy, never the table it replaces, and a lost executor does not force the whole union to
+be recomputed.
 """
 
 from __future__ import annotations
@@ -35,7 +35,8 @@ from touchline.plans.batch import (
     write_daily_table,
 )
 from touchline.sources.jsonl import envelope_events, parse_event_lines
-from touchline.sources.tables import TableStore, shared_work_dir
+from touchline.sources.sinks import materialize
+from touchline.sources.tables import TableStore
 
 TABLE_KEYS = {REGISTRATION_DATA: ("user_id",), SESSION_DATA: ("user_id", "date"), MATCH_DATA: ("user_id", "date")}
 
@@ -76,9 +77,8 @@ def merge_table(fresh: DataFrame, store: TableStore, table: str) -> list:
     calendar or the bucket count whatever the data volume.
     """
     spark = fresh.sparkSession
-    shared_work_dir(spark)
     part = PARTITION_COLUMNS[table]
-    fresh = stored_layout(table, fresh).checkpoint(eager=True)
+    fresh = materialize(stored_layout(table, fresh), store.path(f"_staging/{table}"))
     changed = changed_partitions(fresh, _stored_with_partition(spark, store, table), TABLE_KEYS[table], part)
     if not changed:
         return []

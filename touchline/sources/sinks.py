@@ -19,6 +19,16 @@ def write_parquet_table(df: DataFrame, path: str, partition_by: tuple[str, ...]
     writer.parquet(path)
 
 
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` (replacing it) and return the written copy.
+
+    Cuts the lineage: later steps read the written files, so they neither recompute ``df`` nor
+    read a table they are about to replace, and a lost executor costs no recomputation.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_parquet_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a stored table with its declared schema (partition columns typed by the schema)."""
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
