@@ -1,9 +1,14 @@
 """Reference SQL for DuckDB that states what each query returns.
 
 Each ``sql/<query>.sql`` file defines a CTE named ``answer`` on top of the shared steps in
-``sql/base.sql``; the full statement reads the tables ``game_events`` and ``country_zones``
-as views of the same name. The SQL is written the direct way (ranking and lag windows over
-whole groups), so comparing it with the Spark plans checks them independently.
+``sql/base.sql``, which clean the events of a CTE named ``source_events``. By default those are
+the rows of ``game_events``; a query file with a header line ``-- source: <name>`` takes them
+from ``sql/sources/<name>.sql`` instead (for example the log plus a JSON Lines delivery), and a
+header line ``-- uses: <part>, ...`` adds the CTEs of ``sql/parts/<part>.sql`` (the parsed
+delivery, the checked request log). The
+statement reads the tables ``game_events``, ``country_zones``, ``event_lines`` and
+``stat_requests`` as views of the same names. The SQL is written the direct way (ranking and lag
+windows over whole groups), so comparing it with the Spark plans checks them independently.
 """
 
 from __future__ import annotations
@@ -12,12 +17,26 @@ from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
 BASE_FILE = "base.sql"
+DEFAULT_SOURCE = "log"
+
+
+def _header(body: str, key: str) -> list[str]:
+    for line in body.splitlines():
+        if not line.startswith("--"):
+            break
+        if line.startswith(f"-- {key}:"):
+            return [v.strip() for v in line.split(":", 1)[1].split(",") if v.strip()]
+    return []
 
 
 def reference_sql(name: str) -> str:
-    base = (SQL_DIR / BASE_FILE).read_text()
-    body = (SQL_DIR / f"{name}.sql").read_text()
-    return f"WITH {base},\n{body}\nSELECT * FROM answer"
+    base = (SQL_DIR / BASE_FILE).read_text().rstrip()
+    body = (SQL_DIR / f"{name}.sql").read_text().rstrip()
+    source = (_header(body, "source") or [DEFAULT_SOURCE])[0]
+    parts = [(SQL_DIR / "parts" / f"{p}.sql").read_text().rstrip() for p in _header(body, "uses")]
+    parts.append((SQL_DIR / "sources" / f"{source}.sql").read_text().rstrip())
+    parts += [base, body]
+    return "WITH " + ",\n".join(parts) + "\nSELECT * FROM answer"
 
 
 def reference_queries() -> dict[str, str]:

@@ -20,7 +20,7 @@ projected AS (
              THEN CAST(event_data['home_goals_scored'] AS INTEGER) END AS home_goals,
         CASE WHEN regexp_full_match(event_data['away_goals_scored'], '-?[0-9]{1,9}')
              THEN CAST(event_data['away_goals_scored'] AS INTEGER) END AS away_goals
-    FROM game_events
+    FROM source_events
 ),
 reasoned AS (
     SELECT *,
