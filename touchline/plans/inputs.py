@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.operators.cleaning import clean_events
-from touchline.operators.matches import match_data
-from touchline.operators.registrations import registration_data
 from touchline.operators.reports import DailyTables
-from touchline.operators.sessions import session_data
-from touchline.sources.tables import read_country_zones, read_game_events, read_stat_requests
+from touchline.sources.tables import TableStore, read_country_zones, read_game_events, read_stat_requests
 
 
 @dataclass
@@ -36,12 +34,23 @@ class GameData:
 
     @cached_property
     def clean(self) -> DataFrame:
+        """Clean events as a lazy plan, for queries that use one event type."""
         return clean_events(self.game_events)
 
     @cached_property
     def tables(self) -> DailyTables:
-        return DailyTables(
-            registration_data=registration_data(self.clean, self.country_zones),
-            session_data=session_data(self.clean),
-            match_data=match_data(self.clean),
-        )
+        """The three daily tables, built once and stored, for reports that combine them.
+
+        The log is scanned and deduplicated once into a stored clean-events table partitioned by
+        type; each table then reads its own partition, and reports (with their subqueries) read
+        the small stored tables instead of recomputing them from the raw log.
+        """
+        from touchline.plans import batch
+
+        digest = hashlib.sha1(self.data_dir.encode()).hexdigest()[:12]
+        store = TableStore.for_session(self.spark, f"touchline-daily-{digest}")
+        clean = batch.write_clean_events(self.game_events, store)
+        built = batch.build_daily_tables(clean, self.country_zones)
+        for table, df in zip(batch.DAILY_TABLES, (built.registration_data, built.session_data, built.match_data)):
+            batch.write_daily_table(table, df, store)
+        return batch.read_daily_tables(self.spark, store)
