@@ -9,7 +9,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.operators.cleaning import clean_events
+from touchline.operators.matches import match_data
+from touchline.operators.registrations import registration_data
 from touchline.operators.reports import DailyTables
+from touchline.operators.sessions import session_data
 from touchline.sources.tables import TableStore, read_country_zones, read_game_events, read_stat_requests
 
 
@@ -37,6 +40,21 @@ class GameData:
         """Clean events as a lazy plan, for queries that use one event type."""
         return clean_events(self.game_events)
 
+    @cached_property
+    def registration_data(self) -> DataFrame:
+        """registration_data as a lazy plan over the registration events only."""
+        return registration_data(self.clean, self.country_zones)
+
+    @cached_property
+    def session_data(self) -> DataFrame:
+        """session_data as a lazy plan over the session pings only."""
+        return session_data(self.clean)
+
+    @cached_property
+    def match_data(self) -> DataFrame:
+        """match_data as a lazy plan over the match events only."""
+        return match_data(self.clean)
+
     @cached_property
     def tables(self) -> DailyTables:
         """The three daily tables, built once and stored, for reports that combine them.

@@ -113,7 +113,7 @@ def registration_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user dimension, written to the store (replacing earlier content) and read back."""
     data = _data(spark, data_dir)
     path = _store(spark).path("registration_data")
-    write_parquet_table(data.tables.registration_data, path)
+    write_parquet_table(data.registration_data, path)
     return read_parquet_table(spark, path, REGISTRATION_DATA_SCHEMA)
 
 
@@ -139,7 +139,7 @@ def registration_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unknown_country_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
     data = _data(spark, data_dir)
-    return registrations.unknown_country_registrations(data.tables.registration_data, data.country_zones)
+    return registrations.unknown_country_registrations(data.registration_data, data.country_zones)
 
 
 def daily_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,7 +161,7 @@ def session_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily session facts, written partitioned by date (replacing earlier content) and read back."""
     data = _data(spark, data_dir)
     path = _store(spark).path("session_data")
-    write_parquet_table(data.tables.session_data, path, partition_by=("date",))
+    write_parquet_table(data.session_data, path, partition_by=("date",))
     return read_parquet_table(spark, path, SESSION_DATA_SCHEMA)
 
 
@@ -198,7 +198,7 @@ def match_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily match facts, written partitioned by date (replacing earlier content) and read back."""
     data = _data(spark, data_dir)
     path = _store(spark).path("match_data")
-    write_parquet_table(data.tables.match_data, path, partition_by=("date",))
+    write_parquet_table(data.match_data, path, partition_by=("date",))
     return read_parquet_table(spark, path, MATCH_DATA_SCHEMA)
 
 
@@ -228,7 +228,7 @@ def head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_leaderboard(spark: SparkSession, data_dir: str, size: int = LEADERBOARD_SIZE) -> DataFrame:
     data = _data(spark, data_dir)
-    return reports.match_leaderboard(data.tables.match_data, _match_results(spark, data_dir), size)
+    return reports.match_leaderboard(data.match_data, _match_results(spark, data_dir), size)
 
 
 # ------------------------------------------------------------------ reports
@@ -239,31 +239,31 @@ def _tables(spark: SparkSession, data_dir: str) -> reports.DailyTables:
 
 
 def user_session_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.user_session_totals(_tables(spark, data_dir).session_data)
+    return reports.user_session_totals(_data(spark, data_dir).session_data)
 
 
 def user_match_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.user_match_totals(_tables(spark, data_dir).match_data)
+    return reports.user_match_totals(_data(spark, data_dir).match_data)
 
 
 def user_total_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.user_total_points(_tables(spark, data_dir).match_data)
+    return reports.user_total_points(_data(spark, data_dir).match_data)
 
 
 def latest_session_day(spark: SparkSession, data_dir: str, cutoff: str = LATEST_SESSION_CUTOFF) -> DataFrame:
-    return reports.latest_session_day(_tables(spark, data_dir).session_data, cutoff)
+    return reports.latest_session_day(_data(spark, data_dir).session_data, cutoff)
 
 
 def days_since_previous_login(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.days_since_previous_login(_tables(spark, data_dir).session_data)
+    return reports.days_since_previous_login(_data(spark, data_dir).session_data)
 
 
 def top_players(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.top_players(_tables(spark, data_dir).match_data)
+    return reports.top_players(_data(spark, data_dir).match_data)
 
 
 def daily_top_players(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.daily_top_players(_tables(spark, data_dir).match_data)
+    return reports.daily_top_players(_data(spark, data_dir).match_data)
 
 
 def user_stats(spark: SparkSession, data_dir: str, as_of: str = REPORT_AS_OF) -> DataFrame:
@@ -292,11 +292,11 @@ def game_stats_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.distinct_active_users(_tables(spark, data_dir).session_data)
+    return reports.distinct_active_users(_data(spark, data_dir).session_data)
 
 
 def approx_distinct_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.approx_distinct_active_users(_tables(spark, data_dir).session_data)
+    return reports.approx_distinct_active_users(_data(spark, data_dir).session_data)
 
 
 def user_day_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -329,15 +329,15 @@ def game_stat_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def requested_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return requests.requested_registrations(_checked(spark, data_dir), _tables(spark, data_dir).registration_data)
+    return requests.requested_registrations(_checked(spark, data_dir), _data(spark, data_dir).registration_data)
 
 
 def requested_session_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    return requests.requested_session_days(_checked(spark, data_dir), _tables(spark, data_dir).session_data)
+    return requests.requested_session_days(_checked(spark, data_dir), _data(spark, data_dir).session_data)
 
 
 def requested_match_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    return requests.requested_match_days(_checked(spark, data_dir), _tables(spark, data_dir).match_data)
+    return requests.requested_match_days(_checked(spark, data_dir), _data(spark, data_dir).match_data)
 
 
 # ------------------------------------------------------------------ JSON Lines deliveries
