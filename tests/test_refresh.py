@@ -8,8 +8,10 @@ from touchline.operators.cleaning import clean_events
 from touchline.operators.matches import match_data
 from touchline.operators.registrations import registration_data
 from touchline.operators.sessions import session_data
-from touchline.plans import batch, refresh
+from touchline.plans import refresh
+from touchline.plans.incremental import IncrementalTables
 from touchline.schemas import EVENT_LINE_SCHEMA
+from touchline.sources.jsonl import envelope_events, parse_event_lines
 from touchline.sources.tables import TableStore
 
 from tests.events import events_df, golden_events, zones_df
@@ -19,8 +21,9 @@ def _line(event_id, event_type, ts, data):
     return json.dumps({"event_id": event_id, "event_type": event_type, "event_timestamp": ts, "event_data": data})
 
 
-# A made-up delivery: a re-sent event, a late ping joining two sessions, a new user, an earlier
-# registration of a known user, a match started in the log and finished here, and junk.
+# A made-up delivery: a re-sent event, late pings joining two sessions, a new user, an earlier
+# registration of a known user, a match started here and finished here, an earlier copy of a
+# known ping moved to another user, and junk.
 DELIVERY = [
     _line(100, "session_ping", 1728482292, {"user_id": "jp-user", "type": ""}),
     *[_line(600 + i, "session_ping", 1728495140 + 60 * (i + 1), {"user_id": "de-user"}) for i in range(17)],
@@ -29,38 +32,34 @@ DELIVERY = [
     _line(800, "match", 1728600000, {"match_id": "m-2", "home_user_id": "jp-user", "away_user_id": "de-user"}),
     _line(801, "match", 1728600300, {"match_id": "m-2", "home_user_id": "jp-user", "away_user_id": "de-user",
                                      "home_goals_scored": 0, "away_goals_scored": 2}),
+    _line(301, "session_ping", 1728494700, {"user_id": "new-user"}),
     "<html>oops</html>",
 ]
 
 
-def _setup(spark, scratch):
+def test_merges_equal_full_recompute_and_are_idempotent(spark, scratch):
     log = events_df(spark, golden_events())
     zones = zones_df(spark)
-    store = TableStore(scratch)
-    refresh.load_tables(log, zones, store, batch.DAILY_TABLES)
     lines = spark.createDataFrame([("d.jsonl", i + 1, text) for i, text in enumerate(DELIVERY)], EVENT_LINE_SCHEMA)
-    return store, zones, refresh.events_with_delivery(log, lines)
-
+    tables = IncrementalTables(TableStore(scratch))
+    refresh.load(tables, log, zones)
+    changes = refresh.delivery_changes(tables, lines, 1)
+    assert refresh.upsert_registration_data(tables, changes, zones)
+    assert refresh.refresh_session_data(tables, changes, 1)
+    assert refresh.refresh_match_data(tables, changes)
 
-def test_merges_equal_full_recompute_and_are_idempotent(spark, scratch):
-    store, zones, union = _setup(spark, scratch)
+    union = log.unionByName(envelope_events(parse_event_lines(lines)))
     clean = clean_events(union)
-    changed = {
-        batch.REGISTRATION_DATA: refresh.upsert_registration_data(union, zones, store),
-        batch.SESSION_DATA: refresh.refresh_session_data(union, store),
-        batch.MATCH_DATA: refresh.refresh_match_data(union, store),
-    }
-    assert all(changed.values())
-    expected = {
-        batch.REGISTRATION_DATA: registration_data(clean, zones),
-        batch.SESSION_DATA: session_data(clean),
-        batch.MATCH_DATA: match_data(clean),
-    }
-    for table, want in expected.items():
-        got = batch.read_daily_table(spark, store, table)
-        assert sorted(got.collect()) == sorted(want.collect()), table
-    registrations = {r.user_id: r.country for r in batch.read_daily_table(spark, store, batch.REGISTRATION_DATA).collect()}
-    assert registrations["us-user"] == "JP" and registrations["new-user"] == "IT"
-    assert refresh.upsert_registration_data(union, zones, store) == []
-    assert refresh.refresh_session_data(union, store) == []
-    assert refresh.refresh_match_data(union, store) == []
+    assert sorted(tables.registration_data(spark).drop("user_bucket").collect()) == sorted(
+        registration_data(clean, zones).collect()
+    )
+    assert sorted(tables.session_data(spark).collect()) == sorted(session_data(clean).collect())
+    assert sorted(tables.match_data(spark).collect()) == sorted(match_data(clean).collect())
+    countries = {r.user_id: r.country for r in tables.registration_data(spark).collect()}
+    assert countries["us-user"] == "JP" and countries["new-user"] == "IT"
+
+    again = refresh.delivery_changes(tables, lines, 2)
+    assert again.count() == 0
+    assert refresh.upsert_registration_data(tables, again, zones) == []
+    assert refresh.refresh_session_data(tables, again, 2) == []
+    assert refresh.refresh_match_data(tables, again) == []

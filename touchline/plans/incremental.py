@@ -26,13 +26,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from touchline.operators.cleaning import deduplicate, valid_events
-from touchline.operators.matches import match_results
+from touchline.operators.cleaning import clean_events, deduplicate, valid_events
+from touchline.operators.matches import daily_matches, match_player_rows, match_results
+from touchline.operators.registrations import registration_data
 from touchline.operators.sessions import daily_sessions, session_bounds
 from touchline.schemas import (
     CLEAN_EVENT_COLUMNS,
     CLEAN_EVENT_SCHEMA,
     MATCH,
+    MATCH_DATA_SCHEMA,
+    REGISTRATION,
+    REGISTRATION_DATA_SCHEMA,
     SESSION_DATA_SCHEMA,
     SESSION_PING,
 )
@@ -48,6 +52,9 @@ SESSION_DATA = "session_data"
 MATCH_RESULTS = "match_results"
 GAME_ACTIVITY = "game_activity"
 SESSION_DATES = "session_date_changes"
+MATCH_DATA = "match_data"
+REGISTRATION_DATA = "registration_data"
+USER_BUCKETS = 16
 
 _PAYLOAD = [c for c in CLEAN_EVENT_COLUMNS if c not in ("event_type", "event_id")]
 _KEY = ["event_type", "event_id"]
@@ -79,6 +86,9 @@ MATCH_RESULT_SCHEMA = T.StructType(
         T.StructField("match_bucket", T.IntegerType()),
     ]
 )
+STORED_REGISTRATION_SCHEMA = T.StructType(
+    REGISTRATION_DATA_SCHEMA.fields + [T.StructField("user_bucket", T.IntegerType())]
+)
 GAME_ACTIVITY_SCHEMA = T.StructType(
     [
         T.StructField("date", T.DateType()),
@@ -132,6 +142,42 @@ class IncrementalTables:
     def _staging(self, table: str) -> str:
         return self.store.path(f"_staging/{table}")
 
+    # ------------------------------------------------------------ initial load
+
+    def load(self, events: DataFrame, zones: DataFrame, targets: tuple[str, ...] | None = None) -> None:
+        """Build the ledger and the derived tables from a whole event log, replacing them.
+
+        ``targets`` limits the derived tables built (default: all of them).
+        """
+        targets = targets or (SESSION_DATA, MATCH_RESULTS, MATCH_DATA, REGISTRATION_DATA)
+        ledger = clean_events(events).withColumn("id_bucket", _bucket(F.col("event_id"), ID_BUCKETS))
+        ledger.write.mode("overwrite").partitionBy("event_type", "id_bucket").parquet(self.store.path(LEDGER))
+        clean = self.ledger(events.sparkSession).drop("id_bucket")
+        if MATCH_RESULTS in targets or MATCH_DATA in targets:
+            self._load_matches(clean)
+        if SESSION_DATA in targets:
+            pings = clean.filter(F.col("event_type") == SESSION_PING).select("user_id", "event_id", "event_timestamp")
+            daily_sessions(session_bounds(pings)).write.mode("overwrite").partitionBy("date").parquet(
+                self.store.path(SESSION_DATA)
+            )
+        if REGISTRATION_DATA in targets:
+            registrations = registration_data(clean, zones).withColumn(
+                "user_bucket", _bucket(F.col("user_id"), USER_BUCKETS)
+            )
+            registrations.write.mode("overwrite").partitionBy("user_bucket").parquet(self.store.path(REGISTRATION_DATA))
+
+    def _load_matches(self, clean: DataFrame) -> None:
+        results = match_results(
+            clean.filter(F.col("event_type") == MATCH).select(
+                "match_id", "event_id", "event_timestamp", "home_user", "away_user", "home_goals", "away_goals"
+            )
+        ).withColumn("match_bucket", _bucket(F.col("match_id"), MATCH_BUCKETS))
+        results.write.mode("overwrite").partitionBy("match_bucket").parquet(self.store.path(MATCH_RESULTS))
+        stored_results = self.match_results(clean.sparkSession).drop("match_bucket")
+        daily_matches(match_player_rows(stored_results)).write.mode("overwrite").partitionBy("date").parquet(
+            self.store.path(MATCH_DATA)
+        )
+
     # ------------------------------------------------------------ ledger
 
     def ledger(self, spark: SparkSession) -> DataFrame:
@@ -256,8 +302,12 @@ class IncrementalTables:
     def match_results(self, spark: SparkSession) -> DataFrame:
         return read_or_empty(spark, self.store.path(MATCH_RESULTS), MATCH_RESULT_SCHEMA)
 
-    def update_match_results(self, changes: DataFrame) -> None:
-        """Re-pair the matches whose clean events changed."""
+    def update_match_results(self, changes: DataFrame) -> DataFrame | None:
+        """Re-pair the matches whose clean events changed.
+
+        Returns the players of the results that appeared, vanished or changed (a staged table),
+        or None when no result changed.
+        """
         spark = changes.sparkSession
         events = changes.filter(F.col("event_type") == MATCH)
         ids = (
@@ -281,15 +331,93 @@ class IncrementalTables:
         )
         stored = self.match_results(spark)
         before = stored.join(ids, "match_id", "left_semi")
+        players = materialize(
+            fresh.select(F.explode(F.array("home_user", "away_user")).alias("user_id"))
+            .unionByName(before.select(F.explode(F.array("home_user", "away_user")).alias("user_id")))
+            .distinct(),
+            f"{self._staging(MATCH_RESULTS)}/players",
+        )
         changed = _changed_values(fresh, before, ["end_event_id"], "match_bucket")
         if not changed:
-            return
+            return players
         others = stored.join(ids, "match_id", "left_anti")
         content = others.filter(_in(changed, "match_bucket")).unionByName(fresh.filter(_in(changed, "match_bucket")))
         replace_partitions(
             content, self.store.path(MATCH_RESULTS), self._staging(MATCH_RESULTS), ["match_bucket"],
             [(b,) for b in changed], lambda: others.unionByName(fresh),
         )
+        return players
+
+    # ------------------------------------------------------------ match_data
+
+    def match_data(self, spark: SparkSession) -> DataFrame:
+        return read_or_empty(spark, self.store.path(MATCH_DATA), MATCH_DATA_SCHEMA)
+
+    def update_match_data(self, players: DataFrame | None) -> list:
+        """Recompute match_data for the given players from the stored results; returns the changed dates."""
+        if players is None:
+            return []
+        spark = players.sparkSession
+        results = self.match_results(spark).drop("match_bucket")
+        theirs = results.join(players.withColumnRenamed("user_id", "home_user"), "home_user", "left_semi").unionByName(
+            results.join(players.withColumnRenamed("user_id", "away_user"), "away_user", "left_semi")
+        ).distinct()
+        rows = match_player_rows(theirs).join(players, "user_id", "left_semi")
+        fresh = materialize(daily_matches(rows).select(*MATCH_DATA_SCHEMA.fieldNames()), f"{self._staging(MATCH_DATA)}/fresh")
+        stored = self.match_data(spark)
+        before = stored.join(players, "user_id", "left_semi")
+        changed = _changed_values(fresh, before, ["user_id", "date"], "date")
+        if not changed:
+            return []
+        others = stored.join(players, "user_id", "left_anti")
+        content = others.filter(_in(changed, "date")).unionByName(fresh.filter(_in(changed, "date")))
+        replace_partitions(
+            content, self.store.path(MATCH_DATA), self._staging(MATCH_DATA), ["date"], [(d,) for d in changed],
+            lambda: others.unionByName(fresh),
+        )
+        return changed
+
+    # ------------------------------------------------------------ registration_data
+
+    def registration_data(self, spark: SparkSession) -> DataFrame:
+        return read_or_empty(spark, self.store.path(REGISTRATION_DATA), STORED_REGISTRATION_SCHEMA)
+
+    def update_registration_data(self, changes: DataFrame, zones: DataFrame) -> list:
+        """Recompute the first registration of users whose registration events changed.
+
+        Returns the rewritten user buckets.
+        """
+        spark = changes.sparkSession
+        regs = changes.filter(F.col("event_type") == REGISTRATION)
+        users = materialize(
+            regs.select(F.col("old")["user_id"].alias("user_id"))
+            .unionByName(regs.select(F.col("new")["user_id"].alias("user_id")))
+            .filter(F.col("user_id").isNotNull())
+            .distinct(),
+            f"{self._staging(REGISTRATION_DATA)}/users",
+        )
+        events = (
+            self.ledger(spark)
+            .filter(F.col("event_type") == REGISTRATION)
+            .join(users, "user_id", "left_semi")
+            .drop("id_bucket")
+        )
+        fresh = materialize(
+            registration_data(events, zones).withColumn("user_bucket", _bucket(F.col("user_id"), USER_BUCKETS)),
+            f"{self._staging(REGISTRATION_DATA)}/fresh",
+        )
+        stored = self.registration_data(spark)
+        before = stored.join(users, "user_id", "left_semi")
+        changed = _changed_values(fresh, before, ["user_id"], "user_bucket")
+        if not changed:
+            return []
+        others = stored.join(users, "user_id", "left_anti")
+        content = others.filter(_in(changed, "user_bucket")).unionByName(fresh.filter(_in(changed, "user_bucket")))
+        replace_partitions(
+            content, self.store.path(REGISTRATION_DATA), self._staging(REGISTRATION_DATA), ["user_bucket"],
+            [(b,) for b in changed], lambda: others.unionByName(fresh),
+        )
+        return changed
 
 
 def _changed_values(fresh: DataFrame, before: DataFrame, keys: list[str], part: str) -> list:

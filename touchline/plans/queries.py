@@ -39,6 +39,7 @@ LEADERBOARD_SIZE = 10
 STORE_NAME = "touchline-tables"
 BATCH_STORE = "touchline-batch"
 REFRESH_STORE = "touchline-refresh"
+DELIVERY_ID = 1
 
 
 def _data(spark: SparkSession, data_dir: str) -> GameData:
@@ -384,16 +385,17 @@ def daily_tables_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def _refreshed(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Load ``table`` from the stored log, then merge the delivery in ``event_lines`` into it."""
     data = _data(spark, data_dir)
-    store = TableStore.for_session(spark, REFRESH_STORE)
-    refresh.load_tables(data.game_events, data.country_zones, store, (table,))
-    union = refresh.events_with_delivery(data.game_events, read_event_lines(spark, data_dir))
+    tables = IncrementalTables(TableStore.fresh(spark, REFRESH_STORE))
+    refresh.load(tables, data.game_events, data.country_zones, (table,))
+    changes = refresh.delivery_changes(tables, read_event_lines(spark, data_dir), DELIVERY_ID)
     if table == batch.REGISTRATION_DATA:
-        refresh.upsert_registration_data(union, data.country_zones, store)
-    elif table == batch.SESSION_DATA:
-        refresh.refresh_session_data(union, store)
-    else:
-        refresh.refresh_match_data(union, store)
-    return batch.read_daily_table(spark, store, table)
+        refresh.upsert_registration_data(tables, changes, data.country_zones)
+        return tables.registration_data(spark).drop("user_bucket")
+    if table == batch.SESSION_DATA:
+        refresh.refresh_session_data(tables, changes, DELIVERY_ID)
+        return tables.session_data(spark)
+    refresh.refresh_match_data(tables, changes)
+    return tables.match_data(spark)
 
 
 def registration_data_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

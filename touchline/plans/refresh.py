@@ -1,136 +1,59 @@
 """Merging a new delivery of events into the stored daily tables.
 
-A delivery (JSON Lines of late, re-sent and new events) is added to the event log and the
-tables are recomputed over the union, where cleaning makes a re-sent event count once. The
-result is compared with the stored table key by key; only the storage partitions holding a
-changed, new or vanished row are rewritten -- dates for the daily facts, user hash buckets for
-the user dimension -- with dynamic partition overwrite, and partitions without changes are left
-as they are. Applying the same delivery again finds no difference and writes nothing.
-
-The recomputed table is first written to a staging folder of the store: the rewrite then reads
-that copy, never the table it replaces, and a lost executor does not force the whole union to
-be recomputed.
+A delivery (JSON Lines of late, re-sent and new events) is turned into changes of the stored
+ledger of clean events: keys it adds, and keys whose winning copy it replaces (an earlier copy
+of a known event). Only what those changes touch is recomputed -- the first registration of
+the affected users, the sessions of the affected players, the results of the affected matches
+and the daily match rows of their players -- and only the storage partitions holding a
+changed, new or vanished row are rewritten (user hash buckets for the user dimension, dates for
+the daily facts). Other partitions are left as they are. The result equals the table computed
+over the log plus the delivery, where cleaning makes a re-sent event count once; applying the
+same delivery again changes nothing.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from pyspark.sql import DataFrame
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from touchline.operators.cleaning import clean_events
-from touchline.operators.matches import match_data
-from touchline.operators.registrations import registration_data
-from touchline.operators.sessions import session_data
-from touchline.plans.batch import (
+from touchline.plans.incremental import (
     MATCH_DATA,
-    PARTITION_COLUMNS,
+    MATCH_RESULTS,
     REGISTRATION_DATA,
     SESSION_DATA,
-    TABLE_SCHEMAS,
-    read_daily_table,
-    stored_layout,
-    write_daily_table,
+    IncrementalTables,
 )
 from touchline.sources.jsonl import envelope_events, parse_event_lines
-from touchline.sources.sinks import materialize
-from touchline.sources.tables import TableStore
 
-TABLE_KEYS = {REGISTRATION_DATA: ("user_id",), SESSION_DATA: ("user_id", "date"), MATCH_DATA: ("user_id", "date")}
+DAILY_TABLES = (REGISTRATION_DATA, SESSION_DATA, MATCH_DATA)
 
 
-def events_with_delivery(log: DataFrame, lines: DataFrame) -> DataFrame:
-    """The stored event log plus the events of a JSON Lines delivery, as raw rows."""
-    delivered = envelope_events(parse_event_lines(lines))
-    return log.select("event_id", "event_type", "event_timestamp", "event_data").unionByName(delivered)
+def load(tables: IncrementalTables, log: DataFrame, zones: DataFrame, targets: tuple[str, ...] = DAILY_TABLES) -> None:
+    """Initial load of the ledger and the chosen tables from the stored event log."""
+    wanted = tuple(targets) + ((MATCH_RESULTS,) if MATCH_DATA in targets else ())
+    tables.load(log, zones, wanted)
 
 
-def _stored_with_partition(spark: SparkSession, store: TableStore, table: str) -> DataFrame:
-    part = PARTITION_COLUMNS[table]
-    schema = TABLE_SCHEMAS[table]
-    if part not in schema.fieldNames():
-        schema = T.StructType(schema.fields + [T.StructField(part, T.IntegerType())])
-    return spark.read.schema(schema).parquet(store.path(table))
+def delivery_changes(tables: IncrementalTables, lines: DataFrame, delivery_id: int) -> DataFrame:
+    """Merge a JSON Lines delivery into the ledger; returns the logged ledger changes.
 
+    The changes are logged under ``delivery_id``: applying the same delivery again reuses them
+    and every later step finds nothing new to write.
+    """
+    changes = tables.changes_for_batch(envelope_events(parse_event_lines(lines)), delivery_id)
+    tables.apply_changes(changes)
+    return changes
 
-def changed_partitions(fresh: DataFrame, stored: DataFrame, keys: tuple[str, ...], part: str) -> list:
-    """Storage partitions holding a row that is new, gone, or different in any column."""
-    values = [c for c in fresh.columns if c not in keys]
-    f, s = fresh.alias("f"), stored.alias("s")
-    on = [F.col(f"f.{k}") == F.col(f"s.{k}") for k in keys]
-    same = reduce(
-        lambda acc, c: acc & F.col(f"f.{c}").eqNullSafe(F.col(f"s.{c}")),
-        values,
-        F.col(f"f.{keys[0]}").isNotNull() & F.col(f"s.{keys[0]}").isNotNull(),
-    )
-    diff = f.join(s, on, "full_outer").filter(~same)
-    rows = diff.select(F.coalesce(F.col(f"f.{part}"), F.col(f"s.{part}")).alias("p")).distinct().collect()
-    return sorted(r.p for r in rows)
 
+def upsert_registration_data(tables: IncrementalTables, changes: DataFrame, zones: DataFrame) -> list:
+    """Insert new users and update users with an earlier registration; returns rewritten buckets."""
+    return tables.update_registration_data(changes, zones)
 
-def merge_table(fresh: DataFrame, store: TableStore, table: str) -> list:
-    """Rewrite the partitions of a stored table where ``fresh`` differs; returns them.
 
-    The list of changed partitions holds dates or bucket numbers, so it is bounded by the
-    calendar or the bucket count whatever the data volume.
-    """
-    spark = fresh.sparkSession
-    part = PARTITION_COLUMNS[table]
-    fresh = materialize(stored_layout(table, fresh), store.path(f"_staging/{table}"))
-    changed = changed_partitions(fresh, _stored_with_partition(spark, store, table), TABLE_KEYS[table], part)
-    if not changed:
-        return []
-    replacement = fresh.filter(F.col(part).isin(changed))
-    present = {r[0] for r in replacement.select(part).distinct().collect()}
-    writer = replacement.write.mode("overwrite").partitionBy(part)
-    if present == set(changed):
-        writer.option("partitionOverwriteMode", "dynamic").parquet(store.path(table))
-    else:
-        # Some partition loses its last row; dynamic overwrite cannot empty a partition, so the
-        # whole table is replaced from the materialized result instead.
-        fresh.write.mode("overwrite").partitionBy(part).parquet(store.path(table))
-    return changed
-
-
-def load_tables(events: DataFrame, zones: DataFrame, store: TableStore, tables: tuple[str, ...]) -> None:
-    """Initial load of the chosen stored tables from an event log."""
-    clean = clean_events(events)
-    for table in tables:
-        write_daily_table(table, _recompute(table, clean, zones), store)
-
-
-def _recompute(table: str, clean: DataFrame, zones: DataFrame | None) -> DataFrame:
-    if table == REGISTRATION_DATA:
-        return registration_data(clean, zones)
-    if table == SESSION_DATA:
-        return session_data(clean)
-    return match_data(clean)
-
-
-def upsert_registration_data(events: DataFrame, zones: DataFrame, store: TableStore) -> list:
-    """Merge into stored registration_data: new users inserted, users with an earlier valid
-    registration updated, other rows untouched. Returns the rewritten user buckets."""
-    return merge_table(registration_data(clean_events(events), zones), store, REGISTRATION_DATA)
-
-
-def refresh_session_data(events: DataFrame, store: TableStore) -> list:
-    """Merge into stored session_data; returns the rewritten dates."""
-    return merge_table(session_data(clean_events(events)), store, SESSION_DATA)
-
-
-def refresh_match_data(events: DataFrame, store: TableStore) -> list:
-    """Merge into stored match_data; returns the rewritten dates."""
-    return merge_table(match_data(clean_events(events)), store, MATCH_DATA)
-
-
-__all__ = [
-    "events_with_delivery",
-    "load_tables",
-    "merge_table",
-    "read_daily_table",
-    "refresh_match_data",
-    "refresh_session_data",
-    "upsert_registration_data",
-]
+def refresh_session_data(tables: IncrementalTables, changes: DataFrame, delivery_id: int) -> list:
+    """Recompute the sessions of affected players; returns the rewritten dates."""
+    return tables.update_session_data(changes, delivery_id)
+
+
+def refresh_match_data(tables: IncrementalTables, changes: DataFrame) -> list:
+    """Re-pair affected matches and recompute their players' daily rows; returns rewritten dates."""
+    return tables.update_match_data(tables.update_match_results(changes))
