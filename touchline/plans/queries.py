@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.time import utc_date, utc_timestamp
-from touchline.operators import cleaning, matches, quality, registrations, reports, requests, sessions
+from touchline.operators import cleaning, engagement, matches, quality, registrations, reports, requests, sessions
 from touchline.plans import batch, export, refresh
 from touchline.plans.incremental import IncrementalTables
 from touchline.plans.inputs import GameData
@@ -461,3 +461,17 @@ def streaming_match_results(spark: SparkSession, data_dir: str) -> DataFrame:
     store = _stream_store(spark, data_dir, "matches")
     _run(jobs.start_match_results(spark, _event_log_files(data_dir), store))
     return IncrementalTables(store).match_results(spark).drop("match_bucket")
+
+
+# ------------------------------------------------------------------ engagement
+
+
+def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day 1, 7 and 30 return of each registration-day cohort."""
+    data = _data(spark, data_dir)
+    return engagement.retention_cohorts(first_registration(spark, data_dir), data.session_data)
+
+
+def session_length_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions per UTC day in length bands: 0 s, under 5 min, 5 to 30 min, 30 min and more."""
+    return engagement.session_length_distribution(sessions.session_bounds(_pings(spark, data_dir)))
