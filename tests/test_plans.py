@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 from touchline.plans import queries
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 def test_country_lookup_is_broadcast(spark, data_root):
