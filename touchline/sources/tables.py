@@ -44,13 +44,18 @@ def shared_work_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
     Jobs write intermediate and output tables below it so that they survive the loss of an
-    executor. When the session names none -- as in local runs and tests -- a fresh folder is
-    made and registered as the session's checkpoint directory.
+    executor. When the session names none and runs in local mode -- as in tests -- a fresh
+    folder is made and registered as the session's checkpoint directory. On a cluster the
+    setting is required: a folder local to one machine would not be seen by the executors.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured:
+        configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder on storage shared by the cluster")
         configured = tempfile.mkdtemp(prefix="touchline-")
         spark.conf.set("spark.checkpoint.dir", configured)
         spark.sparkContext.setCheckpointDir(configured)
