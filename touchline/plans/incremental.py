@@ -40,7 +40,7 @@ from touchline.schemas import (
     SESSION_DATA_SCHEMA,
     SESSION_PING,
 )
-from touchline.sources.sinks import materialize
+from touchline.sources.sinks import materialize, write_parquet_table
 from touchline.sources.tables import TableStore
 
 ID_BUCKETS = 64
@@ -127,10 +127,10 @@ def replace_partitions(
     content = materialize(content, f"{staging}/content")
     present = {tuple(r) for r in content.select(*partition_by).distinct().collect()}
     if present == set(changed):
-        content.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
+        write_parquet_table(content, path, tuple(partition_by), only_written_partitions=True)
     else:
         whole = materialize(everything(), f"{staging}/whole")
-        whole.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+        write_parquet_table(whole, path, tuple(partition_by))
 
 
 class IncrementalTables:
@@ -151,20 +151,18 @@ class IncrementalTables:
         """
         targets = targets or (SESSION_DATA, MATCH_RESULTS, MATCH_DATA, REGISTRATION_DATA)
         ledger = clean_events(events).withColumn("id_bucket", _bucket(F.col("event_id"), ID_BUCKETS))
-        ledger.write.mode("overwrite").partitionBy("event_type", "id_bucket").parquet(self.store.path(LEDGER))
+        write_parquet_table(ledger, self.store.path(LEDGER), ("event_type", "id_bucket"))
         clean = self.ledger(events.sparkSession).drop("id_bucket")
         if MATCH_RESULTS in targets or MATCH_DATA in targets:
             self._load_matches(clean)
         if SESSION_DATA in targets:
             pings = clean.filter(F.col("event_type") == SESSION_PING).select("user_id", "event_id", "event_timestamp")
-            daily_sessions(session_bounds(pings)).write.mode("overwrite").partitionBy("date").parquet(
-                self.store.path(SESSION_DATA)
-            )
+            write_parquet_table(daily_sessions(session_bounds(pings)), self.store.path(SESSION_DATA), ("date",))
         if REGISTRATION_DATA in targets:
             registrations = registration_data(clean, zones).withColumn(
                 "user_bucket", _bucket(F.col("user_id"), USER_BUCKETS)
             )
-            registrations.write.mode("overwrite").partitionBy("user_bucket").parquet(self.store.path(REGISTRATION_DATA))
+            write_parquet_table(registrations, self.store.path(REGISTRATION_DATA), ("user_bucket",))
 
     def _load_matches(self, clean: DataFrame) -> None:
         results = match_results(
@@ -172,11 +170,9 @@ class IncrementalTables:
                 "match_id", "event_id", "event_timestamp", "home_user", "away_user", "home_goals", "away_goals"
             )
         ).withColumn("match_bucket", _bucket(F.col("match_id"), MATCH_BUCKETS))
-        results.write.mode("overwrite").partitionBy("match_bucket").parquet(self.store.path(MATCH_RESULTS))
+        write_parquet_table(results, self.store.path(MATCH_RESULTS), ("match_bucket",))
         stored_results = self.match_results(clean.sparkSession).drop("match_bucket")
-        daily_matches(match_player_rows(stored_results)).write.mode("overwrite").partitionBy("date").parquet(
-            self.store.path(MATCH_DATA)
-        )
+        write_parquet_table(daily_matches(match_player_rows(stored_results)), self.store.path(MATCH_DATA), ("date",))
 
     # ------------------------------------------------------------ ledger
 

@@ -6,14 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
-def write_parquet_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
+def write_parquet_table(
+    df: DataFrame, path: str, partition_by: tuple[str, ...] = (), only_written_partitions: bool = False
+) -> None:
     """Replace the table at ``path`` with ``df``.
 
     Overwrite goes through Spark's commit protocol: files appear only when the job commits, so a
     rerun after a failure leaves the same table. Daily tables are partitioned by ``date``, which
-    lets readers of one day prune every other folder.
+    lets readers of one day prune every other folder. The ``rebalance`` hint lets adaptive
+    execution gather each partition value's rows into few tasks -- a few files per date instead
+    of one per task and date -- while still splitting a partition value that is very large.
+
+    With ``only_written_partitions`` (dynamic partition overwrite) only the partitions that
+    ``df`` has rows for are replaced; all others stay as they are.
     """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite")
+    if only_written_partitions:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
