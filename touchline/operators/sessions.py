@@ -143,7 +143,7 @@ def session_data(clean: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS)
     return daily_sessions(session_bounds(clean_pings(clean), bucket_seconds=bucket_seconds))
 
 
-def marker_sessions(pings_with_markers: DataFrame) -> DataFrame:
+def marker_sessions(pings_with_markers: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Sessions delimited by the session_start and session_end markers instead of by gaps.
 
     Input: user_id, event_id, event_timestamp, marker. Per user in (time, event_id) order, a
@@ -152,34 +152,34 @@ def marker_sessions(pings_with_markers: DataFrame) -> DataFrame:
     user_id, session_id, session_start, session_end, session_duration, pings, closed
     (whether a 'session_end' closed it), date.
 
-    The per-user running count is computed over (user, bucket) partitions of one UTC day,
-    carrying the open/closed state across days through a small per-(user, day) summary, so a
-    hot user is split by day as in ``sessionize``.
+    The per-user running count is computed over (user, time bucket) partitions, carrying the
+    last marker across buckets through a small per-(user, bucket) summary, so a hot user is
+    split by time as in ``sessionize``.
     """
     ts = F.col("event_timestamp")
     marker = F.col("marker")
-    day = F.floor(ts / 86400).cast("long")
-    in_day = Window.partitionBy("user_id", "_d").orderBy("event_timestamp", "event_id")
-    prev_marker = F.lag(marker).over(in_day)
+    bucket = F.floor(ts / bucket_seconds).cast("long")
+    in_bucket = Window.partitionBy("user_id", "_b").orderBy("event_timestamp", "event_id")
+    prev_marker = F.lag(marker).over(in_bucket)
     pings = (
-        pings_with_markers.withColumn("_d", day)
+        pings_with_markers.withColumn("_b", bucket)
         .withColumn("_prev_marker", prev_marker)
-        .withColumn("_rn", F.row_number().over(in_day))
+        .withColumn("_rn", F.row_number().over(in_bucket))
         .withColumn(
             "_local_new",
             F.when(F.col("_rn") == 1, 0)
             .when((marker == "session_start") | (F.col("_prev_marker") == "session_end"), 1)
             .otherwise(0),
         )
-        .withColumn("_local_cum", F.sum("_local_new").over(in_day.rowsBetween(_UNBOUNDED, 0)))
+        .withColumn("_local_cum", F.sum("_local_new").over(in_bucket.rowsBetween(_UNBOUNDED, 0)))
     )
-    by_day = Window.partitionBy("user_id").orderBy("_d")
+    by_bucket = Window.partitionBy("user_id").orderBy("_b")
     last_marker = F.max(F.struct("event_timestamp", "event_id", F.coalesce(marker, F.lit("")).alias("m")))
     first_marker = F.min(F.struct("event_timestamp", "event_id", F.coalesce(marker, F.lit("")).alias("m")))
-    days = (
-        pings.groupBy("user_id", "_d")
+    buckets = (
+        pings.groupBy("user_id", "_b")
         .agg(last_marker.alias("_last"), first_marker.alias("_first"), F.sum("_local_new").alias("_local_starts"))
-        .withColumn("_prev_last_marker", F.lag(F.col("_last")["m"]).over(by_day))
+        .withColumn("_prev_last_marker", F.lag(F.col("_last")["m"]).over(by_bucket))
         .withColumn(
             "_first_new",
             F.when(
@@ -192,13 +192,13 @@ def marker_sessions(pings_with_markers: DataFrame) -> DataFrame:
         .withColumn(
             "_offset",
             F.coalesce(
-                F.sum(F.col("_first_new") + F.col("_local_starts")).over(by_day.rowsBetween(_UNBOUNDED, -1)),
+                F.sum(F.col("_first_new") + F.col("_local_starts")).over(by_bucket.rowsBetween(_UNBOUNDED, -1)),
                 F.lit(0),
             ),
         )
-        .select("user_id", "_d", "_first_new", "_offset")
+        .select("user_id", "_b", "_first_new", "_offset")
     )
-    numbered = pings.join(days, ["user_id", "_d"]).withColumn(
+    numbered = pings.join(buckets, ["user_id", "_b"]).withColumn(
         "session_id", (F.col("_offset") + F.col("_first_new") + F.col("_local_cum")).cast("long")
     )
     closing = F.max(F.struct("event_timestamp", "event_id", F.coalesce(marker, F.lit("")).alias("m")))
