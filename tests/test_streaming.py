@@ -8,13 +8,15 @@ import random
 import pyarrow.parquet as pq
 
 from touchline.operators.cleaning import clean_events
-from touchline.operators.matches import clean_match_events, match_results
-from touchline.operators.reports import game_stats_daily
+from touchline.operators.matches import clean_match_events, match_data, match_results
+from touchline.operators.reports import DailyTables, game_stats_daily
 from touchline.operators.sessions import session_data
 from touchline.plans.incremental import IncrementalTables
 from touchline.sources.tables import TableStore, read_game_events
 from touchline.streaming import jobs
 
+from tests.events import events_df, golden_events
+
 
 def _split_log(data_dir: str, target: str, parts: int, seed: int) -> list[str]:
     """Write the log's rows, shuffled, as ``parts`` Parquet files; returns their paths."""
@@ -65,8 +67,31 @@ def test_streams_resume_after_a_restart(spark, data_root, scratch):
 
 
 def game_stats_daily_activity(spark, clean):
-    from touchline.operators.reports import DailyTables
-
-    tables = DailyTables(None, session_data(clean), spark.createDataFrame([], "user_id string, date date, total_duration long, total_points_home long, total_points_away long"))
+    no_matches = spark.createDataFrame(
+        [], "user_id string, date date, total_duration long, total_points_home long, total_points_away long"
+    )
+    tables = DailyTables(None, session_data(clean), no_matches)
     rows = game_stats_daily(tables).select("date", "active_users", "number_of_sessions").collect()
     return [r for r in rows if r.active_users > 0]
+
+
+def test_replayed_batches_count_nothing_twice(spark, scratch):
+    events = events_df(spark, golden_events())
+    first, second = events.randomSplit([0.5, 0.5], seed=11)
+    tables = IncrementalTables(TableStore(os.path.join(scratch, "replay")))
+
+    def run(batch, batch_id, crash_after_ledger=False):
+        changes = tables.changes_for_batch(batch, batch_id)
+        tables.apply_changes(changes)
+        if crash_after_ledger:
+            return
+        tables.update_session_data(changes, batch_id)
+        tables.update_match_data(tables.update_match_results(changes))
+
+    run(first, 0)
+    run(second, 1, crash_after_ledger=True)
+    run(second, 1)
+    run(second, 1)
+    clean = clean_events(events)
+    assert sorted(tables.session_data(spark).collect()) == sorted(session_data(clean).collect())
+    assert sorted(tables.match_data(spark).collect()) == sorted(match_data(clean).collect())
