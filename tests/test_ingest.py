@@ -39,3 +39,23 @@ def test_bad_lines_go_to_quarantine_and_blank_lines_vanish(spark):
     bad = {r.line_no: r.line for r in quarantined_lines(_lines(spark)).collect()}
     assert sorted(bad) == [5, 6, 9]
     assert bad[5] == "<html><body>502</body></html>"
+
+
+def test_json_lines_files_read_with_fixed_schemas(spark, scratch):
+    import os
+
+    from touchline.sources.jsonl import read_jsonl_events
+    from touchline.sources.tables import read_country_zones_jsonl
+
+    events = os.path.join(scratch, "events.jsonl")
+    with open(events, "w") as f:
+        f.write("\n".join(text for _, text in LINES) + "\n")
+    zones = os.path.join(scratch, "zones.jsonl")
+    with open(zones, "w") as f:
+        f.write('{"country": "US", "timezone": "America/New_York"}\n{"country": "JP", "timezone": "Asia/Tokyo"}\n')
+    parsed = read_jsonl_events(spark, events).collect()
+    assert sorted(r.event_id for r in parsed if r.event_id is not None) == [5, 10, 3000000001]
+    assert {tuple(r) for r in read_country_zones_jsonl(spark, zones).collect()} == {
+        ("US", "America/New_York"),
+        ("JP", "Asia/Tokyo"),
+    }

@@ -30,6 +30,11 @@ def read_country_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(COUNTRY_ZONE_SCHEMA).parquet(_table_path(data_dir, "country_zones"))
 
 
+def read_country_zones_jsonl(spark: SparkSession, path: str) -> DataFrame:
+    """Country lookup stored as JSON Lines (``{"country": ..., "timezone": ...}``), fixed schema."""
+    return spark.read.schema(COUNTRY_ZONE_SCHEMA).json(path)
+
+
 def read_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """A landed JSON Lines delivery, one row per line: (source_file, line_no, line)."""
     return spark.read.schema(EVENT_LINE_SCHEMA).parquet(_table_path(data_dir, "event_lines"))
@@ -85,6 +90,7 @@ class TableStore:
 __all__ = [
     "TableStore",
     "read_country_zones",
+    "read_country_zones_jsonl",
     "read_event_lines",
     "read_game_events",
     "read_stat_requests",
