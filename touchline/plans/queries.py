@@ -23,6 +23,7 @@ from touchline.schemas import (
     SESSION_DATA_SCHEMA,
     SESSION_PING,
 )
+from touchline.sources import jsonl
 from touchline.sources.jsonl import parse_event_lines
 from touchline.sources.jsonl import quarantined_lines as quarantine_of
 from touchline.sources.sinks import read_parquet_table, write_parquet_table
@@ -345,10 +346,19 @@ def requested_match_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_log_jsonl_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Envelope rows of a JSON Lines delivery; bad lines are written to the line quarantine."""
-    lines = read_event_lines(spark, data_dir)
-    write_parquet_table(quarantine_of(lines), _store(spark).path("quarantined_lines"))
-    return parse_event_lines(lines)
+    """Envelope rows of a JSON Lines delivery; bad lines go to the line quarantine.
+
+    Each line is parsed once and landed in one table partitioned by line kind: the 'quarantine'
+    partition holds the bad lines with file, line number and text, and the returned rows are
+    read back from the 'event' partition. Bad lines never fail the job.
+    """
+    path = _store(spark).path("landed_lines")
+    classified = jsonl.classify_lines(read_event_lines(spark, data_dir))
+    landed = classified.filter(F.col("kind") != jsonl.BLANK).withColumn(
+        "line", F.when(F.col("kind") == jsonl.QUARANTINE, F.col("line"))
+    )
+    write_parquet_table(landed, path, partition_by=("kind",))
+    return jsonl.events_of(spark.read.parquet(path))
 
 
 def quarantined_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,46 +36,67 @@ def _classified(lines: DataFrame) -> DataFrame:
     )
 
 
+EVENT = "event"
+QUARANTINE = "quarantine"
+BLANK = "blank"
+
+
+def classify_lines(lines: DataFrame) -> DataFrame:
+    """Every line with its kind ('event', 'quarantine' or 'blank') and the envelope fields.
+
+    One JSON parse per line serves both outputs: the envelope rows of 'event' lines and the
+    verbatim text of 'quarantine' lines. Fields are NULL for lines that are not objects.
+    """
+    v = F.col("_json")
+    kind = F.when(F.col("_text") == "", BLANK).when(v.isNull(), QUARANTINE).otherwise(EVENT)
+    return _classified(lines).select(
+        "source_file",
+        "line_no",
+        "line",
+        kind.alias("kind"),
+        F.when(
+            _kind(v, "$.event_id").isin(*_INTEGER_KINDS),
+            F.try_variant_get(v, "$.event_id", "bigint"),
+        ).alias("event_id"),
+        F.when(
+            _kind(v, "$.event_type") == "STRING",
+            F.try_variant_get(v, "$.event_type", "string"),
+        ).alias("event_type"),
+        F.when(
+            _kind(v, "$.event_timestamp").isin(*_INTEGER_KINDS),
+            F.try_variant_get(v, "$.event_timestamp", "bigint"),
+        ).alias("event_timestamp"),
+        F.when(
+            _kind(v, "$.event_data").startswith("OBJECT"),
+            F.try_variant_get(v, "$.event_data", "map<string,string>"),
+        ).alias("event_data"),
+    )
+
+
+def events_of(classified: DataFrame) -> DataFrame:
+    """Envelope rows of the 'event' lines of a classified delivery."""
+    return classified.filter(F.col("kind") == EVENT).select(
+        "source_file", "line_no", "event_id", "event_type", "event_timestamp", "event_data"
+    )
+
+
+def quarantine_of(classified: DataFrame) -> DataFrame:
+    """The 'quarantine' lines of a classified delivery, verbatim."""
+    return classified.filter(F.col("kind") == QUARANTINE).select("source_file", "line_no", "line")
+
+
 def parse_event_lines(lines: DataFrame) -> DataFrame:
     """Envelope rows of the lines that are JSON objects; blank and bad lines give nothing.
 
     Input columns: source_file, line_no, line. Output: source_file, line_no, event_id,
     event_type, event_timestamp, event_data. Repeated lines are all kept.
     """
-    v = F.col("_json")
-    return (
-        _classified(lines)
-        .filter(v.isNotNull())
-        .select(
-            "source_file",
-            "line_no",
-            F.when(
-                _kind(v, "$.event_id").isin(*_INTEGER_KINDS),
-                F.try_variant_get(v, "$.event_id", "bigint"),
-            ).alias("event_id"),
-            F.when(
-                _kind(v, "$.event_type") == "STRING",
-                F.try_variant_get(v, "$.event_type", "string"),
-            ).alias("event_type"),
-            F.when(
-                _kind(v, "$.event_timestamp").isin(*_INTEGER_KINDS),
-                F.try_variant_get(v, "$.event_timestamp", "bigint"),
-            ).alias("event_timestamp"),
-            F.when(
-                _kind(v, "$.event_data").startswith("OBJECT"),
-                F.try_variant_get(v, "$.event_data", "map<string,string>"),
-            ).alias("event_data"),
-        )
-    )
+    return events_of(classify_lines(lines))
 
 
 def quarantined_lines(lines: DataFrame) -> DataFrame:
     """Lines that are neither blank nor a JSON object, unchanged: source_file, line_no, line."""
-    return (
-        _classified(lines)
-        .filter((F.col("_text") != "") & F.col("_json").isNull())
-        .select("source_file", "line_no", "line")
-    )
+    return quarantine_of(classify_lines(lines))
 
 
 def envelope_events(parsed: DataFrame) -> DataFrame:
