@@ -25,6 +25,8 @@ from touchline.llm.words import mixed, small_batches, window_hashes, words_of
 #: Counters of the frequency sketch. Its size is fixed; a shingle stands out from the others in
 #: its counter as long as it is more frequent than the spread of the counters.
 COUNTERS = 1 << 20
+#: Size of the filter that keeps most documents without candidate pairs from being hashed again.
+FILTER_BITS = 1 << 23
 _SHORT = np.uint64(0xA0761D6478BD642F)
 
 
@@ -73,6 +75,30 @@ def shingle_frequencies(docs: DataFrame, width: int) -> np.ndarray:
     return total.reshape(-1)
 
 
+def _id_filter(ids: DataFrame) -> np.ndarray:
+    """A bit for each hashed id, in an array of fixed size: rows without theirs can be skipped."""
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = np.zeros(FILTER_BITS, dtype=bool)
+        for batch in batches:
+            bits[_bit(batch.column(0))] = True
+        yield pa.record_batch([pa.array([np.packbits(bits).tobytes()], pa.binary())], names=["bits"])
+
+    def merged(rows: pa.Table) -> pa.Table:
+        total = np.zeros(FILTER_BITS // 8, dtype=np.uint8)
+        for bits in rows.column("bits"):
+            total |= np.frombuffer(bits.as_buffer(), dtype=np.uint8)
+        return pa.table({"bits": pa.array([total.tobytes()], pa.binary())})
+
+    marked = ids.mapInArrow(mark, "bits binary").groupBy().applyInArrow(merged, "bits binary").first()
+    return np.unpackbits(np.frombuffer(marked.bits, dtype=np.uint8)).astype(bool) if marked else np.zeros(FILTER_BITS, dtype=bool)
+
+
+def _bit(ids: pa.Array) -> np.ndarray:
+    values = ids.fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
+    return (mixed(values) % np.uint64(FILTER_BITS)).astype(np.int64)
+
+
 def _members(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Per document its set's size and hash, its prefix, and a hash of size and prefix."""
     frequencies = docs.sparkSession.sparkContext.broadcast(shingle_frequencies(docs, width))
@@ -104,7 +130,9 @@ def _verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Da
     """Those of the pairs (a, b) of doc_ids whose whole sets reach the threshold."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
+        marked = np.unpackbits(np.frombuffer(wanted.value, dtype=np.uint8)).astype(bool)
+        wished = (batch.filter(pa.array(marked[_bit(batch.column("doc_id"))])) for batch in batches)
+        for batch in small_batches(wished):
             found = [s.tobytes() for s in shingle_sets(batch.column("text"), width)]
             yield pa.record_batch([batch.column("doc_id"), pa.array(found, pa.binary())], names=["doc_id", "shingles"])
 
@@ -117,18 +145,24 @@ def _verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Da
                 keep.append(100 * common >= percent * (len(x) + len(y) - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    needed = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    known = staged(docs.join(needed, "doc_id", "left_semi").mapInArrow(sets, "doc_id long, shingles binary"), "shingle-sets")
-    both = pairs.join(known.select(F.col("doc_id").alias("a"), F.col("shingles").alias("one")), "a").join(
-        known.select(F.col("doc_id").alias("b"), F.col("shingles").alias("other")), "b"
-    )
-    return both.select("a", "b", "one", "other").mapInArrow(linked, "a long, b long")
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
+    wanted = docs.sparkSession.sparkContext.broadcast(np.packbits(_id_filter(ids)).tobytes())
+    found = docs.filter("doc_id is not null").mapInArrow(sets, "doc_id long, shingles binary")
+    known = staged(found, "shingle-sets")
+    # Pairs and sets both grow with the corpus, so neither is broadcast.
+    one = known.select(F.col("doc_id").alias("a"), F.col("shingles").alias("one")).hint("merge")
+    other = known.select(F.col("doc_id").alias("b"), F.col("shingles").alias("other")).hint("merge")
+    return pairs.join(one, "a").join(other, "b").select("a", "b", "one", "other").mapInArrow(linked, "a long, b long").distinct()
 
 
 def _can_reach(percent: int) -> Column:
-    """Whether the sizes and the places of a common shingle leave enough room for the threshold."""
+    """Whether two groups with a common prefix shingle have room for enough common shingles.
+
+    Behind that shingle they share at most what the one with fewer has left. Before it they share
+    at most the fewer of the ``earlier`` ones: prefix shingles that any other group has too.
+    """
     size, other, at, there = (F.col(c) for c in ("size", "other_size", "place", "other_place"))
-    most = F.least(at, there) + 1 + F.least(size - at, other - there) - 1
+    most = F.least("earlier", "other_earlier") + F.least(size - at, other - there)
     return (100 * F.least(size, other) >= percent * F.greatest(size, other)) & ((100 + percent) * most >= percent * (size + other))
 
 
@@ -154,19 +188,20 @@ def jaccard_components(docs: DataFrame, width: int = 4, percent: int = 85) -> Da
 
     postings = groups.select("group", "size", F.posexplode("prefix").alias("place", "shingle"))
     by_place = Window.partitionBy("shingle").orderBy("place", "group")
-    shared = postings.withColumn("centre", F.first(F.struct("group", "size", "place")).over(by_place)).withColumn("next", F.lead("group").over(by_place))
-    shared = shared.filter((F.col("centre.group") != F.col("group")) | F.col("next").isNotNull()).select(
-        "shingle", "group", "size", "place", F.col("centre.group").alias("centre"), F.col("centre.size").alias("other_size"), F.col("centre.place").alias("other_place")
-    )
-    shared = staged(shared, "shared-shingles")
+    in_several = F.lag("group").over(by_place).isNotNull() | F.lead("group").over(by_place).isNotNull()
+    shared = postings.withColumn("several", in_several).filter("several").drop("several")
+    shared = shared.withColumn("earlier", F.row_number().over(Window.partitionBy("group").orderBy("place")) - 1)
+    shared = staged(shared.withColumn("centre", F.first(F.struct("group", "size", "place", "earlier")).over(by_place)), "shared-shingles")
 
-    to_centre = shared.filter(F.col("centre") != F.col("group")).filter(_can_reach(percent)).select(F.col("group").alias("a"), F.col("centre").alias("b"))
+    to_centre = shared.filter(F.col("centre.group") != F.col("group")).select("*", *(F.col(f"centre.{c}").alias(f"other_{c}") for c in ("size", "place", "earlier")))
+    to_centre = to_centre.filter(_can_reach(percent)).select(F.col("group").alias("a"), F.col("centre.group").alias("b"))
     within = grouped.filter("member != group").select(F.col("member").alias("a"), F.col("group").alias("b"))
-    tried = staged(to_centre.union(within).distinct(), "centre-pairs")
+    tried = to_centre.union(within).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    tried = staged(tried.distinct(), "centre-pairs")
     links = staged(_verified(tried, docs, width, percent), "centre-links")
     parts = staged(connected_components(links), "centre-components")
 
-    rest = _apart(shared, grouped, parts, percent).join(tried, ["a", "b"], "left_anti").join(tried.select(F.col("a").alias("b"), F.col("b").alias("a")), ["a", "b"], "left_anti")
+    rest = _apart(shared, grouped, parts, percent).join(tried, ["a", "b"], "left_anti")
     more = staged(_verified(staged(rest, "remaining-pairs"), docs, width, percent), "remaining-links")
     if not more.isEmpty():
         parts = connected_components(more.union(parts.select("node", "component")))
@@ -183,16 +218,20 @@ def _apart(shared: DataFrame, grouped: DataFrame, parts: DataFrame, percent: int
     """Pairs of members in groups that share a prefix shingle but not yet a component.
 
     Groups are first split by component. Only those apart from their shingle's centre are matched
-    with the others of that shingle: two that are with the centre are together already.
+    with the others of that shingle: two that are with the centre are together already. Members of
+    one group are matched likewise, with the group's first member as the centre.
     """
     part = F.coalesce("component", "member").alias("part")
     placed = staged(grouped.join(parts.withColumnRenamed("node", "member"), "member", "left").select("member", "group", part), "placed-members")
     split = placed.select("group", "part").distinct()
-    centre = placed.filter("member = group").select(F.col("group").alias("centre"), F.col("part").alias("main"))
-    rows = staged(shared.drop("other_size", "other_place").join(split, "group").join(centre, "centre"), "split-groups")
-    others = rows.select("shingle", *(F.col(c).alias(f"other_{c}") for c in ("group", "size", "place", "part")))
-    apart = rows.filter("part != main").join(others, "shingle").filter("part != other_part").filter(_can_reach(percent))
-    pairs = apart.select("group", "part", "other_group", "other_part").distinct()
+    main = placed.filter("member = group").select("group", F.col("part").alias("main"))
+    rows = shared.withColumn("centre", F.col("centre.group")).join(split, "group").join(main.withColumnRenamed("group", "centre"), "centre")
+    rows = staged(rows, "split-groups")
+    others = rows.select("shingle", *(F.col(c).alias(f"other_{c}") for c in ("group", "size", "place", "earlier", "part")))
+    apart = rows.filter("part != main").join(others, "shingle").filter("group != other_group and part != other_part").filter(_can_reach(percent))
+    across = apart.select("group", "part", "other_group", "other_part").distinct()
+    inside = split.join(main, "group").filter("part != main").drop("main").join(split.withColumnRenamed("part", "other_part"), "group")
+    inside = inside.filter("part != other_part").select("group", "part", F.col("group").alias("other_group"), "other_part")
     other = placed.select(F.col("member").alias("b"), F.col("group").alias("other_group"), F.col("part").alias("other_part"))
-    expanded = pairs.join(placed.withColumnRenamed("member", "a"), ["group", "part"]).join(other, ["other_group", "other_part"])
+    expanded = across.union(inside).join(placed.withColumnRenamed("member", "a"), ["group", "part"]).join(other, ["other_group", "other_part"])
     return expanded.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
