@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.llm.encoding import vocabulary_path
+from touchline.llm.neighbours import nearest_neighbours
 from touchline.llm.ngram_jaccard import jaccard_components
 from touchline.llm.packing import packed_sequences
+from touchline.llm.sharding import document_shards
 from touchline.llm.staging import read_table
+from touchline.llm.substring_dedup import kept_digest, without_repeats
 from touchline.llm.token_counts import context_limits, length_histogram
 
 
@@ -24,3 +27,18 @@ def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
 def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near duplicates: documents linked by a similarity of 0.85 on sets of four words."""
     return jaccard_components(read_table(spark, data_dir, "documents"), width=4, percent=85)
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents without the passages of 35 and more words that occur elsewhere too."""
+    return kept_digest(without_repeats(read_table(spark, data_dir, "documents")))
+
+
+def minimum_cost_resharding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places of all documents in 16 shards of equal bytes, with the fewest bytes moved."""
+    return document_shards(read_table(spark, data_dir, "documents"))
+
+
+def cross_polytope_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors for every twentieth embedding."""
+    return nearest_neighbours(read_table(spark, data_dir, "embeddings"))

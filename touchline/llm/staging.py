@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchline.sources.tables import shared_work_dir
 
@@ -24,3 +25,17 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     path = f"{shared_work_dir(spark)}/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+#: Bytes that the smaller side of a join may take in every executor.
+BROADCAST_BYTES = 32 << 20
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, on: list[str], how: str, listed: str) -> DataFrame:
+    """Join wide ``rows`` with a staged ``lookup`` whose rows hold an array of longs, ``listed``.
+
+    The lookup's size is measured. Up to ``BROADCAST_BYTES`` it goes to every executor, so the rows
+    stay where they are; beyond that both sides are shuffled by the key. The result is the same.
+    """
+    size = lookup.agg(F.sum(48 + 8 * F.greatest(F.size(listed), F.lit(0)))).first()[0] or 0
+    return rows.join(F.broadcast(lookup) if size <= BROADCAST_BYTES else lookup.hint("merge"), on, how)
