@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline.llm.decontamination import contamination, contamination_digest
 from touchline.llm.encoding import vocabulary_path
+from touchline.llm.line_dedup import without_repeated_chunks
 from touchline.llm.neighbours import nearest_neighbours
 from touchline.llm.ngram_jaccard import jaccard_components
 from touchline.llm.packing import packed_sequences
@@ -42,3 +44,13 @@ def minimum_cost_resharding(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_polytope_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors for every twentieth embedding."""
     return nearest_neighbours(read_table(spark, data_dir, "embeddings"))
+
+
+def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that quote ten consecutive words of a benchmark item, and how much they quote."""
+    return contamination_digest(contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")))
+
+
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents, without runs of lines that an earlier document or place has already."""
+    return without_repeated_chunks(read_table(spark, data_dir, "documents").select("doc_id", "text"))

@@ -15,9 +15,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.llm.places import keyed, repeated
 from touchline.llm.staging import join_lookup, staged
 from touchline.llm.words import Words, mixed, small_batches, text_bytes, window_hashes, words_of
 
@@ -77,19 +78,6 @@ def anchors(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return windows, windows + MARGIN + choices[windows].argmin(axis=1)
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """Rows with equal doc_id and text are alike in every respect and share a key."""
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return docs.withColumn("id", F.coalesce("doc_id", F.lit(-(2**63)))).withColumn("digest", F.xxhash64("text"))
-
-
-def _repeated(found: DataFrame) -> DataFrame:
-    """Places whose hash another place has too; one sort, however often a hash occurs."""
-    by_hash = Window.partitionBy("hash").orderBy("id")
-    several = F.lag("id").over(by_hash).isNotNull() | F.lead("id").over(by_hash).isNotNull()
-    return found.withColumn("several", several).filter("several")
-
-
 _PLACES = "hash long, id long, digest long, place long"
 
 
@@ -154,11 +142,11 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     has no words, and a text of fewer than 35 loses none. Repeated rows count as repeats of each
     other; a null doc_id stays null. An empty table gives no rows; further columns are ignored.
     """
-    docs = _keyed(docs)
+    docs = keyed(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")))
     by_text = ("id", "digest")
-    shared = _repeated(docs.mapInArrow(_anchor_places, _PLACES)).groupBy(*by_text).agg(F.collect_set("place").alias("places"))
+    shared = repeated(docs.mapInArrow(_anchor_places, _PLACES)).groupBy(*by_text).agg(F.collect_set("place").alias("places"))
     candidates = join_lookup(docs, staged(shared, "shared-anchors"), [*by_text], "inner", "places")
-    windows = _repeated(candidates.mapInArrow(_window_places, _PLACES)).groupBy(*by_text).agg(F.collect_set("place").alias("places"))
+    windows = repeated(candidates.mapInArrow(_window_places, _PLACES)).groupBy(*by_text).agg(F.collect_set("place").alias("places"))
     spans = staged(windows.mapInArrow(_spans, "id long, digest long, spans array<long>"), "repeated-spans")
     result = "doc_id long, n_words long, n_removed long, kept string"
     return join_lookup(docs, spans, [*by_text], "left", "spans").mapInArrow(_kept_words, result)
