@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from touchline.llm.places import keyed
 from touchline.llm.staging import staged
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: What stands between words; all letters, digits and characters beyond ASCII are parts of words.
+GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 WINDOW = 10
 #: Index terms that may be sent to every executor, at 8 bytes each.
 BROADCAST_TERMS = 1_000_000
@@ -21,9 +22,14 @@ _DOCUMENT = ("id", "digest")
 
 
 def words(text: str) -> Column:
-    """Words of a text column: ASCII letters in lower case, digits and all characters beyond ASCII."""
-    lower = F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    return F.coalesce(F.regexp_extract_all(lower, F.lit(WORD), F.lit(0)), F.array().cast("array<string>"))
+    """Words of a text column, as written."""
+    return F.coalesce(F.array_remove(F.split(text, GAP), ""), F.array().cast("array<string>"))
+
+
+def folded(word: Column) -> Column:
+    """A word with the ASCII letters in lower case and all others unchanged."""
+    upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+    return F.when(F.octet_length(word) == F.length(word), F.lower(word)).otherwise(F.translate(word, upper, lower))
 
 
 def benchmark_windows(benchmark: DataFrame, width: int = WINDOW) -> DataFrame:
@@ -31,7 +37,7 @@ def benchmark_windows(benchmark: DataFrame, width: int = WINDOW) -> DataFrame:
 
     Columns: item_id, window (a hash of its words), length, and terms, each an offset and a key.
     """
-    items = benchmark.select("item_id", words("text").alias("words")).filter(F.size("words") > 0)
+    items = benchmark.select("item_id", F.transform(words("text"), folded).alias("words")).filter(F.size("words") > 0)
     first = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size("words") - width + 1))
     runs = items.select("item_id", F.explode(F.transform(first, lambda i: F.slice("words", i, width))).alias("run"))
     pairs = F.transform(
@@ -50,7 +56,7 @@ def positional_index(docs: DataFrame, windows: DataFrame) -> DataFrame:
     places = docs.select(*_DOCUMENT, words("text").alias("words")).select(*_DOCUMENT, "words", F.posexplode("words").alias("place", "word"))
     found = None
     for single, n in kinds.items():
-        key = F.xxhash64("word") if single else F.xxhash64("word", F.get("words", F.col("place") + 1))
+        key = F.xxhash64(folded(F.col("word"))) if single else F.xxhash64(folded(F.col("word")), folded(F.get("words", F.col("place") + 1)))
         wanted = terms.filter(F.col("single") == single).select("key")
         wanted = F.broadcast(wanted) if n <= BROADCAST_TERMS else wanted
         own = places.select(key.alias("key"), *_DOCUMENT, "place").join(wanted, "key")

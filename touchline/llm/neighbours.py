@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from touchline.llm.staging import staged
 
 TABLES = 12
-PROBES = 24
+PROBES = 8
 NEIGHBOURS = 20
 #: Base vectors that are scored at a time; larger buckets are dealt out over several blocks.
 BLOCK_ROWS = 4096

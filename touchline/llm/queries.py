@@ -10,10 +10,12 @@ from touchline.llm.line_dedup import without_repeated_chunks
 from touchline.llm.neighbours import nearest_neighbours
 from touchline.llm.ngram_jaccard import jaccard_components
 from touchline.llm.packing import packed_sequences
+from touchline.llm.quality import quality_scores
 from touchline.llm.sharding import document_shards
 from touchline.llm.staging import read_table
 from touchline.llm.substring_dedup import kept_digest, without_repeats
 from touchline.llm.token_counts import context_limits, length_histogram
+from touchline.llm.toxicity import toxicity_scores
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,3 +56,15 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents, without runs of lines that an earlier document or place has already."""
     return without_repeated_chunks(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality of all documents, learned from those that are labelled good."""
+    scored = quality_scores(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    return scored.select("doc_id", "held_out", "score", "predicted")
+
+
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of all documents, learned from labelled ones."""
+    scored = toxicity_scores(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    return scored.select("doc_id", "held_out", "score", "predicted")
