@@ -20,6 +20,7 @@ from touchline.llm.features import gathered, sampled, with_scores, writing_featu
 SAMPLE = 12_000
 STEPS = 600
 HIDDEN = 16
+PRIOR_ROUNDS = 5
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -48,14 +49,12 @@ def class_prior(trusted: np.ndarray, unlabelled: np.ndarray) -> float:
     """Share of good documents among the unlabelled, from the scores of both.
 
     Above any threshold lie at most all good documents, so the ratio of the unlabelled share to the
-    trusted share there bounds the prior; the least such bound is taken, with an allowance for chance.
+    trusted share there bounds the prior from above, but for chance. Over the thresholds the median
+    of these bounds is taken: it is tight once bad documents score low.
     """
-    cuts = np.quantile(trusted, np.linspace(0.02, 0.9, 45))
-    good = np.array([(trusted >= c).mean() for c in cuts])
-    all_ = np.array([(unlabelled >= c).mean() for c in cuts])
-    chance = np.sqrt(np.log(100) / 2) * (1 / np.sqrt(len(unlabelled)) + 1 / np.sqrt(len(trusted)))
-    best = int(np.argmin((all_ + chance) / good))
-    return float(np.clip(all_[best] / good[best], 0.05, 0.98))
+    cuts = np.quantile(trusted, np.linspace(0.05, 0.75, 36))
+    bounds = [(unlabelled >= c).mean() / (trusted >= c).mean() for c in cuts]
+    return float(np.clip(np.median(bounds), 0.05, 0.98))
 
 
 def _fitted(trusted: np.ndarray, unlabelled: np.ndarray, prior: float | None) -> QualityModel:
@@ -93,9 +92,12 @@ def fit_quality(trusted: DataFrame, unlabelled: DataFrame, sample: int = SAMPLE)
     web, _ = gathered(sampled(unlabelled, sample), [], writing_features)
     if not len(good) or not len(web):
         return None
-    split = _fitted(good[::2], web[::2], None)
-    prior = class_prior(split.margin(good[1::2]), split.margin(web[1::2])) if min(len(good), len(web)) > 1 else 0.5
-    return _fitted(good, web, prior)
+    prior = None
+    for _ in range(PRIOR_ROUNDS if min(len(good), len(web)) > 1 else 0):
+        # A model for the last estimate ranks bad documents lower, which tightens the next one.
+        half = _fitted(good[::2], web[::2], prior)
+        prior = class_prior(half.margin(good[1::2]), half.margin(web[1::2]))
+    return _fitted(good, web, prior or 0.5)
 
 
 def held_out() -> Column:

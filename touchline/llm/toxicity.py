@@ -27,8 +27,10 @@ LANDMARKS = 24
 ORDER = 3
 DECAY = 0.7
 #: Similarities below this are taken as none; words that lack a landmark's letters have none.
-FLOOR = 0.6
+FLOOR = 0.69
 LONGEST = 32
+#: Stands before the first letter, so that a word resembles another less from its middle on.
+START = bytes([27])
 
 #: Letter (1 to 26) that each byte stands for; digits and signs that are written for letters count.
 LETTERS = np.zeros(256, dtype=np.uint8)
@@ -86,21 +88,21 @@ def similarities(texts: pa.Array, landmarks: list[np.ndarray]) -> tuple[np.ndarr
     masks = np.bitwise_or.reduceat(np.append(bits, 0), np.column_stack([starts, ends]).reshape(-1))[::2] if len(starts) else starts
     found = []
     for number, landmark in enumerate(landmarks):
-        need = int(np.bitwise_or.reduce(np.int64(1) << landmark.astype(np.int64)))
+        need = int(np.bitwise_or.reduce(np.int64(1) << landmark[1:].astype(np.int64)))
         near = np.flatnonzero((masks & need) == need)
         parts, of = [], []
         for k in near.tolist():
             letters = codes[starts[k] : ends[k]]
             letters = letters[letters > 0]
             for begin in range(0, max(1, len(letters) - LONGEST // 2), LONGEST // 2):
-                parts.append(letters[begin : begin + LONGEST].tobytes())
+                parts.append((b"" if begin else START) + letters[begin : begin + LONGEST].tobytes())
                 of.append(k)
         if not parts:
             continue
         distinct, back = np.unique(np.array(parts, dtype=object), return_inverse=True)
         value = np.zeros(len(distinct))
         sizes = np.array([len(p) for p in distinct])
-        for low, high in ((0, 8), (8, 16), (16, LONGEST)):
+        for low, high in ((0, 8), (8, 16), (16, LONGEST + 1)):
             group = np.flatnonzero((sizes > low) & (sizes <= high))
             for some in np.array_split(group, max(1, len(group) // 2048)):
                 padded = np.frombuffer(b"".join(distinct[i].ljust(high, b"\0") for i in some), dtype=np.uint8).reshape(-1, high)
@@ -137,36 +139,36 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(self.slope * worst, -30, 30)))
 
 
+def _stems(text: str) -> set[bytes]:
+    coded = {_coded(word).tobytes() for word in text.split()}
+    return {word[:size] for word in coded for size in range(4, min(len(word), LONGEST // 2) + 1)}
+
+
 def typical_words(toxic: list[str], other: list[str], most: int = LANDMARKS) -> list[np.ndarray]:
     """The words and word stems that tell toxic texts best from others, by likelihood ratio.
 
-    Of a word and its own beginnings only the most telling one is taken.
+    Texts count less with each word chosen from them, so that copies of one text do not fill the
+    list. Of a word and its own beginnings only the most telling one is taken.
     """
+    inside, outside = [_stems(text) for text in toxic], Counter(stem for text in other for stem in _stems(text))
+    n, m = len(toxic), max(1, len(other))
 
-    def counts(texts: list[str]) -> Counter[bytes]:
-        found: Counter[bytes] = Counter()
-        for text in texts:
-            coded = {_coded(word).tobytes() for word in text.split()}
-            found.update({word[:size] for word in coded for size in range(4, min(len(word), LONGEST // 2) + 1)})
-        return found
-
-    inside, outside = counts(toxic), counts(other)
-
-    def gain(word: bytes) -> float:
-        a, b, n, m = inside[word], outside[word], len(toxic), len(other)
-        if a * m <= 4 * b * n or a < 3:
-            return 0.0
+    def gain(a: float, b: int) -> float:
         both = (a + b) / (n + m)
-        return a * np.log(a / n / both) + b * np.log(max(b, 1e-9) / m / both)
-
-    chosen: list[bytes] = []
-    ranked = sorted(((gain(w), len(w), w) for w in inside), reverse=True)
-    for value, _, word in ranked:
-        if len(chosen) == most or value <= max(5.0, ranked[0][0] / 10):
+        return a * np.log(a / n / both) + b * np.log(max(b, 1e-9) / m / both) if a * m > 9 * b * n else 0.0
+
+    total = Counter(stem for text in inside for stem in text)
+    likely = sorted(((gain(a, outside[w]), len(w), w) for w, a in total.items() if a > 2), reverse=True)[:4000]
+    held = {w: [i for i, text in enumerate(inside) if w in text] for value, _, w in likely if value > 0}
+    weight, chosen = np.ones(n), []
+    while held and len(chosen) < most:
+        value, _, word = max((gain(weight[texts].sum(), outside[w]), len(w), w) for w, texts in held.items())
+        if value <= 5 + n / 25:
             break
-        if not any(word.startswith(c) or c.startswith(word) for c in chosen):
-            chosen.append(word)
-    return [np.frombuffer(w, dtype=np.uint8) for w in chosen]
+        chosen.append(word)
+        weight[held[word]] *= 0.7
+        held = {w: texts for w, texts in held.items() if not (w.startswith(word) or word.startswith(w))}
+    return [np.frombuffer(START + w, dtype=np.uint8) for w in chosen]
 
 
 def fit_toxicity(toxic: list[str], other: list[str]) -> ToxicityModel | None:
