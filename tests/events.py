@@ -54,21 +54,35 @@ def pings_every_minute(first_id, start, end, user):
     return [ping(first_id + i, ts, user) for i, ts in enumerate(range(start, end + 1, 60))]
 
 
-def golden_events():
-    """The three-player scenario of one day: 3 registrations, 5 sessions, 1 match (made up)."""
-    de, jp, us = "de-user", "jp-user", "us-user"
+#: 2024-10-16 00:00:00 UTC, the day of ``three_players``.
+MIDNIGHT = 1729036800
+
+
+def at(hour, minute, second=0):
+    return MIDNIGHT + 3600 * hour + 60 * minute + second
+
+
+def three_players():
+    """A day of three invented players: 3 registrations, 6 sessions and 2 matches.
+
+    Kenji plays once for 15 minutes, Lucia for 20 and 5, Nora for 10, 2 and 3. Lucia and Kenji
+    draw in 275 seconds; Kenji then wins at Nora's in 180.
+    """
     rows = [
-        registration(0, 1728463546, de, "DE", "iOS"),
-        registration(1, 1728475467, jp, "JP", "Android"),
-        registration(2, 1728487655, us, "US", "Android"),
+        registration(10, at(1, 15), "kenji", "JP", "iOS"),
+        registration(11, at(6, 40, 30), "lucia", "IT", "Android"),
+        registration(12, at(12, 5, 20), "nora", "US", "Android"),
     ]
-    rows += pings_every_minute(100, 1728482292, 1728483132, jp)
-    rows += pings_every_minute(200, 1728494720, 1728495140, de)
-    rows += pings_every_minute(300, 1728494764, 1728494944, us)
-    rows += pings_every_minute(400, 1728496151, 1728496331, de)
-    rows += pings_every_minute(500, 1728501936, 1728502536, us)
+    rows += pings_every_minute(100, at(2, 0), at(2, 15), "kenji")
+    rows += pings_every_minute(200, at(7, 0), at(7, 20), "lucia")
+    rows += pings_every_minute(250, at(7, 40), at(7, 45), "lucia")
+    rows += pings_every_minute(300, at(13, 0), at(13, 10), "nora")
+    rows += pings_every_minute(350, at(14, 0), at(14, 2), "nora")
+    rows += pings_every_minute(370, at(15, 0), at(15, 3), "nora")
     rows += [
-        match(900, 1728494830, "m-1", us, de),
-        match(901, 1728494943, "m-1", us, de, "3", "0"),
+        match(900, at(7, 5), "draw", "lucia", "kenji"),
+        match(901, at(7, 9, 35), "draw", "lucia", "kenji", "1", "1"),
+        match(902, at(13, 2), "away-win", "nora", "kenji"),
+        match(903, at(13, 5), "away-win", "nora", "kenji", "0", "2"),
     ]
     return rows

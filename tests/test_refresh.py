@@ -14,7 +14,7 @@ from touchline.schemas import EVENT_LINE_SCHEMA
 from touchline.sources.jsonl import envelope_events, parse_event_lines
 from touchline.sources.tables import TableStore
 
-from tests.events import events_df, golden_events, zones_df
+from tests.events import at, events_df, three_players, zones_df
 
 
 def _line(event_id, event_type, ts, data):
@@ -25,20 +25,20 @@ def _line(event_id, event_type, ts, data):
 # registration of a known user, a match started here and finished here, an earlier copy of a
 # known ping moved to another user, and junk.
 DELIVERY = [
-    _line(100, "session_ping", 1728482292, {"user_id": "jp-user", "type": ""}),
-    *[_line(600 + i, "session_ping", 1728495140 + 60 * (i + 1), {"user_id": "de-user"}) for i in range(17)],
-    _line(700, "registration", 1728500000, {"user_id": "new-user", "country": "IT", "device_os": "iOS"}),
-    _line(701, "registration", 1728400000, {"user_id": "us-user", "country": "JP", "device_os": "Web"}),
-    _line(800, "match", 1728600000, {"match_id": "m-2", "home_user_id": "jp-user", "away_user_id": "de-user"}),
-    _line(801, "match", 1728600300, {"match_id": "m-2", "home_user_id": "jp-user", "away_user_id": "de-user",
+    _line(100, "session_ping", at(2, 0), {"user_id": "kenji", "type": ""}),
+    *[_line(600 + i, "session_ping", at(7, 21 + i), {"user_id": "lucia"}) for i in range(19)],
+    _line(700, "registration", at(14, 30), {"user_id": "new-user", "country": "IT", "device_os": "iOS"}),
+    _line(701, "registration", at(-30, 0), {"user_id": "nora", "country": "JP", "device_os": "Web"}),
+    _line(800, "match", at(40, 0), {"match_id": "late", "home_user_id": "kenji", "away_user_id": "lucia"}),
+    _line(801, "match", at(40, 5), {"match_id": "late", "home_user_id": "kenji", "away_user_id": "lucia",
                                      "home_goals_scored": 0, "away_goals_scored": 2}),
-    _line(301, "session_ping", 1728494700, {"user_id": "new-user"}),
+    _line(301, "session_ping", at(12, 59), {"user_id": "new-user"}),
     "<html>oops</html>",
 ]
 
 
 def test_merges_equal_full_recompute_and_are_idempotent(spark, scratch):
-    log = events_df(spark, golden_events())
+    log = events_df(spark, three_players())
     zones = zones_df(spark)
     lines = spark.createDataFrame([("d.jsonl", i + 1, text) for i, text in enumerate(DELIVERY)], EVENT_LINE_SCHEMA)
     tables = IncrementalTables(TableStore(scratch))
@@ -56,7 +56,7 @@ def test_merges_equal_full_recompute_and_are_idempotent(spark, scratch):
     assert sorted(tables.session_data(spark).collect()) == sorted(session_data(clean).collect())
     assert sorted(tables.match_data(spark).collect()) == sorted(match_data(clean).collect())
     countries = {r.user_id: r.country for r in tables.registration_data(spark).collect()}
-    assert countries["us-user"] == "JP" and countries["new-user"] == "IT"
+    assert countries["nora"] == "JP" and countries["new-user"] == "IT"
 
     again = refresh.delivery_changes(tables, lines, 2)
     assert again.count() == 0

@@ -11,11 +11,11 @@ from touchline.operators.cleaning import clean_events
 from touchline.operators.matches import clean_match_events, match_data, match_results
 from touchline.operators.reports import DailyTables, game_stats_daily
 from touchline.operators.sessions import session_data
-from touchline.plans.incremental import IncrementalTables
+from touchline.plans.incremental import CHANGES, IncrementalTables
 from touchline.sources.tables import TableStore, read_game_events
 from touchline.streaming import jobs
 
-from tests.events import events_df, golden_events
+from tests.events import events_df, three_players
 
 
 def _split_log(data_dir: str, target: str, parts: int, seed: int) -> list[str]:
@@ -75,8 +75,16 @@ def game_stats_daily_activity(spark, clean):
     return [r for r in rows if r.active_users > 0]
 
 
+def test_a_change_log_without_commit_is_written_anew(spark, scratch):
+    tables = IncrementalTables(TableStore(os.path.join(scratch, "stopped")))
+    # What a write that was stopped leaves behind: a folder without a commit marker.
+    os.makedirs(os.path.join(scratch, "stopped", CHANGES, "batch_id=0", "_temporary"))
+    events = events_df(spark, three_players())
+    assert tables.changes_for_batch(events, 0).count() == clean_events(events).count()
+
+
 def test_replayed_batches_count_nothing_twice(spark, scratch):
-    events = events_df(spark, golden_events())
+    events = events_df(spark, three_players())
     first, second = events.randomSplit([0.5, 0.5], seed=11)
     tables = IncrementalTables(TableStore(os.path.join(scratch, "replay")))
 

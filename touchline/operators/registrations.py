@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.time import local_wall_clock, utc_date, utc_timestamp
-from touchline.schemas import LOCAL_TIME_FORMAT, REGISTRATION
+from touchline.schemas import REGISTRATION
 
 # The country lookup holds at most one row per country code (ISO 3166 has fewer than 300),
 # so broadcasting it is safe whatever the size of the event log.
@@ -56,7 +56,7 @@ def local_registration_time(registrations_with_zone: DataFrame) -> DataFrame:
         "event_id",
         "user_id",
         utc_timestamp(F.col("event_timestamp")).alias("utc_time"),
-        F.date_format(local, LOCAL_TIME_FORMAT).alias("local_time"),
+        local.cast("string").alias("local_time"),
     )
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.ratio import half_up_ratio, percentage_of
-from touchline.schemas import LOCAL_TIME_FORMAT, USER_REPORT_COLUMNS
+from touchline.schemas import USER_REPORT_COLUMNS
 
 @dataclass(frozen=True)
 class DailyTables:
@@ -32,7 +32,8 @@ def date_literal(value: "str | dt.date") -> Column:
 
 
 def _local_text(column: str = "registration_date_local_timezone") -> Column:
-    return F.date_format(F.col(column), LOCAL_TIME_FORMAT)
+    """The wall-clock time as written; no session time zone has a part in it."""
+    return F.col(column).cast("string")
 
 
 # ---------------------------------------------------------------- per-user totals

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from touchline.functions.arguments import parse_date_argument
 from touchline.functions.ratio import percentage_of
 from touchline.operators.reports import DailyTables, game_stats, game_stats_daily, user_day_activity
-from touchline.schemas import GAME_REPORT_COLUMNS, GAME_STATS_ENDPOINT, LOCAL_TIME_FORMAT, USER_STATS_ENDPOINT
+from touchline.schemas import GAME_REPORT_COLUMNS, GAME_STATS_ENDPOINT, USER_STATS_ENDPOINT
 
 BAD_DATE = "bad_date"
 NO_USER = "no_user"
@@ -83,7 +83,7 @@ def _user_key_reports(keys: DataFrame, tables: DailyTables) -> DataFrame:
     registrations = tables.registration_data.select(
         "user_id",
         "country",
-        F.date_format("registration_date_local_timezone", LOCAL_TIME_FORMAT).alias("registration_date_local_timezone"),
+        F.col("registration_date_local_timezone").cast("string").alias("registration_date_local_timezone"),
     )
     zero = F.lit(0).cast("long")
     return (
@@ -175,7 +175,7 @@ def requested_registrations(checked: DataFrame, registration_data: DataFrame) ->
     return registration_data.join(asked, "user_id", "left_semi").select(
         "user_id",
         "country",
-        F.date_format("registration_date_local_timezone", LOCAL_TIME_FORMAT).alias("registration_date_local_timezone"),
+        F.col("registration_date_local_timezone").cast("string").alias("registration_date_local_timezone"),
     )
 
 

@@ -40,7 +40,7 @@ from touchline.schemas import (
     SESSION_DATA_SCHEMA,
     SESSION_PING,
 )
-from touchline.sources.sinks import materialize, write_parquet_table
+from touchline.sources.sinks import is_committed, materialize, write_parquet_table
 from touchline.sources.tables import TableStore
 
 ID_BUCKETS = 64
@@ -183,10 +183,8 @@ class IncrementalTables:
         """The ledger changes a batch causes, computed once and logged under its batch id."""
         spark = raw_batch.sparkSession
         path = f"{self.store.path(CHANGES)}/batch_id={batch_id}"
-        try:
+        if is_committed(spark, path):
             return spark.read.schema(CHANGE_SCHEMA).parquet(path)
-        except AnalysisException:
-            pass
         valid = valid_events(raw_batch).withColumn("id_bucket", _bucket(F.col("event_id"), ID_BUCKETS))
         old = self.ledger(spark)
         keys = valid.select(*_KEY, "id_bucket").distinct()
@@ -333,7 +331,7 @@ class IncrementalTables:
             .distinct(),
             f"{self._staging(MATCH_RESULTS)}/players",
         )
-        changed = _changed_values(fresh, before, ["end_event_id"], "match_bucket")
+        changed = _changed_values(fresh, before, ["match_id", "end_event_id"], "match_bucket")
         if not changed:
             return players
         others = stored.join(ids, "match_id", "left_anti")

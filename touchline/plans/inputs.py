@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -65,8 +64,7 @@ class GameData:
         """
         from touchline.plans import batch
 
-        digest = hashlib.sha1(self.data_dir.encode()).hexdigest()[:12]
-        store = TableStore.for_session(self.spark, f"touchline-daily-{digest}")
+        store = TableStore.fresh(self.spark, "touchline-daily")
         clean = batch.write_clean_events(self.game_events, store)
         built = batch.build_daily_tables(clean, self.country_zones)
         for table, df in zip(batch.DAILY_TABLES, (built.registration_data, built.session_data, built.match_data)):

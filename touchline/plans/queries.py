@@ -7,7 +7,6 @@ work folder (``spark.checkpoint.dir``) and return it as read back.
 
 from __future__ import annotations
 
-import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,7 +47,7 @@ def _data(spark: SparkSession, data_dir: str) -> GameData:
 
 
 def _store(spark: SparkSession) -> TableStore:
-    return TableStore.for_session(spark, STORE_NAME)
+    return TableStore.fresh(spark, STORE_NAME)
 
 
 # ------------------------------------------------------------------ cleaning
@@ -389,7 +388,7 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_tables_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole batch job into the session's store; (table_name, row_count) per written table."""
     data = _data(spark, data_dir)
-    return batch.run_daily_tables(data.game_events, data.country_zones, TableStore.for_session(spark, BATCH_STORE))
+    return batch.run_daily_tables(data.game_events, data.country_zones, TableStore.fresh(spark, BATCH_STORE))
 
 
 def _refreshed(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -431,9 +430,8 @@ def report_json_export(spark: SparkSession, data_dir: str, as_of: str = REPORT_A
 
 
 def _stream_store(spark: SparkSession, data_dir: str, job: str) -> TableStore:
-    """One store per job and data folder, so a rerun resumes from its own checkpoint."""
-    digest = hashlib.sha1(data_dir.encode()).hexdigest()[:12]
-    return TableStore.for_session(spark, f"touchline-stream-{job}-{digest}")
+    """A store of its own for each call: a log replaced under the same name is read anew."""
+    return TableStore.fresh(spark, f"touchline-stream-{job}")
 
 
 def _event_log_files(data_dir: str) -> str:

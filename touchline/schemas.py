@@ -15,13 +15,12 @@ MIN_EPOCH_SECONDS = -62135596800
 MAX_EPOCH_SECONDS = 253402300799
 
 # A goal count is an optional minus sign followed by 1 to 9 ASCII digits.
-GOAL_COUNT_PATTERN = r"^-?[0-9]{1,9}$"
+GOAL_COUNT_PATTERN = r"^-?[0-9]{1,9}\z"
 
 # Two pings at most this many seconds apart belong to the same play session.
 SESSION_GAP_SECONDS = 60
 
 # Text form of local registration times in reports.
-LOCAL_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 # Endpoints of the statistics service whose request log the request jobs replay.
 USER_STATS_ENDPOINT = "/api/user-stats"

@@ -40,6 +40,12 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def is_committed(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` ended; a folder that an interrupted write left has no marker."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
+
+
 def read_parquet_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a stored table with its declared schema (partition columns typed by the schema)."""
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
