@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from touchline.llm.features import gathered, sampled, with_scores, writing_features
 
 #: Most trusted documents, and most unlabelled ones, that a model is fitted on.
-SAMPLE = 12_000
-STEPS = 600
+SAMPLE = 6_000
+STEPS = 300
 HIDDEN = 16
-PRIOR_ROUNDS = 5
+PRIOR_ROUNDS = 4
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -63,8 +63,9 @@ def _fitted(trusted: np.ndarray, unlabelled: np.ndarray, prior: float | None) ->
     mean, scale = everything.mean(axis=0), everything.std(axis=0) + 1e-3
     rng = np.random.Generator(np.random.PCG64(7))
     weights = [rng.normal(0, 0.1, (trusted.shape[1], HIDDEN)), np.zeros(HIDDEN), rng.normal(0, 0.3, HIDDEN), np.zeros(1)]
+    weights = [w.astype(np.float32) for w in weights]
     moments = [(np.zeros_like(w), np.zeros_like(w)) for w in weights]
-    x = np.clip((everything - mean) / scale, -6, 6)
+    x = np.clip((everything - mean) / scale, -6, 6).astype(np.float32)
     n, m = len(trusted), len(unlabelled)
     for step in range(1, STEPS + 1):
         hidden = np.tanh(x @ weights[0] + weights[1])
@@ -77,12 +78,13 @@ def _fitted(trusted: np.ndarray, unlabelled: np.ndarray, prior: float | None) ->
             gradient = np.concatenate([-2 * prior * slope[:n] / n, slope[n:] / m])
         else:
             gradient = np.concatenate([prior * slope[:n] / n, -slope[n:] / m])
+        gradient = gradient.astype(np.float32)
         back = np.outer(gradient, weights[2]) * (1 - hidden**2)
         for k, g in enumerate((x.T @ back + 1e-4 * weights[0], back.sum(axis=0), hidden.T @ gradient + 1e-4 * weights[2], np.array([gradient.sum()]))):
             first, second = moments[k]
             first += 0.1 * (g - first)
             second += 0.001 * (g * g - second)
-            weights[k] = weights[k] - 0.01 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
+            weights[k] = weights[k] - 0.02 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
     return QualityModel(mean, scale, tuple(weights), prior or 0.0)
 
 
@@ -92,12 +94,14 @@ def fit_quality(trusted: DataFrame, unlabelled: DataFrame, sample: int = SAMPLE)
     web, _ = gathered(sampled(unlabelled, sample), [], writing_features)
     if not len(good) or not len(web):
         return None
-    prior = None
+    prior, estimates = None, []
     for _ in range(PRIOR_ROUNDS if min(len(good), len(web)) > 1 else 0):
         # A model for the last estimate ranks bad documents lower, which tightens the next one.
         half = _fitted(good[::2], web[::2], prior)
         prior = class_prior(half.margin(good[1::2]), half.margin(web[1::2]))
-    return _fitted(good, web, prior or 0.5)
+        estimates.append(prior)
+    prior = float(np.mean(estimates[1:])) if estimates else 0.5
+    return _fitted(good, web, prior)
 
 
 def held_out() -> Column:

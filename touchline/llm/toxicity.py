@@ -155,7 +155,7 @@ def typical_words(toxic: list[str], other: list[str], most: int = LANDMARKS) ->
 
     def gain(a: float, b: int) -> float:
         both = (a + b) / (n + m)
-        return a * np.log(a / n / both) + b * np.log(max(b, 1e-9) / m / both) if a * m > 9 * b * n else 0.0
+        return a * np.log(a / n / both) + b * np.log(max(b, 1e-9) / m / both) if a * m > 50 * b * n else 0.0
 
     total = Counter(stem for text in inside for stem in text)
     likely = sorted(((gain(a, outside[w]), len(w), w) for w, a in total.items() if a > 2), reverse=True)[:4000]
