@@ -12,7 +12,13 @@ def keyed(docs: DataFrame) -> DataFrame:
 
 
 def repeated(found: DataFrame) -> DataFrame:
-    """Places whose hash another place has too; one sort, however often a hash occurs."""
-    by_hash = Window.partitionBy("hash").orderBy("id")
-    several = F.lag("id").over(by_hash).isNotNull() | F.lead("id").over(by_hash).isNotNull()
+    """Places whose hash another place has too; one sort, however often a hash occurs.
+
+    Optional columns lighten common hashes: ``known`` marks places that are known to repeat, and of
+    those with one hash all but one may carry a ``spread`` other than 0, which sends them to other
+    tasks.
+    """
+    marked = "known" in found.columns
+    by_hash = Window.partitionBy("hash", *["spread"] * marked).orderBy("id")
+    several = (F.col("known") if marked else F.lit(False)) | F.lag("id").over(by_hash).isNotNull() | F.lead("id").over(by_hash).isNotNull()
     return found.withColumn("several", several).filter("several")

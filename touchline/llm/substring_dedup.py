@@ -78,15 +78,22 @@ def anchors(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return windows, windows + MARGIN + choices[windows].argmin(axis=1)
 
 
-_PLACES = "hash long, id long, digest long, place long"
+_PLACES = "hash long, id long, digest long, place long, known boolean, spread long"
 
 
 def _places(batch: pa.RecordBatch, words: Words, hashes: np.ndarray, at: np.ndarray) -> pa.RecordBatch:
-    """One row for each word index in ``at``, with the hash there and its place in its text."""
+    """One row for each word index in ``at``, with the hash there and its place in its text.
+
+    Places whose hash the batch holds more than once are known to repeat. The first of them still
+    meets the places of other batches; the rest are spread, so a common passage fills no one task.
+    """
     text = np.searchsorted(words.bounds, at, side="right") - 1
     row = pa.array(text)
+    _, first, which, times = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
+    spread = np.where(first[which] == np.arange(len(hashes)), 0, at + 1)
     columns = [pa.array(hashes.view(np.int64)), batch.column("id").take(row), batch.column("digest").take(row), pa.array(at - words.bounds[text])]
-    return pa.record_batch(columns, names=["hash", "id", "digest", "place"])
+    columns += [pa.array(times[which] > 1), pa.array(spread, pa.int64())]
+    return pa.record_batch(columns, names=["hash", "id", "digest", "place", "known", "spread"])
 
 
 def _anchor_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
