@@ -352,12 +352,12 @@ def event_log_jsonl_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     read back from the 'event' partition. Bad lines never fail the job.
     """
     path = _store(spark).path("landed_lines")
-    classified = jsonl.classify_lines(read_event_lines(spark, data_dir))
-    landed = classified.filter(F.col("kind") != jsonl.BLANK).withColumn(
+    classified = jsonl.classify_lines(jsonl.not_blank(read_event_lines(spark, data_dir)))
+    landed = classified.withColumn(
         "line", F.when(F.col("kind") == jsonl.QUARANTINE, F.col("line"))
     )
     write_parquet_table(landed, path, partition_by=("kind",))
-    return jsonl.events_of(spark.read.parquet(path))
+    return jsonl.events_of(spark.read.schema(landed.schema).parquet(path))
 
 
 def quarantined_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ taken with exact JSON-type checks, so the fixed schema is applied without infere
   a fraction or a larger integer gives NULL);
 * ``event_type`` takes a JSON string;
 * ``event_data`` takes a JSON object as a string map (strings as they are, numbers as text,
-  JSON null as NULL); anything else gives NULL.
+  JSON null as NULL); anything else gives NULL. A fraction stays one: 3.0 gives '3.0', though
+  further closing zeros go (2.50 gives '2.5') and exponents are written out.
 
 Lines that are neither blank nor a JSON object (truncated objects, HTML error pages, bare
 values) never fail the job: they go to a quarantine with their file, line number and text.
@@ -30,12 +31,34 @@ def _kind(value: Column, path: str) -> Column:
 
 
 def _classified(lines: DataFrame) -> DataFrame:
-    text = _trimmed(F.col("line"))
-    return lines.withColumn("_text", text).withColumn(
-        "_json", F.when(F.col("_text").startswith("{"), F.try_parse_json(F.col("_text")))
+    """Add the trimmed text and, where it is one JSON object and nothing more, its value.
+
+    The parser ignores what follows a value. The text is therefore parsed as the first element of
+    an array whose second is the text's own hash: it stands there only if the text is one value.
+    """
+    text = F.col("_text")
+    seal = F.xxhash64(text)
+    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
+    whole = F.try_variant_get("_array", "$[1]", "bigint") == seal
+    return (
+        lines.withColumn("_text", _trimmed(F.col("line")))
+        .withColumn("_array", F.when(text.startswith("{"), sealed))
+        .withColumn("_json", F.when(whole, F.try_variant_get("_array", "$[0]", "variant")))
     )
 
 
+def _payload(value: Column, text: Column) -> Column:
+    """The payload as a string map; a VARIANT drops the fraction of 3.0, so such lines are read as text."""
+    has_fraction = text.rlike(r":\s*-?[0-9]+\.[0-9]")
+    as_text = F.from_json(text, "event_data map<string,string>")["event_data"]
+    return F.when(has_fraction, as_text).otherwise(F.try_variant_get(value, "$.event_data", "map<string,string>"))
+
+
+def not_blank(lines: DataFrame) -> DataFrame:
+    """The lines that hold more than white space."""
+    return lines.filter(F.coalesce(F.col("line").rlike(r"\S"), F.lit(True)))
+
+
 EVENT = "event"
 QUARANTINE = "quarantine"
 BLANK = "blank"
@@ -68,7 +91,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         ).alias("event_timestamp"),
         F.when(
             _kind(v, "$.event_data").startswith("OBJECT"),
-            F.try_variant_get(v, "$.event_data", "map<string,string>"),
+            _payload(v, F.col("_text")),
         ).alias("event_data"),
     )
 
