@@ -18,7 +18,8 @@ def retention_cohorts(first: DataFrame, session_data: DataFrame, days: tuple[int
     """Per UTC day of first registration: cohort size and how many played again N days later.
 
     ``first`` holds each user's first registration (user_id, event_timestamp); a user counts
-    for day N when session_data has a row for them dated registration day + N. Each user has
+    for day N when session_data has a row for them dated registration day + N; days after the last
+    one of session_data are not known yet and give NULL. Each user has
     one first registration and at most one session_data row per day, so the join is bounded by
     the session_data rows of registered users.
     """
@@ -32,7 +33,13 @@ def retention_cohorts(first: DataFrame, session_data: DataFrame, days: tuple[int
         .groupBy("registration_date")
         .agg(*[F.count(F.when(F.col("_offset") == n, 1)).alias(f"day_{n}_users") for n in days])
     )
-    counts = [F.coalesce(F.col(f"day_{n}_users"), F.lit(0)).cast("long").alias(f"day_{n}_users") for n in days]
+    last = session_data.agg(F.max("date")).scalar()
+    counts = [
+        F.when(F.date_add("registration_date", n) <= last, F.coalesce(F.col(f"day_{n}_users"), F.lit(0)))
+        .cast("long")
+        .alias(f"day_{n}_users")
+        for n in days
+    ]
     return sizes.join(returns, "registration_date", "left").select("registration_date", "cohort_users", *counts)
 
 

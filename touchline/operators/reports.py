@@ -346,13 +346,16 @@ def match_leaderboard(match_data: DataFrame, results: DataFrame, size: int = 10)
     """The ``size`` best players by all-time points, every player tied at the cut included.
 
     rank = 1 + number of players with strictly more points. The cut value is the ``size``-th
-    highest total, found with a distributed top-k (each task keeps ``size`` rows); only the
-    players at or above it are ranked, so the final ordering sees a handful of rows.
+    highest total, found with a distributed top-k (each task keeps ``size`` rows). At most
+    ``size`` different totals reach it, and only these are put in order, however many players tie.
     """
     totals = user_total_points(match_data)
     cut = totals.orderBy(F.desc("total_points")).limit(size).agg(F.min("total_points")).scalar()
     leaders = totals.filter(F.col("total_points") >= cut)
-    ranked = leaders.withColumn("rank", F.rank().over(Window.orderBy(F.desc("total_points"))).cast("int"))
+    scores = leaders.groupBy("total_points").agg(F.count(F.lit(1)).alias("players"))
+    better = Window.orderBy(F.desc("total_points")).rowsBetween(Window.unboundedPreceding, -1)
+    rank = (F.coalesce(F.sum("players").over(better), F.lit(0)) + 1).cast("int")
+    ranked = leaders.join(scores.select("total_points", rank.alias("rank")), "total_points")
     return ranked.join(player_matches(results), "user_id", "left").select(
         "user_id", "rank", "total_points", F.coalesce(F.col("matches"), F.lit(0)).cast("long").alias("matches")
     )
