@@ -1,11 +1,11 @@
-"""Engagement reports: cohort retention and the spread of session lengths."""
+"""Engagement reports: cohort retention, the spread of session lengths and of client builds."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.time import utc_date
+from touchline.functions.time import utc_date, valid_epoch_seconds
 
 # Days after registration at which a cohort's return is measured.
 RETENTION_DAYS = (1, 7, 30)
@@ -59,3 +59,26 @@ def session_length_distribution(sessions: DataFrame) -> DataFrame:
         .groupBy("date", "band")
         .agg(F.count(F.lit(1)).alias("sessions"), F.sum("session_duration").cast("long").alias("total_seconds"))
     )
+
+
+def build_adoption(events: DataFrame) -> DataFrame:
+    """Players per UTC date and client build, and their share of that date's players.
+
+    Takes the raw log: events of every type tell which build a player uses. A player with several
+    builds on a date counts for each. Repeats are dropped in each task before the first shuffle, so
+    neither a busy player nor a common build fills one task.
+    """
+    seen = (
+        events.filter(F.col("event_id").isNotNull() & valid_epoch_seconds(F.col("event_timestamp")))
+        .select(
+            utc_date(F.col("event_timestamp")).alias("date"),
+            F.col("event_data")["user_id"].alias("user_id"),
+            F.col("event_data")["build"].alias("build"),
+        )
+        .filter("user_id is not null and build is not null")
+        .distinct()
+    )
+    players = seen.select("date", "user_id").distinct().groupBy("date").agg(F.count(F.lit(1)).alias("players"))
+    builds = seen.groupBy("date", "build").agg(F.count(F.lit(1)).alias("active_players"))
+    share = (F.col("active_players") / F.col("players")).alias("player_share")
+    return builds.join(players, "date").select("date", "build", "active_players", share)

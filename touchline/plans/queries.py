@@ -483,3 +483,8 @@ def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 def session_length_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions per UTC day in length bands: 0 s, under 5 min, 5 to 30 min, 30 min and more."""
     return engagement.session_length_distribution(sessions.session_bounds(_pings(spark, data_dir)))
+
+
+def build_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active players per day and client build, to follow how fast a new build spreads."""
+    return engagement.build_adoption(_data(spark, data_dir).game_events)
