@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.places import keyed, repeated
-from touchline.llm.staging import join_lookup, staged
+from touchline.llm.places import keyed
+from touchline.llm.staging import join_lookup, join_measured, staged
 
 #: One in so many pairs of neighbouring lines ends a chunk.
 CHUNK_LINES = 4
@@ -33,6 +33,16 @@ def _chunks() -> Column:
     return F.zip_with(starts, stops, lambda a, b: F.struct(a.cast("long").alias("place"), (b - a).alias("lines")))
 
 
+def _matched(hashed: DataFrame) -> DataFrame:
+    """The chunks whose hash another chunk has too.
+
+    Tasks count their hashes before the shuffle, so a chunk that is everywhere sends one row per task.
+    """
+    hashed = staged(hashed, "chunk-hashes")
+    several = staged(hashed.groupBy("hash").count().filter("count > 1").select("hash"), "repeated-hashes")
+    return join_measured(hashed, several, ["hash"], "inner", F.lit(16))
+
+
 def without_repeated_chunks(docs: DataFrame) -> DataFrame:
     """Documents with only the first of all equal chunks of two and more lines.
 
@@ -46,15 +56,15 @@ def without_repeated_chunks(docs: DataFrame) -> DataFrame:
     chunks = cut.filter(F.size("lines") > 1).select(*_DOCUMENT, "lines", F.explode(_chunks()).alias("chunk")).filter("chunk.lines > 1")
     content = F.slice("lines", F.col("chunk.place").cast("int") + 1, F.col("chunk.lines"))
     hashed = chunks.select(F.xxhash64(content).alias("hash"), *_DOCUMENT, F.col("chunk.place").alias("place"), F.col("chunk.lines").alias("length"))
-    matched = repeated(hashed).groupBy(*_DOCUMENT).agg(F.collect_set(F.struct("place", "length")).alias("chunks"))
+    matched = _matched(hashed).groupBy(*_DOCUMENT).agg(F.collect_set(F.struct("place", "length")).alias("chunks"))
 
-    candidates = join_lookup(docs, staged(matched, "repeated-hashes"), [*_DOCUMENT], "inner", "chunks")
+    candidates = join_lookup(docs, staged(matched, "matched-chunks"), [*_DOCUMENT], "inner", "chunks")
     candidates = candidates.select(*_DOCUMENT, _lines().alias("lines"), F.explode("chunks").alias("chunk"))
     place = F.struct("id", "digest", "place")
     bytes_ = F.array_join(F.slice("lines", F.col("chunk.place").cast("int") + 1, F.col("chunk.length")), "\n")
     texts = staged(candidates.select(*_DOCUMENT, "chunk.place", "chunk.length", bytes_.alias("content")), "repeated-chunks")
-    first = texts.groupBy("content").agg(F.min(place).alias("first"))
-    later = texts.join(first, "content").filter(place != F.col("first"))
+    first = staged(texts.groupBy("content").agg(F.min(place).alias("first")), "first-chunks")
+    later = join_measured(texts, first, ["content"], "inner", F.octet_length("content") + 48).filter(place != F.col("first"))
     later = later.groupBy(*_DOCUMENT).agg(F.collect_set(F.struct("place", "length")).alias("removed"))
 
     answered = join_lookup(docs, staged(later, "removed-chunks"), [*_DOCUMENT], "left", "removed").withColumn("lines", _lines())

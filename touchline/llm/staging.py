@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.sources.tables import shared_work_dir
@@ -31,11 +31,17 @@ def staged(df: DataFrame, name: str) -> DataFrame:
 BROADCAST_BYTES = 32 << 20
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, on: list[str], how: str, listed: str) -> DataFrame:
-    """Join wide ``rows`` with a staged ``lookup`` whose rows hold an array of longs, ``listed``.
+def join_measured(rows: DataFrame, lookup: DataFrame, on: list[str], how: str, row_bytes: Column) -> DataFrame:
+    """Join many ``rows`` with a staged ``lookup``, whose size is measured as the sum of ``row_bytes``.
 
-    The lookup's size is measured. Up to ``BROADCAST_BYTES`` it goes to every executor, so the rows
-    stay where they are; beyond that both sides are shuffled by the key. The result is the same.
+    Up to ``BROADCAST_BYTES`` the lookup goes to every executor, so the rows stay where they are;
+    beyond that both sides are shuffled by the key, and adaptive execution splits common keys. The
+    result is the same.
     """
-    size = lookup.agg(F.sum(48 + 8 * F.greatest(F.size(listed), F.lit(0)))).first()[0] or 0
+    size = lookup.agg(F.sum(row_bytes)).first()[0] or 0
     return rows.join(F.broadcast(lookup) if size <= BROADCAST_BYTES else lookup.hint("merge"), on, how)
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, on: list[str], how: str, listed: str) -> DataFrame:
+    """``join_measured`` for a lookup whose rows hold an array of longs, ``listed``."""
+    return join_measured(rows, lookup, on, how, 48 + 8 * F.greatest(F.size(listed), F.lit(0)))
