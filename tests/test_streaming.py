@@ -6,12 +6,15 @@ import os
 import random
 
 import pyarrow.parquet as pq
+import pytest
 
 from touchline.operators.cleaning import clean_events
 from touchline.operators.matches import clean_match_events, match_data, match_results
 from touchline.operators.reports import DailyTables, game_stats_daily
 from touchline.operators.sessions import session_data
+from touchline.plans import incremental
 from touchline.plans.incremental import CHANGES, IncrementalTables
+from touchline.sources.sinks import write_parquet_table
 from touchline.sources.tables import TableStore, read_game_events
 from touchline.streaming import jobs
 
@@ -103,3 +106,35 @@ def test_replayed_batches_count_nothing_twice(spark, scratch):
     clean = clean_events(events)
     assert sorted(tables.session_data(spark).collect()) == sorted(session_data(clean).collect())
     assert sorted(tables.match_data(spark).collect()) == sorted(match_data(clean).collect())
+
+
+@pytest.mark.parametrize("completed_writes", [0, 1, 2, 3], ids=["ledger", "session_data", "match_results", "match_data"])
+def test_a_stopped_table_write_loses_no_rows(spark, scratch, monkeypatch, completed_writes):
+    events = events_df(spark, three_players())
+    first, second = events.filter("event_id % 2 = 0"), events.filter("event_id % 2 = 1")
+    tables = IncrementalTables(TableStore(scratch))
+    writes = []
+
+    def run(batch, batch_id):
+        changes = tables.changes_for_batch(batch, batch_id)
+        tables.apply_changes(changes)
+        tables.update_session_data(changes, batch_id)
+        tables.update_match_data(tables.update_match_results(changes))
+
+    def stopping(df, path, partition_by, only_written_partitions):
+        writes.append(path)
+        if len(writes) <= completed_writes:
+            return write_parquet_table(df, path, partition_by, only_written_partitions)
+        # The old files are gone and only some of the new ones are there.
+        write_parquet_table(df.dropDuplicates(list(partition_by)), path, partition_by, only_written_partitions)
+        raise InterruptedError
+
+    run(first, 0)
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(incremental, "write_parquet_table", stopping)
+        run(second, 1)
+    run(second, 1)
+    clean = clean_events(events)
+    assert sorted(tables.ledger(spark).select("event_type", "event_id").collect()) == sorted(clean.select("event_type", "event_id").collect())
+    assert sorted(tables.session_data(spark).collect()) == sorted(session_data(clean).collect())
+    assert sorted(tables.match_data(spark).collect()) == sorted(match_data(clean).collect())

@@ -13,16 +13,20 @@ Used by the streaming jobs, one micro-batch at a time:
    sessions changed (daily activity). Their storage partitions are rewritten with dynamic
    partition overwrite from a staged copy, never from the files being replaced.
 
+4. A table rewrite is announced before it starts; one that was stopped is repeated from its staged
+   rows before the next batch, so no row of an untouched user is lost with the old files.
+
 Every step is idempotent, so the at-least-once delivery of ``foreachBatch`` after a restart
 yields exactly-once results.
 """
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -96,6 +100,13 @@ GAME_ACTIVITY_SCHEMA = T.StructType(
         T.StructField("number_of_sessions", T.LongType()),
     ]
 )
+REWRITE_SCHEMA = T.StructType(
+    [
+        T.StructField("rewrite", T.StringType()),
+        T.StructField("partition_by", T.ArrayType(T.StringType())),
+        T.StructField("partial", T.BooleanType()),
+    ]
+)
 
 
 def _bucket(column: Column, buckets: int) -> Column:
@@ -123,14 +134,33 @@ def replace_partitions(
     rewrite never reads the files it replaces. When one of them ends up empty, dynamic
     overwrite could not clear it, so ``everything()`` -- the whole new table -- replaces the
     table instead.
+
+    An overwrite that stops halfway has already removed old files. The rewrite is therefore
+    announced once its rows are staged, and ``finish_rewrite`` repeats one that did not end.
     """
+    spark = content.sparkSession
     content = materialize(content, f"{staging}/content")
     present = {tuple(r) for r in content.select(*partition_by).distinct().collect()}
-    if present == set(changed):
-        write_parquet_table(content, path, tuple(partition_by), only_written_partitions=True)
-    else:
-        whole = materialize(everything(), f"{staging}/whole")
-        write_parquet_table(whole, path, tuple(partition_by))
+    partial = present == set(changed)
+    if not partial:
+        materialize(everything(), f"{staging}/whole")
+    rewrite = spark.createDataFrame([(uuid.uuid4().hex, partition_by, partial)], REWRITE_SCHEMA)
+    materialize(rewrite, f"{staging}/announced")
+    finish_rewrite(spark, path, staging)
+
+
+def finish_rewrite(spark: SparkSession, path: str, staging: str) -> None:
+    """Carry out the announced rewrite of the table at ``path``, unless it has ended before."""
+    announced = _logged_rewrite(spark, f"{staging}/announced")
+    if announced is None or announced == _logged_rewrite(spark, f"{staging}/ended"):
+        return
+    rows = spark.read.parquet(f"{staging}/content" if announced.partial else f"{staging}/whole")
+    write_parquet_table(rows, path, tuple(announced.partition_by), only_written_partitions=announced.partial)
+    materialize(spark.createDataFrame([announced], REWRITE_SCHEMA), f"{staging}/ended")
+
+
+def _logged_rewrite(spark: SparkSession, path: str) -> Row | None:
+    return spark.read.schema(REWRITE_SCHEMA).parquet(path).first() if is_committed(spark, path) else None
 
 
 class IncrementalTables:
@@ -180,8 +210,13 @@ class IncrementalTables:
         return read_or_empty(spark, self.store.path(LEDGER), LEDGER_SCHEMA)
 
     def changes_for_batch(self, raw_batch: DataFrame, batch_id: int) -> DataFrame:
-        """The ledger changes a batch causes, computed once and logged under its batch id."""
+        """The ledger changes a batch causes, computed once and logged under its batch id.
+
+        Table rewrites that an earlier run left unfinished are completed first.
+        """
         spark = raw_batch.sparkSession
+        for table in (LEDGER, SESSION_DATA, GAME_ACTIVITY, MATCH_RESULTS, MATCH_DATA, REGISTRATION_DATA):
+            finish_rewrite(spark, self.store.path(table), self._staging(table))
         path = f"{self.store.path(CHANGES)}/batch_id={batch_id}"
         if is_committed(spark, path):
             return spark.read.schema(CHANGE_SCHEMA).parquet(path)
@@ -231,10 +266,7 @@ class IncrementalTables:
         """
         spark = changes.sparkSession
         log = f"{self.store.path(SESSION_DATES)}/batch_id={batch_id}"
-        try:
-            logged = [r.date for r in spark.read.schema("date date").parquet(log).collect()]
-        except AnalysisException:
-            logged = None
+        logged = [r.date for r in spark.read.schema("date date").parquet(log).collect()] if is_committed(spark, log) else None
         pings = changes.filter(F.col("event_type") == SESSION_PING)
         users = (
             pings.select(F.col("old")["user_id"].alias("user_id"))
@@ -296,11 +328,11 @@ class IncrementalTables:
     def match_results(self, spark: SparkSession) -> DataFrame:
         return read_or_empty(spark, self.store.path(MATCH_RESULTS), MATCH_RESULT_SCHEMA)
 
-    def update_match_results(self, changes: DataFrame) -> DataFrame | None:
+    def update_match_results(self, changes: DataFrame) -> DataFrame:
         """Re-pair the matches whose clean events changed.
 
-        Returns the players of the results that appeared, vanished or changed (a staged table),
-        or None when no result changed.
+        Returns everyone who plays in these matches, or did before the change (a staged table).
+        This follows from the ledger and the changes alone, so a replayed batch finds the same.
         """
         spark = changes.sparkSession
         events = changes.filter(F.col("event_type") == MATCH)
@@ -326,8 +358,9 @@ class IncrementalTables:
         stored = self.match_results(spark)
         before = stored.join(ids, "match_id", "left_semi")
         players = materialize(
-            fresh.select(F.explode(F.array("home_user", "away_user")).alias("user_id"))
-            .unionByName(before.select(F.explode(F.array("home_user", "away_user")).alias("user_id")))
+            match_events.select(F.explode(F.array("home_user", "away_user")).alias("user_id"))
+            .unionByName(events.select(F.explode(F.array("old.home_user", "old.away_user")).alias("user_id")))
+            .filter(F.col("user_id").isNotNull())
             .distinct(),
             f"{self._staging(MATCH_RESULTS)}/players",
         )
@@ -347,10 +380,8 @@ class IncrementalTables:
     def match_data(self, spark: SparkSession) -> DataFrame:
         return read_or_empty(spark, self.store.path(MATCH_DATA), MATCH_DATA_SCHEMA)
 
-    def update_match_data(self, players: DataFrame | None) -> list:
+    def update_match_data(self, players: DataFrame) -> list:
         """Recompute match_data for the given players from the stored results; returns the changed dates."""
-        if players is None:
-            return []
         spark = players.sparkSession
         results = self.match_results(spark).drop("match_bucket")
         theirs = results.join(players.withColumnRenamed("user_id", "home_user"), "home_user", "left_semi").unionByName(
