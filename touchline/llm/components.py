@@ -5,16 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.staging import staged
+from touchline.llm.staging import join_measured, staged
 
 
 def _stars(edges: DataFrame, larger: bool) -> DataFrame:
-    """Link the larger (or else the smaller) neighbours of each node to its least neighbour."""
+    """Link the larger (or else the smaller) neighbours of each node to its least neighbour.
+
+    The least neighbours are written first: a join on their own grouping would send all links of a
+    node that half of the graph knows to one task.
+    """
     both = edges.select(F.col("a").alias("u"), F.col("b").alias("v"))
     if larger:
         both = both.union(edges.select(F.col("b").alias("u"), F.col("a").alias("v")))
-    least = both.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("u", "m"))
-    linked = both.join(least, "u")
+    least = staged(both.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("u", "m")), "least-neighbours")
+    linked = join_measured(both, least, ["u"], "inner", F.lit(24))
     if larger:
         out = linked.filter(F.col("v") > F.col("u")).select(F.col("v").alias("a"), F.col("m").alias("b"))
     else:
