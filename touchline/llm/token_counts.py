@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.llm.encoding import encoder
+from touchline.llm.staging import staged
 from touchline.llm.words import small_batches
 
 BAND = 1024
@@ -42,8 +43,10 @@ def context_limits(histogram: DataFrame) -> DataFrame:
     Per ``length``: ``documents`` of it, documents and tokens up to it, documents over it, the
     tokens that are left if longer documents are truncated to it, the tokens that this cuts off,
     and ``quantile``, the share of documents not over it. Sums run within bands of lengths and
-    over the bands' totals, so that no task needs the whole histogram.
+    over the bands' totals, so that no task needs the whole histogram. It is written first, since
+    both read it and the documents should be encoded once.
     """
+    histogram = staged(histogram, "length-histogram")
     banded = histogram.withColumn("tokens", F.col("length") * F.col("documents")).withColumn("band", F.floor(F.col("length") / BAND))
     totals = banded.groupBy("band").agg(F.sum("documents").alias("band_documents"), F.sum("tokens").alias("band_tokens"))
     earlier = Window.orderBy("band").rowsBetween(Window.unboundedPreceding, -1)
