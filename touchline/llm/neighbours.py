@@ -2,7 +2,8 @@
 
 A table turns a unit vector with three rounds of random signs and a fast Hadamard transform; its
 bucket is the signed axis next to it. Buckets hold the base vectors, each query looks into those of
-its nearest axes, and what it finds there is scored exactly.
+its nearest axes, and what it finds there is scored exactly. A query that finds too few vectors for
+a full answer there is scored against all of them.
 """
 
 from __future__ import annotations
@@ -99,6 +100,23 @@ def _scored(most: int):
     return score
 
 
+def _ranked(found: DataFrame, most: int) -> DataFrame:
+    """The best ``most`` rows of each query with their rank from 1."""
+    ranks = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return found.distinct().withColumn("rank", F.row_number().over(ranks)).filter(F.col("rank") <= most).select("query_id", "rank", "vec_id", "score")
+
+
+def _scored_with_all(queries: DataFrame, n_queries: int, base: DataFrame, n_base: int, most: int) -> DataFrame:
+    """Score each query with every base vector; both sides are dealt out, so that no group grows with the input."""
+    parts, blocks = (max(1, -(-n // BLOCK_ROWS)) for n in (n_queries, n_base))
+    own = lambda count: F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int")
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+    queries = queries.withColumn("part", own(parts)).withColumn("block", every(blocks))
+    base = base.withColumn("block", own(blocks)).withColumn("part", every(parts))
+    key = ("dimensions", "part", "block")
+    return queries.groupBy(*key).cogroup(base.groupBy(*key)).applyInArrow(_scored(most), "query_id long, vec_id long, score double")
+
+
 def nearest_neighbours(
     embeddings: DataFrame, every: int = 20, most: int = NEIGHBOURS, tables: int = TABLES, probes: int = PROBES
 ) -> DataFrame:
@@ -109,6 +127,7 @@ def nearest_neighbours(
     component take no part, nor do rows without an id; vectors meet only those of their own number
     of dimensions. Of repeated rows one counts. Copies of one vector are represented in the index
     by as many of the smallest ids as an answer can hold, so a crowd of copies costs one entry.
+    An answer has fewer than ``most`` rows only if there are no more vectors to compare with.
     """
     vector = F.col("embedding").cast("array<double>")
     usable = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(vector, lambda x: x != 0)
@@ -117,12 +136,19 @@ def nearest_neighbours(
     vectors = staged(vectors, "vectors")
     of_copies = Window.partitionBy("vector").orderBy("vec_id")
     base = vectors.withColumn("copy", F.row_number().over(of_copies)).filter(F.col("copy") <= most + 1).drop("copy")
-    blocks = F.greatest(F.lit(1), F.ceil(F.lit(base.count() / BLOCK_ROWS / 16))).cast("int")
-    base = _bucketed(base, tables, 1).withColumn("block", F.pmod(F.xxhash64("vec_id"), blocks).cast("int"))
+    base = staged(base, "base-vectors")
+    n_base = base.count()
+    blocks = F.greatest(F.lit(1), F.ceil(F.lit(n_base / BLOCK_ROWS / 16))).cast("int")
+    indexed = _bucketed(base, tables, 1).withColumn("block", F.pmod(F.xxhash64("vec_id"), blocks).cast("int"))
     queries = vectors.filter(F.col("vec_id") % every == 0)
-    queries = _bucketed(queries, tables, probes).withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    probing = _bucketed(queries, tables, probes).withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
     key = ("dimensions", "bucket", "block")
-    found = queries.groupBy(*key).cogroup(base.groupBy(*key)).applyInArrow(_scored(most), "query_id long, vec_id long, score double")
-    ranks = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = found.distinct().withColumn("rank", F.row_number().over(ranks)).filter(F.col("rank") <= most)
-    return ranked.select("query_id", "rank", "vec_id", "score")
+    found = probing.groupBy(*key).cogroup(indexed.groupBy(*key)).applyInArrow(_scored(most), "query_id long, vec_id long, score double")
+    ranked = staged(_ranked(found, most), "neighbours")
+
+    full = ranked.filter(F.col("rank") == most).select("query_id")
+    short = staged(queries.join(full, F.col("vec_id") == F.col("query_id"), "left_anti"), "short-queries")
+    n_short = short.count()
+    if not n_short:
+        return ranked
+    return ranked.join(full, "query_id", "left_semi").union(_ranked(_scored_with_all(short, n_short, base, n_base, most), most))
