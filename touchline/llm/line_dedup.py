@@ -1,8 +1,9 @@
-"""Removal of repeated runs of lines, cut at content-defined boundaries.
+"""Removal of repeated runs of lines.
 
-A rolling hash over the hashes of two lines decides where a chunk ends, so the same lines are cut
-alike wherever they stand, whatever precedes them. Chunks of several lines are matched by hash over
-the whole corpus; matches are confirmed on their bytes, and all but the first one are removed.
+A rolling hash over two lines stands for each pair of neighbours, wherever it stands and whatever
+surrounds it. Any run of two and more lines consists of such pairs, so none is too short to be seen.
+Pairs are matched by hash over the whole corpus; matches are confirmed on their bytes, and the lines
+of all but the first one are removed.
 """
 
 from __future__ import annotations
@@ -13,8 +14,6 @@ from pyspark.sql import functions as F
 from touchline.llm.places import keyed
 from touchline.llm.staging import join_lookup, join_measured, staged
 
-#: One in so many pairs of neighbouring lines ends a chunk.
-CHUNK_LINES = 4
 _DOCUMENT = ("id", "digest")
 
 
@@ -22,54 +21,45 @@ def _lines() -> Column:
     return F.split("text", "\n", -1)
 
 
-def _chunks() -> Column:
-    """First line (from 0) and number of lines of each chunk of ``lines``."""
-    hashes = F.transform("lines", lambda line: F.xxhash64(line))
-    rolled = F.zip_with(hashes, F.slice(hashes, 2, F.size("lines")), lambda a, b: F.pmod(F.xxhash64(a, b), F.lit(CHUNK_LINES)) == 0)
-    # The pair of lines i and i + 1 ends a chunk after line i + 1; the last line ends one anyway.
-    ends = F.filter(F.transform(rolled, lambda cut, i: F.when(F.coalesce(cut, F.lit(False)), i + 2)), lambda i: i.isNotNull() & (i < F.size("lines")))
-    starts = F.concat(F.array(F.lit(0)), ends)
-    stops = F.concat(ends, F.array(F.size("lines")))
-    return F.zip_with(starts, stops, lambda a, b: F.struct(a.cast("long").alias("place"), (b - a).alias("lines")))
-
-
 def _matched(hashed: DataFrame) -> DataFrame:
-    """The chunks whose hash another chunk has too.
+    """The pairs whose hash another pair has too.
 
-    Tasks count their hashes before the shuffle, so a chunk that is everywhere sends one row per task.
+    Tasks count their hashes before the shuffle, so a pair that is everywhere sends one row per task.
     """
-    hashed = staged(hashed, "chunk-hashes")
+    hashed = staged(hashed, "pair-hashes")
     several = staged(hashed.groupBy("hash").count().filter("count > 1").select("hash"), "repeated-hashes")
     return join_measured(hashed, several, ["hash"], "inner", F.lit(16))
 
 
 def without_repeated_chunks(docs: DataFrame) -> DataFrame:
-    """Documents with only the first of all equal chunks of two and more lines.
+    """Documents with only the first of all equal runs of two and more lines.
 
-    Returns the columns of ``docs``, with the text left over, and n_lines and n_removed_lines. The
-    first chunk is that with the smallest doc_id, then place. Single lines stay. A null text stays
-    null; rows that repeat doc_id and text count as one document and get the same result. An empty table gives no rows.
+    Returns the columns of ``docs``, with the text left over, and n_lines and n_removed_lines. A line
+    goes if it and a neighbour stand together at an earlier place too, by doc_id, then line. A line's
+    first place is thus never removed, and single lines stay. A null text stays null; rows that
+    repeat doc_id and text count as one document and get the same result. An empty table gives no rows.
     """
     names = docs.columns
     docs = keyed(docs)
-    cut = docs.filter("text is not null").select(*_DOCUMENT, _lines().alias("lines"))
-    chunks = cut.filter(F.size("lines") > 1).select(*_DOCUMENT, "lines", F.explode(_chunks()).alias("chunk")).filter("chunk.lines > 1")
-    content = F.slice("lines", F.col("chunk.place").cast("int") + 1, F.col("chunk.lines"))
-    hashed = chunks.select(F.xxhash64(content).alias("hash"), *_DOCUMENT, F.col("chunk.place").alias("place"), F.col("chunk.lines").alias("length"))
-    matched = _matched(hashed).groupBy(*_DOCUMENT).agg(F.collect_set(F.struct("place", "length")).alias("chunks"))
-
-    candidates = join_lookup(docs, staged(matched, "matched-chunks"), [*_DOCUMENT], "inner", "chunks")
-    candidates = candidates.select(*_DOCUMENT, _lines().alias("lines"), F.explode("chunks").alias("chunk"))
-    place = F.struct("id", "digest", "place")
-    bytes_ = F.array_join(F.slice("lines", F.col("chunk.place").cast("int") + 1, F.col("chunk.length")), "\n")
-    texts = staged(candidates.select(*_DOCUMENT, "chunk.place", "chunk.length", bytes_.alias("content")), "repeated-chunks")
-    first = staged(texts.groupBy("content").agg(F.min(place).alias("first")), "first-chunks")
-    later = join_measured(texts, first, ["content"], "inner", F.octet_length("content") + 48).filter(place != F.col("first"))
-    later = later.groupBy(*_DOCUMENT).agg(F.collect_set(F.struct("place", "length")).alias("removed"))
-
-    answered = join_lookup(docs, staged(later, "removed-chunks"), [*_DOCUMENT], "left", "removed").withColumn("lines", _lines())
-    gone = lambda i: F.exists("removed", lambda c: (i >= c["place"]) & (i < c["place"] + c["length"]))
-    left = F.array_join(F.filter("lines", lambda line, i: ~gone(i)), "\n")
-    removed = F.coalesce(F.aggregate("removed", F.lit(0), lambda n, c: n + c["length"]), F.lit(0))
+    lines = docs.filter("text is not null").select(*_DOCUMENT, F.transform(_lines(), lambda line: F.xxhash64(line)).alias("lines")).filter(F.size("lines") > 1)
+    pairs = F.zip_with(F.slice("lines", 1, F.size("lines") - 1), F.slice("lines", 2, F.size("lines") - 1), lambda a, b: F.xxhash64(a, b))
+    hashed = lines.select(*_DOCUMENT, F.posexplode(pairs).alias("place", "hash"))
+    matched = _matched(hashed).groupBy(*_DOCUMENT).agg(F.collect_set("place").alias("places"))
+
+    candidates = join_lookup(docs, staged(matched, "matched-pairs"), [*_DOCUMENT], "inner", "places").withColumn("lines", _lines())
+    content = lambda i: F.concat_ws("\n", F.get("lines", i), F.get("lines", i + 1))
+    texts = candidates.select(*_DOCUMENT, F.inline(F.transform("places", lambda i: F.struct(i.alias("place"), content(i).alias("content")))))
+    texts = staged(texts, "repeated-pairs")
+    first = staged(texts.groupBy("content").agg(F.min(F.struct(*_DOCUMENT, "place")).alias("first")), "first-pairs")
+    later = join_measured(texts, first, ["content"], "inner", F.octet_length("content") + 48).filter(F.struct(*_DOCUMENT, "place") != F.col("first"))
+    # In a run of one line the second pair begins within the first one, which stays.
+    shared = F.struct(*_DOCUMENT, F.col("place") - 1) == F.col("first")
+    gone = F.when(shared, F.array(F.col("place") + 1)).otherwise(F.array("place", F.col("place") + 1))
+    later = later.select(*_DOCUMENT, F.explode(gone).alias("place")).groupBy(*_DOCUMENT).agg(F.collect_set("place").alias("removed"))
+
+    answered = join_lookup(docs, staged(later, "removed-lines"), [*_DOCUMENT], "left", "removed").withColumn("lines", _lines())
+    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
+    left = F.array_join(F.transform(kept, lambda i: F.get("lines", i)), "\n")
     columns = [F.when(F.col("removed").isNull(), F.col("text")).otherwise(left).alias("text") if c == "text" else F.col(c) for c in names]
+    removed = F.when(F.col("removed").isNull(), 0).otherwise(F.size("removed"))
     return answered.select(*columns, F.coalesce(F.size("lines"), F.lit(0)).alias("n_lines"), removed.alias("n_removed_lines"))
