@@ -39,7 +39,11 @@ def writing_features(texts: pa.Array) -> np.ndarray:
 def sampled(docs: DataFrame, most: int) -> DataFrame:
     """About ``most`` rows with the smallest hashes of doc_id, or all if there are fewer."""
     n = docs.count()
-    return docs if n <= most else docs.filter(F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1_000_000)) < int(1_000_000 * most / n))
+    if n <= most:
+        return docs
+    # A second hash divides each millionth further, so that a small share of a large table is not rounded to nothing.
+    place = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1_000_000)) * (1 << 40) + F.shiftrightunsigned(F.xxhash64("doc_id", F.lit("finer")), 24)
+    return docs.filter(place < (1_000_000 << 40) * most // n)
 
 
 def gathered(docs: DataFrame, columns: list[str], features: Callable[[pa.Array], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
