@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline.llm.curriculum import curriculum
 from touchline.llm.decontamination import contamination, contamination_digest
 from touchline.llm.encoding import vocabulary_path
 from touchline.llm.line_dedup import without_repeated_chunks
+from touchline.llm.merkle import document_manifest
 from touchline.llm.neighbours import nearest_neighbours
 from touchline.llm.ngram_jaccard import jaccard_components
 from touchline.llm.packing import packed_sequences
 from touchline.llm.quality import quality_scores
+from touchline.llm.ranked_search import ranked_documents
 from touchline.llm.sharding import document_shards
 from touchline.llm.staging import read_table
 from touchline.llm.substring_dedup import kept_digest, without_repeats
@@ -68,3 +71,18 @@ def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The toxicity of all documents, learned from labelled ones."""
     scored = toxicity_scores(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
     return scored.select("doc_id", "held_out", "score", "predicted")
+
+
+def ranked_lexical_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best, by the words that they share."""
+    return ranked_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def merkle_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One hash for all documents, and the proof of each, tried on some with a changed text."""
+    return document_manifest(read_table(spark, data_dir, "documents"))
+
+
+def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a training mix of one and a half times the corpus takes of each document, and when."""
+    return curriculum(read_table(spark, data_dir, "documents"))

@@ -13,13 +13,15 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 _CHUNK = 1 << 18
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _STEP = np.uint64(0xD1342543DE82EF95)
 
 SEPARATORS = np.zeros(256, dtype=bool)
 SEPARATORS[[32, *range(9, 14)]] = True
+#: All ASCII characters but letters and digits, for words without punctuation.
+PUNCTUATION = np.array([i < 128 and not chr(i).isalnum() for i in range(256)])
 
 
 def _byte_values(fold_case: bool) -> np.ndarray:
@@ -91,11 +93,14 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, dtype=np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def words_of(texts: pa.Array, fold_case: bool = False) -> Words:
-    """Words of every text, with their byte spans and hashes; ``fold_case`` ignores ASCII case."""
+def words_of(texts: pa.Array, fold_case: bool = False, gaps: np.ndarray = SEPARATORS) -> Words:
+    """Words of every text, with their byte spans and hashes; ``fold_case`` ignores ASCII case.
+
+    ``gaps`` says for each byte whether it stands between words.
+    """
     data, offsets = text_bytes(texts)
     inside = np.zeros(len(data) + 2, dtype=bool)
-    inside[1:-1] = ~SEPARATORS[data]
+    inside[1:-1] = ~gaps[data]
     edge = np.zeros(len(data) + 1, dtype=bool)
     edge[offsets] = True
     starts = np.flatnonzero(inside[1:] & (~inside[:-1] | edge))
