@@ -1,8 +1,9 @@
 """Merkle manifest of a dataset: one hash that proves every row, and a proof for each.
 
-All levels of a tree are built alike. Each node computes the indices of its siblings and finds them
-with an equijoin of the level with itself; the first node of each run then emits the parent. Trees
-of single sources are the leaves of one more tree, so no source's size matters to any task.
+All levels of a tree are built alike. The first node of each run computes the indices of its siblings,
+finds them with an equijoin of the level with itself, and emits the parent. Trees of single sources are
+the leaves of one more tree, so no source's size matters to any task. A proof needs the digests of the
+runs on the way to the root; they are handed down from the root run by run, not node by node.
 """
 
 from __future__ import annotations
@@ -35,31 +36,30 @@ def row_hash(values: list[Column]) -> Column:
     return _hash(F.concat(*(F.coalesce(F.concat(F.octet_length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts)))
 
 
-def with_families(nodes: DataFrame, arity: int = ARITY) -> DataFrame:
-    """Give each node of a level its ``slot`` in its run and ``family``, the digests of the whole run.
+def families(nodes: DataFrame, arity: int = ARITY) -> DataFrame:
+    """The runs of a level, each with ``family``, the digests of its nodes in order.
 
-    ``nodes`` has tree, place (from 0), size (of the tree's level) and digest.
+    ``nodes`` has tree, place (from 0), size (of the tree's level) and digest. Returns tree, run (from
+    0), size and family.
     """
-    slot = F.col("place") % arity
-    sibling = F.col("place").bitwiseXOR(F.col("shift")) if arity == 2 else F.col("place") - slot + (slot + F.col("shift")) % arity
-    asked = nodes.select("tree", "place", "size", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(arity - 1).cast("long"))).alias("shift"))
+    sibling = F.col("place").bitwiseXOR(F.col("shift")) if arity == 2 else F.col("place") + F.col("shift")
+    asked = nodes.filter(F.col("place") % arity == 0).select("tree", "place", "size", F.explode(F.sequence(F.lit(0), F.lit(arity - 1))).alias("shift"))
     asked = asked.withColumn("sibling", sibling).filter("sibling < size").drop("shift")
     found = asked.join(nodes.select("tree", F.col("place").alias("sibling"), "digest"), ["tree", "sibling"])
     run = F.sort_array(F.collect_list(F.struct("sibling", "digest")))
-    return found.groupBy("tree", "place", "size").agg(run["digest"].alias("family")).withColumn("slot", slot.cast("int"))
+    found = found.groupBy("tree", "place", "size").agg(run["digest"].alias("family"))
+    return found.select("tree", (F.col("place") / arity).cast("long").alias("run"), "size", "family")
 
 
 def _levels(leaves: DataFrame, arity: int) -> list[tuple[DataFrame, DataFrame | None]]:
-    """Every level's nodes, from the leaves up, with the families of those that are not their tree's root."""
+    """Every level's nodes, from the leaves up, with the runs of those that are not their tree's root."""
     largest = leaves.agg(F.max("size")).first()[0] or 0
     levels, nodes = [], leaves
     while largest > 1:
-        families = staged(with_families(nodes.filter("size > 1"), arity), "families")
-        levels.append((nodes, families))
+        runs = staged(families(nodes.filter("size > 1"), arity), "families")
+        levels.append((nodes, runs))
         parent = F.unhex(_hash(F.array_join(F.transform("family", _digits), "")))
-        nodes = families.filter("slot = 0").select(
-            "tree", (F.col("place") / arity).cast("long").alias("place"), F.ceil(F.col("size") / arity).alias("size"), parent.alias("digest")
-        )
+        nodes = runs.select("tree", F.col("run").alias("place"), F.ceil(F.col("size") / arity).alias("size"), parent.alias("digest"))
         largest = -(-largest // arity)
     return [*levels, (nodes, None)]
 
@@ -70,24 +70,33 @@ def _roots(levels: list[tuple[DataFrame, DataFrame | None]]) -> DataFrame:
 
 
 def _downwards(levels: list[tuple[DataFrame, DataFrame | None]], tops: DataFrame, arity: int) -> DataFrame:
-    """Hand the columns of ``tops`` (tree, path and more) down to all leaves, adding each level to ``path``."""
-    above = None
-    more = [c for c in tops.columns if c not in ("tree", "path")]
-    for nodes, families in reversed(levels):
-        here = nodes.filter("size = 1").select("tree", "place").join(tops, "tree")
-        if families is not None:
-            runs = families.withColumn("run", (F.col("place") / arity).cast("long")).join(above.withColumnRenamed("place", "run"), ["tree", "run"])
-            step = F.array(F.struct("slot", "family"))
-            here = here.unionByName(runs.select("tree", "place", F.concat(step, "path").alias("path"), *more))
-        above = here
-    return above
+    """Hand the columns of ``tops`` (tree, path and more) down to the runs of leaves.
+
+    ``path`` gains the levels in between. A tree of one leaf has the run 0 and no ``family``.
+    """
+    below = None
+    for nodes, runs in reversed(levels):
+        here = nodes.filter("size = 1").select("tree", F.lit(0).cast("long").alias("run"), F.lit(None).cast("array<binary>").alias("family")).join(tops, "tree")
+        if runs is not None:
+            members = below.select("*", F.posexplode_outer("family").alias("slot", "digest")).withColumn("path", path_from("slot"))
+            members = members.withColumn("run", F.col("run") * arity + F.coalesce("slot", F.lit(0))).drop("slot", "digest", "family")
+            here = here.unionByName(runs.drop("size").join(members, ["tree", "run"]))
+        below = here
+    return below
+
+
+def path_from(slot: str) -> Column:
+    """The path of the node at ``slot`` of a run: the run's ``family``, if there is one, then its ``path``."""
+    own = F.array(F.struct(F.col(slot).cast("int").alias("slot"), "family"))
+    return F.when(F.col("family").isNull(), F.col("path")).otherwise(F.concat(own, "path"))
 
 
 def with_proofs(leaves: DataFrame, arity: int = ARITY) -> DataFrame:
-    """Hash the ordered leaves of several trees to one root; tree, place, subroot, root and path of each leaf.
+    """Hash the ordered leaves of several trees to one root; what the proofs of each run of leaves share.
 
     ``leaves`` is a written table with tree (text that orders the trees, not null), place, size and
-    digest. ``path`` lists the levels up to the root, each the node's slot and its run's digests.
+    digest. Returns tree, run, family, path, subroot and root. ``path_from`` a leaf's slot lists the
+    levels up to the root, each the node's slot and its run's digests.
     """
     levels = _levels(leaves, arity)
     subroots = staged(_roots(levels), "subroots")
@@ -95,10 +104,10 @@ def with_proofs(leaves: DataFrame, arity: int = ARITY) -> DataFrame:
     joined = staged(joined.withColumnsRenamed({"before": "place", "total": "size"}), "subroot-places")
     upper = _levels(joined, arity)
     no_path = F.array().cast("array<struct<slot:int,family:array<binary>>>")
-    root = _roots(upper).select("tree", F.col("digest").alias("root"), no_path.alias("path"))
-    tops = _downwards(upper, root, arity).join(joined.select("place", "part", F.col("digest").alias("subroot")), "place")
-    tops = staged(tops.select(F.col("part").alias("tree"), "subroot", "root", "path"), "subroot-proofs")
-    return _downwards(levels, tops, arity)
+    runs = _downwards(upper, _roots(upper).select("tree", F.col("digest").alias("root"), no_path.alias("path")), arity)
+    members = joined.select("tree", "part", F.col("digest").alias("subroot"), (F.col("place") / arity).cast("long").alias("run"), (F.col("place") % arity).alias("slot"))
+    tops = members.join(runs, ["tree", "run"]).select(F.col("part").alias("tree"), "subroot", "root", path_from("slot").alias("path"))
+    return _downwards(levels, staged(tops, "subroot-proofs"), arity)
 
 
 def folded(leaf: Column, path: Column) -> Column:
@@ -136,8 +145,8 @@ def document_manifest(docs: DataFrame, arity: int = ARITY, tamper_every: int = T
     )
     leaves = with_running_sums(staged(leaves, "leaves"), ["tree"], ["doc_id", "digest"], 1)
     leaves = staged(leaves.withColumnsRenamed({"before": "place", "total": "size"}), "leaf-places")
-    proofs = with_proofs(leaves, arity)
-    answered = leaves.drop("size").join(proofs, ["tree", "place"])
+    placed = leaves.drop("size").withColumn("run", (F.col("place") / arity).cast("long")).withColumn("slot", F.col("place") % arity)
+    answered = placed.join(with_proofs(leaves, arity), ["tree", "run"]).withColumn("path", path_from("slot"))
     root = folded(_digits(F.coalesce("tried", "digest")), F.col("path"))
     return answered.select(
         "doc_id",
