@@ -6,15 +6,12 @@ import os
 import random
 
 import pyarrow.parquet as pq
-import pytest
 
 from touchline.operators.cleaning import clean_events
 from touchline.operators.matches import clean_match_events, match_data, match_results
 from touchline.operators.reports import DailyTables, game_stats_daily
 from touchline.operators.sessions import session_data
-from touchline.plans import incremental
-from touchline.plans.incremental import CHANGES, IncrementalTables
-from touchline.sources.sinks import write_parquet_table
+from touchline.plans.daily_store import GAME_ACTIVITY, MATCH_DATA, MATCH_RESULTS, SESSION_DATA, DailyStore
 from touchline.sources.tables import TableStore, read_game_events
 from touchline.streaming import jobs
 
@@ -58,15 +55,14 @@ def test_streams_resume_after_a_restart(spark, data_root, scratch):
         run(starter)
 
     clean = clean_events(read_game_events(spark, data_dir))
-    tables = IncrementalTables(store)
-    assert sorted(tables.session_data(spark).collect()) == sorted(session_data(clean).collect())
-    got_results = tables.match_results(spark).drop("match_bucket")
-    assert sorted(got_results.collect()) == sorted(match_results(clean_match_events(clean)).collect())
+    current = lambda table: sorted(jobs.read_current(spark, store, table).collect())
+    assert current(SESSION_DATA) == sorted(session_data(clean).collect())
+    assert current(MATCH_RESULTS) == sorted(match_results(clean_match_events(clean)).collect())
     assert sorted(jobs.read_dedup_output(spark, store).select("event_type", "event_id").collect()) == sorted(
         clean.select("event_type", "event_id").collect()
     )
     daily = game_stats_daily_activity(spark, clean)
-    assert sorted(tables.game_activity(spark).collect()) == sorted(daily)
+    assert current(GAME_ACTIVITY) == sorted(daily)
 
 
 def game_stats_daily_activity(spark, clean):
@@ -78,63 +74,12 @@ def game_stats_daily_activity(spark, clean):
     return [r for r in rows if r.active_users > 0]
 
 
-def test_a_change_log_without_commit_is_written_anew(spark, scratch):
-    tables = IncrementalTables(TableStore(os.path.join(scratch, "stopped")))
-    # What a write that was stopped leaves behind: a folder without a commit marker.
-    os.makedirs(os.path.join(scratch, "stopped", CHANGES, "batch_id=0", "_temporary"))
-    events = events_df(spark, three_players())
-    assert tables.changes_for_batch(events, 0).count() == clean_events(events).count()
-
-
 def test_replayed_batches_count_nothing_twice(spark, scratch):
     events = events_df(spark, three_players())
     first, second = events.randomSplit([0.5, 0.5], seed=11)
-    tables = IncrementalTables(TableStore(os.path.join(scratch, "replay")))
-
-    def run(batch, batch_id, crash_after_ledger=False):
-        changes = tables.changes_for_batch(batch, batch_id)
-        tables.apply_changes(changes)
-        if crash_after_ledger:
-            return
-        tables.update_session_data(changes, batch_id)
-        tables.update_match_data(tables.update_match_results(changes))
-
-    run(first, 0)
-    run(second, 1, crash_after_ledger=True)
-    run(second, 1)
-    run(second, 1)
-    clean = clean_events(events)
-    assert sorted(tables.session_data(spark).collect()) == sorted(session_data(clean).collect())
-    assert sorted(tables.match_data(spark).collect()) == sorted(match_data(clean).collect())
-
-
-@pytest.mark.parametrize("completed_writes", [0, 1, 2, 3], ids=["ledger", "session_data", "match_results", "match_data"])
-def test_a_stopped_table_write_loses_no_rows(spark, scratch, monkeypatch, completed_writes):
-    events = events_df(spark, three_players())
-    first, second = events.filter("event_id % 2 = 0"), events.filter("event_id % 2 = 1")
-    tables = IncrementalTables(TableStore(scratch))
-    writes = []
-
-    def run(batch, batch_id):
-        changes = tables.changes_for_batch(batch, batch_id)
-        tables.apply_changes(changes)
-        tables.update_session_data(changes, batch_id)
-        tables.update_match_data(tables.update_match_results(changes))
-
-    def stopping(df, path, partition_by, only_written_partitions):
-        writes.append(path)
-        if len(writes) <= completed_writes:
-            return write_parquet_table(df, path, partition_by, only_written_partitions)
-        # The old files are gone and only some of the new ones are there.
-        write_parquet_table(df.dropDuplicates(list(partition_by)), path, partition_by, only_written_partitions)
-        raise InterruptedError
-
-    run(first, 0)
-    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(incremental, "write_parquet_table", stopping)
-        run(second, 1)
-    run(second, 1)
+    tables = DailyStore(spark, scratch, (SESSION_DATA, MATCH_DATA))
+    for batch in (first, second, second, first):
+        tables.merge(batch)
     clean = clean_events(events)
-    assert sorted(tables.ledger(spark).select("event_type", "event_id").collect()) == sorted(clean.select("event_type", "event_id").collect())
-    assert sorted(tables.session_data(spark).collect()) == sorted(session_data(clean).collect())
-    assert sorted(tables.match_data(spark).collect()) == sorted(match_data(clean).collect())
+    assert sorted(tables.read(SESSION_DATA).collect()) == sorted(session_data(clean).collect())
+    assert sorted(tables.read(MATCH_DATA).collect()) == sorted(match_data(clean).collect())

@@ -8,10 +8,6 @@ from pyspark.sql import functions as F
 from touchline.functions.time import local_wall_clock, utc_date, utc_timestamp
 from touchline.schemas import REGISTRATION
 
-# The country lookup holds at most one row per country code (ISO 3166 has fewer than 300),
-# so broadcasting it is safe whatever the size of the event log.
-MAX_COUNTRY_ROWS = 300
-
 
 def clean_registrations(clean: DataFrame) -> DataFrame:
     return clean.filter(F.col("event_type") == REGISTRATION).select(
@@ -43,10 +39,9 @@ def first_registration(registrations: DataFrame) -> DataFrame:
 def join_timezones(registrations: DataFrame, zones: DataFrame) -> DataFrame:
     """Attach the zone of each registration's country (exact match); NULL when unknown.
 
-    ``zones`` is the country lookup (one row per country); it is broadcast.
+    ``zones`` is the country lookup, one row per country. Spark broadcasts it as long as it is small.
     """
-    lookup = F.broadcast(zones.select("country", "timezone"))
-    return registrations.join(lookup, "country", "left")
+    return registrations.join(zones.select("country", "timezone"), "country", "left")
 
 
 def local_registration_time(registrations_with_zone: DataFrame) -> DataFrame:
@@ -60,8 +55,11 @@ def local_registration_time(registrations_with_zone: DataFrame) -> DataFrame:
     )
 
 
-def registration_data(clean: DataFrame, zones: DataFrame) -> DataFrame:
-    """registration_data: one row per registered user with country, local time and device."""
+def registration_data(clean: DataFrame, zones: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """registration_data: one row per registered user with country, local time and device.
+
+    ``keep`` names further columns of the first registration, such as its event_timestamp.
+    """
     first = first_registration(clean_registrations(clean))
     with_zone = join_timezones(first, zones)
     return with_zone.select(
@@ -69,6 +67,7 @@ def registration_data(clean: DataFrame, zones: DataFrame) -> DataFrame:
         "country",
         local_wall_clock(F.col("event_timestamp"), F.col("timezone")).alias("registration_date_local_timezone"),
         "device",
+        *keep,
     )
 
 
@@ -87,9 +86,8 @@ def registration_conflicts(registrations: DataFrame) -> DataFrame:
 
 def unknown_country_registrations(registration_rows: DataFrame, zones: DataFrame) -> DataFrame:
     """Registered users whose country has no zone, counted per country value as written."""
-    known = F.broadcast(zones.select("country"))
     return (
-        registration_rows.join(known, "country", "left_anti")
+        registration_rows.join(zones.select("country"), "country", "left_anti")
         .groupBy("country")
         .agg(F.count(F.lit(1)).alias("users"))
     )

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.operators.cleaning import clean_events
 from touchline.operators.matches import match_data
 from touchline.operators.registrations import registration_data
-from touchline.operators.reports import DailyTables
 from touchline.operators.sessions import session_data
+from touchline.schemas import CLEAN_EVENT_SCHEMA
+from touchline.sources.sinks import materialize, read_parquet_table
 from touchline.sources.tables import TableStore, read_country_zones, read_game_events, read_stat_requests
 
 
@@ -55,18 +56,36 @@ class GameData:
         return match_data(self.clean)
 
     @cached_property
-    def tables(self) -> DailyTables:
-        """The three daily tables, built once and stored, for reports that combine them.
-
-        The log is scanned and deduplicated once into a stored clean-events table partitioned by
-        type; each table then reads its own partition, and reports (with their subqueries) read
-        the small stored tables instead of recomputing them from the raw log.
-        """
-        from touchline.plans import batch
-
-        store = TableStore.fresh(self.spark, "touchline-daily")
-        clean = batch.write_clean_events(self.game_events, store)
-        built = batch.build_daily_tables(clean, self.country_zones)
-        for table, df in zip(batch.DAILY_TABLES, (built.registration_data, built.session_data, built.match_data)):
-            batch.write_daily_table(table, df, store)
-        return batch.read_daily_tables(self.spark, store)
+    def tables(self) -> StoredTables:
+        """The three daily tables for reports that read them several times or combine them."""
+        return StoredTables(self)
+
+
+class StoredTables:
+    """The daily tables of a data folder, each written when a report first asks for it.
+
+    The log is scanned and deduplicated once into a table split by event type; each daily table
+    reads its own part. Neither write shuffles the rows again.
+    """
+
+    def __init__(self, data: GameData):
+        self._data = data
+        self._store = TableStore.fresh(data.spark, "touchline-daily")
+
+    @cached_property
+    def _clean(self) -> DataFrame:
+        path = self._store.path("clean_events")
+        self._data.clean.write.partitionBy("event_type").parquet(path)
+        return read_parquet_table(self._data.spark, path, CLEAN_EVENT_SCHEMA)
+
+    @cached_property
+    def registration_data(self) -> DataFrame:
+        return materialize(registration_data(self._clean, self._data.country_zones), self._store.path("registration_data"))
+
+    @cached_property
+    def session_data(self) -> DataFrame:
+        return materialize(session_data(self._clean), self._store.path("session_data"))
+
+    @cached_property
+    def match_data(self) -> DataFrame:
+        return materialize(match_data(self._clean), self._store.path("match_data"))

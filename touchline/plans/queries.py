@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from touchline.functions.time import utc_date, utc_timestamp
 from touchline.operators import cleaning, engagement, matches, quality, registrations, reports, requests, sessions
-from touchline.plans import batch, export, refresh
-from touchline.plans.incremental import IncrementalTables
-from touchline.plans.inputs import GameData
+from touchline.plans import daily_store, export
+from touchline.plans.daily_store import DAILY_TABLES, DailyStore
+from touchline.plans.inputs import GameData, StoredTables
 from touchline.schemas import (
     MATCH_DATA_SCHEMA,
     REGISTRATION_DATA_SCHEMA,
@@ -38,8 +38,6 @@ LEADERBOARD_SIZE = 10
 
 STORE_NAME = "touchline-tables"
 BATCH_STORE = "touchline-batch"
-REFRESH_STORE = "touchline-refresh"
-DELIVERY_ID = 1
 
 
 def _data(spark: SparkSession, data_dir: str) -> GameData:
@@ -235,7 +233,7 @@ def match_leaderboard(spark: SparkSession, data_dir: str, size: int = LEADERBOAR
 # ------------------------------------------------------------------ reports
 
 
-def _tables(spark: SparkSession, data_dir: str) -> reports.DailyTables:
+def _tables(spark: SparkSession, data_dir: str) -> StoredTables:
     return _data(spark, data_dir).tables
 
 
@@ -351,13 +349,7 @@ def event_log_jsonl_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     partition holds the bad lines with file, line number and text, and the returned rows are
     read back from the 'event' partition. Bad lines never fail the job.
     """
-    path = _store(spark).path("landed_lines")
-    classified = jsonl.classify_lines(jsonl.not_blank(read_event_lines(spark, data_dir)))
-    landed = classified.withColumn(
-        "line", F.when(F.col("kind") == jsonl.QUARANTINE, F.col("line"))
-    )
-    write_parquet_table(landed, path, partition_by=("kind",))
-    return jsonl.events_of(spark.read.schema(landed.schema).parquet(path))
+    return jsonl.events_of(jsonl.land_lines(read_event_lines(spark, data_dir), _store(spark).path("landed_lines")))
 
 
 def quarantined_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -388,35 +380,36 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_tables_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole batch job into the session's store; (table_name, row_count) per written table."""
     data = _data(spark, data_dir)
-    return batch.run_daily_tables(data.game_events, data.country_zones, TableStore.fresh(spark, BATCH_STORE))
+    return DailyStore(spark, TableStore.fresh(spark, BATCH_STORE).root).load(data.game_events, data.country_zones)
 
 
-def _refreshed(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Load ``table`` from the stored log, then merge the delivery in ``event_lines`` into it."""
+def _merged(spark: SparkSession, data_dir: str, tables: tuple[str, ...]) -> tuple[DailyStore, DataFrame]:
+    """Run the batch job for ``tables``, then merge the delivery into what it stored."""
     data = _data(spark, data_dir)
-    tables = IncrementalTables(TableStore.fresh(spark, REFRESH_STORE))
-    refresh.load(tables, data.game_events, data.country_zones, (table,))
-    changes = refresh.delivery_changes(tables, read_event_lines(spark, data_dir), DELIVERY_ID)
-    if table == batch.REGISTRATION_DATA:
-        refresh.upsert_registration_data(tables, changes, data.country_zones)
-        return tables.registration_data(spark).drop("user_bucket")
-    if table == batch.SESSION_DATA:
-        refresh.refresh_session_data(tables, changes, DELIVERY_ID)
-        return tables.session_data(spark)
-    refresh.refresh_match_data(tables, changes)
-    return tables.match_data(spark)
+    store = DailyStore(spark, TableStore.fresh(spark, BATCH_STORE).root, tables)
+    store.load(data.game_events, data.country_zones)
+    landed = jsonl.land_lines(read_event_lines(spark, data_dir), _store(spark).path("landed_lines"))
+    return store, store.merge(jsonl.envelope_events(jsonl.events_of(landed)), data.country_zones)
+
+
+def daily_tables_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge a delivery into the three stored tables; rows inserted, updated and deleted in each."""
+    return _merged(spark, data_dir, DAILY_TABLES)[1]
 
 
 def registration_data_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _refreshed(spark, data_dir, batch.REGISTRATION_DATA)
+    """The stored user dimension after a delivery was merged into it."""
+    return _merged(spark, data_dir, (daily_store.REGISTRATION_DATA,))[0].read(daily_store.REGISTRATION_DATA)
 
 
 def session_data_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _refreshed(spark, data_dir, batch.SESSION_DATA)
+    """The stored daily sessions after a delivery was merged into them."""
+    return _merged(spark, data_dir, (daily_store.SESSION_DATA,))[0].read(daily_store.SESSION_DATA)
 
 
 def match_data_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _refreshed(spark, data_dir, batch.MATCH_DATA)
+    """The stored daily match facts after a delivery was merged into them."""
+    return _merged(spark, data_dir, (daily_store.MATCH_DATA,))[0].read(daily_store.MATCH_DATA)
 
 
 def report_json_export(spark: SparkSession, data_dir: str, as_of: str = REPORT_AS_OF) -> DataFrame:
@@ -454,21 +447,21 @@ def streaming_session_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """session_data kept current from the log read as a stream."""
     store = _stream_store(spark, data_dir, "sessions")
     _run(jobs.start_session_data(spark, _event_log_files(data_dir), store))
-    return IncrementalTables(store).session_data(spark)
+    return jobs.read_current(spark, store, daily_store.SESSION_DATA)
 
 
 def streaming_game_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-day active users and sessions kept current from the log read as a stream."""
     store = _stream_store(spark, data_dir, "activity")
     _run(jobs.start_game_activity(spark, _event_log_files(data_dir), store))
-    return IncrementalTables(store).game_activity(spark)
+    return jobs.read_current(spark, store, daily_store.GAME_ACTIVITY)
 
 
 def streaming_match_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scored match results kept current from the log read as a stream."""
     store = _stream_store(spark, data_dir, "matches")
     _run(jobs.start_match_results(spark, _event_log_files(data_dir), store))
-    return IncrementalTables(store).match_results(spark).drop("match_bucket")
+    return jobs.read_current(spark, store, daily_store.MATCH_RESULTS)
 
 
 # ------------------------------------------------------------------ engagement

@@ -6,9 +6,8 @@ taken with exact JSON-type checks, so the fixed schema is applied without infere
 * ``event_id`` and ``event_timestamp`` take a JSON integer that fits 64 bits (a quoted number,
   a fraction or a larger integer gives NULL);
 * ``event_type`` takes a JSON string;
-* ``event_data`` takes a JSON object as a string map (strings as they are, numbers as text,
-  JSON null as NULL); anything else gives NULL. A fraction stays one: 3.0 gives '3.0', though
-  further closing zeros go (2.50 gives '2.5') and exponents are written out.
+* ``event_data`` takes a JSON object as a string map (strings as they are, numbers as they are
+  written in the line, JSON null as NULL); anything else gives NULL.
 
 Lines that are neither blank nor a JSON object (truncated objects, HTML error pages, bare
 values) never fail the job: they go to a quarantine with their file, line number and text.
@@ -47,11 +46,17 @@ def _classified(lines: DataFrame) -> DataFrame:
     )
 
 
+#: Numbers that parsing and printing would change: fractions, exponents, a negative zero, very long ones.
+_UNSTABLE_NUMBER = r":\s*(?:-0|-?[0-9]+[.eE]|-?[0-9]{19})"
+#: What lies between two numbers that are values of a key (whole strings are skipped), and the number.
+_NEXT_NUMBER = r'\G((?:[^":]++|"(?:[^"\\]++|\\.)*+"|:(?!\s*+-?[0-9]))*+:\s*+)(-?[0-9][0-9.eE+-]*+)'
+
+
 def _payload(value: Column, text: Column) -> Column:
-    """The payload as a string map; a VARIANT drops the fraction of 3.0, so such lines are read as text."""
-    has_fraction = text.rlike(r":\s*-?[0-9]+\.[0-9]")
-    as_text = F.from_json(text, "event_data map<string,string>")["event_data"]
-    return F.when(has_fraction, as_text).otherwise(F.try_variant_get(value, "$.event_data", "map<string,string>"))
+    """The payload as a string map; numbers that a parser would change are put in quotes before."""
+    quoted = F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"')
+    as_written = F.from_json(quoted, "event_data map<string,string>")["event_data"]
+    return F.when(text.rlike(_UNSTABLE_NUMBER), as_written).otherwise(F.try_variant_get(value, "$.event_data", "map<string,string>"))
 
 
 def not_blank(lines: DataFrame) -> DataFrame:
@@ -108,6 +113,17 @@ def quarantine_of(classified: DataFrame) -> DataFrame:
     return classified.filter(F.col("kind") == QUARANTINE).select("source_file", "line_no", "line")
 
 
+def land_lines(lines: DataFrame, path: str) -> DataFrame:
+    """Parse a delivery once into a table at ``path``, split into events and quarantined lines.
+
+    Returns the landed table, of which ``events_of`` and ``quarantine_of`` read their own part.
+    Only quarantined lines keep their text. Bad lines never fail the job.
+    """
+    landed = classify_lines(not_blank(lines)).withColumn("line", F.when(F.col("kind") == QUARANTINE, F.col("line")))
+    landed.write.partitionBy("kind").parquet(path)
+    return lines.sparkSession.read.schema(landed.schema).parquet(path)
+
+
 def parse_event_lines(lines: DataFrame) -> DataFrame:
     """Envelope rows of the lines that are JSON objects; blank and bad lines give nothing.
 

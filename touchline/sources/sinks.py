@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
-def write_parquet_table(
-    df: DataFrame, path: str, partition_by: tuple[str, ...] = (), only_written_partitions: bool = False
-) -> None:
+def write_parquet_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
     """Replace the table at ``path`` with ``df``.
 
     Overwrite goes through Spark's commit protocol: files appear only when the job commits, so a
@@ -16,15 +14,10 @@ def write_parquet_table(
     lets readers of one day prune every other folder. The ``rebalance`` hint lets adaptive
     execution gather each partition value's rows into few tasks -- a few files per date instead
     of one per task and date -- while still splitting a partition value that is very large.
-
-    With ``only_written_partitions`` (dynamic partition overwrite) only the partitions that
-    ``df`` has rows for are replaced; all others stay as they are.
     """
     if partition_by:
         df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite")
-    if only_written_partitions:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -40,10 +33,10 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def is_committed(spark: SparkSession, path: str) -> bool:
-    """Whether a write to ``path`` ended; a folder that an interrupted write left has no marker."""
-    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder of intermediate results that the caller made in this run."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def read_parquet_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

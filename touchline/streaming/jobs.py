@@ -5,9 +5,9 @@ and survives restarts:
 
 * ``event_dedup`` emits every clean (event_type, event_id) once, with Spark's stateful
   ``dropDuplicates``; the Parquet file sink commits each micro-batch exactly once.
-* ``session_data``, ``game_activity`` and ``match_results`` keep stored tables current through
-  ``foreachBatch`` and the idempotent steps of ``IncrementalTables``: no event is dropped for
-  arriving late, however late, and a replayed micro-batch counts nothing twice.
+* ``session_data``, ``game_activity`` and ``match_results`` merge every micro-batch into a store of
+  their own (``DailyStore``): no event is dropped for arriving late, however late, readers see whole
+  tables only, and a replayed micro-batch counts nothing twice.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from touchline.operators.cleaning import valid_events
-from touchline.plans.incremental import IncrementalTables
+from touchline.plans.daily_store import GAME_ACTIVITY, MATCH_RESULTS, SESSION_DATA, DailyStore
 from touchline.schemas import CLEAN_EVENT_COLUMNS, CLEAN_EVENT_SCHEMA
 from touchline.sources.streams import read_event_stream
 from touchline.sources.tables import TableStore
@@ -49,17 +49,27 @@ def read_dedup_output(spark: SparkSession, store: TableStore) -> DataFrame:
     return spark.read.schema(CLEAN_EVENT_SCHEMA).parquet(store.path(DEDUP_OUTPUT))
 
 
-def _start_incremental(
-    spark: SparkSession,
-    source: str,
-    store: TableStore,
-    name: str,
-    handle,
-    available_now: bool,
-    max_files_per_trigger: int | None,
+#: What the job for each table has to keep besides it.
+_TABLES = {SESSION_DATA: (SESSION_DATA,), GAME_ACTIVITY: (SESSION_DATA, GAME_ACTIVITY), MATCH_RESULTS: (MATCH_RESULTS,)}
+
+
+def _store_of(spark: SparkSession, store: TableStore, table: str) -> DailyStore:
+    return DailyStore(spark, store.path(f"{table}_stream"), _TABLES[table])
+
+
+def read_current(spark: SparkSession, store: TableStore, table: str) -> DataFrame:
+    """The table that a job keeps in ``store``, as of its last finished micro-batch."""
+    return _store_of(spark, store, table).read(table)
+
+
+def _start_merging(
+    spark: SparkSession, source: str, store: TableStore, table: str, available_now: bool, max_files_per_trigger: int | None
 ) -> StreamingQuery:
+    def merge(batch: DataFrame, _: int) -> None:
+        _store_of(batch.sparkSession, store, table).merge(batch)
+
     events = read_event_stream(spark, source, max_files_per_trigger)
-    writer = events.writeStream.foreachBatch(handle).option("checkpointLocation", _checkpoint(store, name))
+    writer = events.writeStream.foreachBatch(merge).option("checkpointLocation", _checkpoint(store, table))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
@@ -69,40 +79,18 @@ def start_session_data(
     spark: SparkSession, source: str, store: TableStore, available_now: bool = True, max_files_per_trigger: int | None = None
 ) -> StreamingQuery:
     """Keep ``session_data`` in ``store`` current with the stream."""
-    tables = IncrementalTables(store)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        changes = tables.changes_for_batch(batch, batch_id)
-        tables.apply_changes(changes)
-        tables.update_session_data(changes, batch_id)
-
-    return _start_incremental(spark, source, store, "session_data", handle, available_now, max_files_per_trigger)
+    return _start_merging(spark, source, store, SESSION_DATA, available_now, max_files_per_trigger)
 
 
 def start_game_activity(
     spark: SparkSession, source: str, store: TableStore, available_now: bool = True, max_files_per_trigger: int | None = None
 ) -> StreamingQuery:
     """Keep per-day active users and session counts in ``store`` current with the stream."""
-    tables = IncrementalTables(store)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        changes = tables.changes_for_batch(batch, batch_id)
-        tables.apply_changes(changes)
-        dates = tables.update_session_data(changes, batch_id)
-        tables.update_game_activity(batch.sparkSession, dates)
-
-    return _start_incremental(spark, source, store, "game_activity", handle, available_now, max_files_per_trigger)
+    return _start_merging(spark, source, store, GAME_ACTIVITY, available_now, max_files_per_trigger)
 
 
 def start_match_results(
     spark: SparkSession, source: str, store: TableStore, available_now: bool = True, max_files_per_trigger: int | None = None
 ) -> StreamingQuery:
     """Keep scored match results in ``store`` current with the stream."""
-    tables = IncrementalTables(store)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        changes = tables.changes_for_batch(batch, batch_id)
-        tables.apply_changes(changes)
-        tables.update_match_results(changes)
-
-    return _start_incremental(spark, source, store, "match_results", handle, available_now, max_files_per_trigger)
+    return _start_merging(spark, source, store, MATCH_RESULTS, available_now, max_files_per_trigger)
