@@ -117,7 +117,12 @@ def match_data(clean: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -
 
 
 def strict_match_pairing(matches: DataFrame) -> DataFrame:
-    """One result per match: the first start paired with the first end at or after it.
+    """One result per match: the first start paired with the first end at or after it."""
+    return timed_matches(matches).drop("start_ts", "end_ts")
+
+
+def timed_matches(matches: DataFrame) -> DataFrame:
+    """The results of ``strict_match_pairing`` with start_ts and end_ts, between which a match ran.
 
     Two aggregates instead of a window: the earliest start per match, then, among the ends at
     or after it, the smallest (time, event id). Both are combinable aggregates, so a very large
@@ -148,6 +153,8 @@ def strict_match_pairing(matches: DataFrame) -> DataFrame:
         end["home_goals"].alias("home_goals"),
         end["away_goals"].alias("away_goals"),
         (end["event_timestamp"] - F.col("start_ts")).alias("duration"),
+        "start_ts",
+        end["event_timestamp"].alias("end_ts"),
     )
     return _scored(paired)
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.operators.cleaning import clean_events
 from touchline.operators.matches import match_data
 from touchline.operators.registrations import registration_data
-from touchline.operators.sessions import session_data
+from touchline.operators.sessions import clean_pings, session_bounds, session_data
 from touchline.schemas import CLEAN_EVENT_SCHEMA
 from touchline.sources.sinks import materialize, read_parquet_table
 from touchline.sources.tables import TableStore, read_country_zones, read_game_events, read_stat_requests
@@ -73,19 +73,25 @@ class StoredTables:
         self._store = TableStore.fresh(data.spark, "touchline-daily")
 
     @cached_property
-    def _clean(self) -> DataFrame:
+    def clean(self) -> DataFrame:
+        """Clean events, written once and split by type."""
         path = self._store.path("clean_events")
         self._data.clean.write.partitionBy("event_type").parquet(path)
         return read_parquet_table(self._data.spark, path, CLEAN_EVENT_SCHEMA)
 
     @cached_property
     def registration_data(self) -> DataFrame:
-        return materialize(registration_data(self._clean, self._data.country_zones), self._store.path("registration_data"))
+        return materialize(registration_data(self.clean, self._data.country_zones), self._store.path("registration_data"))
 
     @cached_property
     def session_data(self) -> DataFrame:
-        return materialize(session_data(self._clean), self._store.path("session_data"))
+        return materialize(session_data(self.clean), self._store.path("session_data"))
 
     @cached_property
     def match_data(self) -> DataFrame:
-        return materialize(match_data(self._clean), self._store.path("match_data"))
+        return materialize(match_data(self.clean), self._store.path("match_data"))
+
+    @cached_property
+    def sessions(self) -> DataFrame:
+        """One row per play session, as of ``session_bounds``."""
+        return materialize(session_bounds(clean_pings(self.clean)), self._store.path("sessions"))

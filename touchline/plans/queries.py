@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.time import utc_date, utc_timestamp
-from touchline.operators import cleaning, engagement, matches, quality, registrations, reports, requests, sessions
+from touchline.operators import cleaning, engagement, matches, presence, quality, ratings, registrations, reports, requests, sessions
 from touchline.plans import daily_store, export
 from touchline.plans.daily_store import DAILY_TABLES, DailyStore
 from touchline.plans.inputs import GameData, StoredTables
@@ -481,3 +481,28 @@ def session_length_distribution(spark: SparkSession, data_dir: str) -> DataFrame
 def build_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active players per day and client build, to follow how fast a new build spreads."""
     return engagement.build_adoption(_data(spark, data_dir).game_events)
+
+
+# ------------------------------------------------------------------ play
+
+
+def session_match_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matches of each play session, and the seconds of it that were spent in them."""
+    t = _tables(spark, data_dir)
+    return presence.session_match_activity(t.sessions, matches.timed_matches(matches.clean_match_events(t.clean)))
+
+
+def peak_concurrent_players(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most players online at the same moment of each day, to size the game servers."""
+    return presence.peak_concurrent_players(_tables(spark, data_dir).sessions)
+
+
+def client_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Client errors per day and build, with the share of sessions they interrupt."""
+    return presence.client_error_report(_data(spark, data_dir).game_events, _tables(spark, data_dir).sessions)
+
+
+def player_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Players rated by their results and the strength of their opponents."""
+    results = matches.strict_match_pairing(matches.clean_match_events(_data(spark, data_dir).clean))
+    return ratings.player_ratings(results, _store(spark).path("player_ratings"))
