@@ -6,7 +6,7 @@ return the columns of ``documents``; each stage's result is written and read aga
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.llm.decontamination import contamination
@@ -18,15 +18,28 @@ from touchline.llm.quality import quality_scores
 from touchline.llm.staging import read_table, staged
 
 
+def apart(docs: DataFrame) -> DataFrame:
+    """doc_id and text, with all other columns in one, ``others``, where no operator's names meet them."""
+    return docs.select("doc_id", "text", F.struct(*(c for c in docs.columns if c not in ("doc_id", "text"))).alias("others"))
+
+
+def together(rows: DataFrame, columns: list[str], **changed: Column) -> DataFrame:
+    """The given columns from rows of ``apart``, save those that ``changed`` states."""
+    own = {"doc_id": F.col("doc_id"), "text": F.col("text"), **changed}
+    return rows.select(*((own[c] if c in own else F.col("others")[c]).alias(c) for c in columns))
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
-    return quality_scores(docs, read_table(spark, data_dir, "labels")).filter("predicted = 1").select(*docs.columns)
+    scored = quality_scores(apart(docs), read_table(spark, data_dir, "labels"))
+    return together(scored.filter("predicted = 1"), docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the first of equal runs of lines; a document that loses all its text goes."""
-    cut = without_repeated_chunks(docs).filter("n_removed_lines = 0 or trim(text) != ''")
-    return cut.withColumn("n_chars", F.when(F.col("n_removed_lines") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))).select(*docs.columns)
+    cut = without_repeated_chunks(apart(docs)).filter("n_removed_lines = 0 or trim(text) != ''")
+    n_chars = F.when(F.col("n_removed_lines") > 0, F.length("text").cast("long")).otherwise(F.col("others.n_chars"))
+    return together(cut, docs.columns, n_chars=n_chars)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -43,7 +56,8 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir:
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that quote ten consecutive words of a benchmark item."""
-    return contamination(docs, read_table(spark, data_dir, "benchmark")).filter("n_hit = 0").select(*docs.columns)
+    found = contamination(apart(docs), read_table(spark, data_dir, "benchmark"))
+    return together(found.filter("n_hit = 0"), docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
