@@ -82,3 +82,29 @@ def build_adoption(events: DataFrame) -> DataFrame:
     builds = seen.groupBy("date", "build").agg(F.count(F.lit(1)).alias("active_players"))
     share = (F.col("active_players") / F.col("players")).alias("player_share")
     return builds.join(players, "date").select("date", "build", "active_players", share)
+
+
+#: Size of the summaries of session lengths; estimates are off by about a tenth of a percentage point of rank.
+SUMMARY_SIZE = 4096
+PERIODS = (1, 7, 28)
+
+
+def session_length_summaries(sessions: DataFrame) -> DataFrame:
+    """One small summary of all session lengths per date: date, sessions and a quantile sketch."""
+    return sessions.groupBy("date").agg(F.count(F.lit(1)).alias("sessions"), F.kll_sketch_agg_bigint("session_duration", SUMMARY_SIZE).alias("lengths"))
+
+
+def session_length_quantiles(summaries: DataFrame, periods: tuple[int, ...] = PERIODS) -> DataFrame:
+    """Quantiles of the session lengths of the last days up to each date, for several numbers of days.
+
+    Each date's summary is dealt to the periods that hold the date, and merged there; events are not
+    read again. Dates without a session have no row.
+    """
+    days = F.explode(F.array(*map(F.lit, periods))).alias("days")
+    dealt = summaries.select("date", "sessions", "lengths", days)
+    dealt = dealt.select("days", "sessions", "lengths", F.explode(F.sequence("date", F.date_add("date", F.col("days") - 1))).alias("date"))
+    merged = dealt.join(summaries.select("date"), "date", "left_semi").groupBy("date", "days").agg(
+        F.sum("sessions").alias("sessions"), F.kll_merge_agg_bigint("lengths").alias("lengths")
+    )
+    quantile = lambda rank: F.kll_sketch_get_quantile_bigint("lengths", F.lit(rank))
+    return merged.select("date", "days", "sessions", quantile(0.5).alias("p50"), quantile(0.9).alias("p90"), quantile(0.99).alias("p99"))

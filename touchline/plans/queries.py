@@ -7,12 +7,13 @@ work folder (``spark.checkpoint.dir``) and return it as read back.
 
 from __future__ import annotations
 
+import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.time import utc_date, utc_timestamp
-from touchline.operators import cleaning, engagement, matches, presence, quality, ratings, registrations, reports, requests, sessions
+from touchline.operators import churn, cleaning, engagement, matches, presence, quality, ratings, registrations, reports, requests, sessions
 from touchline.plans import daily_store, export
 from touchline.plans.daily_store import DAILY_TABLES, DailyStore
 from touchline.plans.inputs import GameData, StoredTables
@@ -25,7 +26,7 @@ from touchline.schemas import (
 from touchline.sources import jsonl
 from touchline.sources.jsonl import parse_event_lines
 from touchline.sources.jsonl import quarantined_lines as quarantine_of
-from touchline.sources.sinks import read_parquet_table, write_parquet_table
+from touchline.sources.sinks import materialize, read_parquet_table, write_parquet_table
 from touchline.sources.tables import TableStore, read_event_lines
 from touchline.streaming import jobs
 
@@ -35,6 +36,7 @@ LATEST_SESSION_CUTOFF = "2024-11-01"
 REPORT_AS_OF = "2024-11-15"
 REPORT_DATE = "2024-10-20"
 LEADERBOARD_SIZE = 10
+CHURN_DATE = dt.date(2024, 10, 31)
 
 STORE_NAME = "touchline-tables"
 BATCH_STORE = "touchline-batch"
@@ -506,3 +508,14 @@ def player_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Players rated by their results and the strength of their opponents."""
     results = matches.strict_match_pairing(matches.clean_match_events(_data(spark, data_dir).clean))
     return ratings.player_ratings(results, _store(spark).path("player_ratings"))
+
+
+def churn_prediction(spark: SparkSession, data_dir: str, day: dt.date = CHURN_DATE) -> DataFrame:
+    """The chance that a recently active player stays away for a week after ``day``."""
+    return churn.churn_prediction(_tables(spark, data_dir).session_data, day)
+
+
+def session_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Session lengths over 1, 7 and 28 days up to each date, from summaries stored per date."""
+    summaries = engagement.session_length_summaries(sessions.session_bounds(_pings(spark, data_dir)))
+    return engagement.session_length_quantiles(materialize(summaries, _store(spark).path("session_length_summaries")))
