@@ -6,6 +6,7 @@ import contextlib
 import io
 
 from touchline.plans import queries
+from touchline.plans.inputs import GameData
 
 
 def _plan(df) -> str:
@@ -44,3 +45,12 @@ def test_sessions_never_shuffle_pings_by_user_alone(spark, data_root):
 def test_dedup_combines_copies_before_the_shuffle(spark, data_root):
     plan = _plan(queries.clean_events(spark, f"{data_root}/sf0.001"))
     assert "partial_min" in plan
+
+
+def test_reports_shuffle_the_clean_log_once_and_write_only_what_they_read(spark, data_root):
+    data = GameData(spark, f"{data_root}/sf0.001")
+    assert _plan(data.clean).count("Exchange ") == 1
+    # What was written is read as it lies there: one shuffle by user, none to write it.
+    assert "Exchange" not in _plan(data.tables.clean)
+    queries.reports.game_stats(data.tables)
+    assert "match_data" in vars(data.tables) and "registration_data" not in vars(data.tables)
