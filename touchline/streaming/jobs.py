@@ -23,6 +23,9 @@ from touchline.sources.tables import TableStore
 
 DEDUP_OUTPUT = "clean_events_stream"
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def _checkpoint(store: TableStore, name: str) -> str:
     return store.path(f"_checkpoints/{name}")
@@ -31,7 +34,11 @@ def _checkpoint(store: TableStore, name: str) -> str:
 def start_event_dedup(
     spark: SparkSession, source: str, store: TableStore, available_now: bool = True, max_files_per_trigger: int | None = None
 ) -> StreamingQuery:
-    """Emit each valid (event_type, event_id) once into a Parquet table in ``store``."""
+    """Emit each valid (event_type, event_id) once into a Parquet table in ``store``.
+
+    Every id is remembered for good, so the state lies in RocksDB on the executors' disks, not in
+    their memory. The session's own setting is as before once the job has started.
+    """
     events = read_event_stream(spark, source, max_files_per_trigger)
     unique = valid_events(events).dropDuplicates(["event_type", "event_id"]).select(*CLEAN_EVENT_COLUMNS)
     writer = (
@@ -42,7 +49,12 @@ def start_event_dedup(
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    before = spark.conf.get(_STATE_STORE)
+    spark.conf.set(_STATE_STORE, _ON_DISK)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(_STATE_STORE, before)
 
 
 def read_dedup_output(spark: SparkSession, store: TableStore) -> DataFrame:
