@@ -1,11 +1,12 @@
-"""Engagement reports: cohort retention, the spread of session lengths and of client builds."""
+"""Engagement reports: retention, first steps of new players, session lengths, times of play and client builds."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.time import utc_date, valid_epoch_seconds
+from touchline.functions.scoring import AWAY_WIN, HOME_WIN
+from touchline.functions.time import local_wall_clock, utc_date, valid_epoch_seconds
 
 # Days after registration at which a cohort's return is measured.
 RETENTION_DAYS = (1, 7, 30)
@@ -108,3 +109,59 @@ def session_length_quantiles(summaries: DataFrame, periods: tuple[int, ...] = PE
     )
     quantile = lambda rank: F.kll_sketch_get_quantile_bigint("lengths", F.lit(rank))
     return merged.select("date", "days", "sessions", quantile(0.5).alias("p50"), quantile(0.9).alias("p90"), quantile(0.99).alias("p99"))
+
+
+#: Seconds that a new player has for the first steps.
+ONBOARDING_SECONDS = 7 * 86400
+
+
+def onboarding_funnel(first: DataFrame, sessions: DataFrame, timed_matches: DataFrame) -> DataFrame:
+    """New players per registration date and device, and how many then played, had a match and won one.
+
+    ``first`` as of ``first_registration``, ``sessions`` as of ``session_bounds``, ``timed_matches`` with
+    end_ts, home_user, away_user and result. Each step counts within a week of the registration and only
+    after the one before it: a session that starts then, and matches that end after its start. Both
+    joins are reduced to one row per player in every task before they are shuffled on.
+    """
+    registered = first.select("user_id", "device", F.col("event_timestamp").alias("since"))
+    in_time = lambda ts, since: F.col(ts).between(F.col(since), F.col("since") + ONBOARDING_SECONDS)
+    started = registered.join(sessions.select("user_id", "session_start"), "user_id").filter(in_time("session_start", "since"))
+    started = started.groupBy("user_id", "since").agg(F.min("session_start").alias("played_at"))
+
+    side = lambda user, win: F.struct(F.col(user).alias("user_id"), (F.col("result") == win).alias("won"))
+    sides = timed_matches.select("end_ts", F.inline(F.array(side("home_user", HOME_WIN), side("away_user", AWAY_WIN))))
+    matched = started.join(sides, "user_id").filter(in_time("end_ts", "played_at")).groupBy("user_id").agg(F.max("won").alias("won"))
+
+    steps = registered.join(started.select("user_id", "played_at"), "user_id", "left").join(matched, "user_id", "left")
+    return steps.groupBy(utc_date(F.col("since")).alias("date"), "device").agg(
+        F.count(F.lit(1)).alias("registered"),
+        F.count("played_at").alias("played"),
+        F.count("won").alias("matched"),
+        F.count(F.when(F.col("won"), 1)).alias("won"),
+    )
+
+
+#: Clocks of all time zones differ from UTC by whole quarters of an hour, and are changed at such times.
+QUARTER = 900
+
+
+def play_time_by_local_hour(sessions: DataFrame, registered: DataFrame, zones: DataFrame) -> DataFrame:
+    """Seconds played and players per time zone, weekday (1 is Monday) and hour of the players' own clocks.
+
+    ``registered`` has each user's country. Players without a known time zone count under NULL, by UTC.
+    Sessions are cut at every quarter of an hour, so each piece lies in one hour of any clock. Pieces are
+    added up per player before players are counted.
+    """
+    zone = registered.join(zones.select("country", "timezone"), "country").select("user_id", "timezone")
+    quarter = F.explode(F.sequence(F.floor(F.col("session_start") / QUARTER), F.floor(F.col("session_end") / QUARTER)))
+    pieces = sessions.filter("session_end > session_start").select("user_id", "session_start", "session_end", quarter.alias("quarter"))
+    start = F.col("quarter") * QUARTER
+    seconds = F.least("session_end", start + QUARTER) - F.greatest("session_start", start)
+    pieces = pieces.select("user_id", "quarter", seconds.alias("seconds")).filter("seconds > 0")
+    pieces = pieces.groupBy("user_id", "quarter").agg(F.sum("seconds").alias("seconds"))
+
+    clock = local_wall_clock(F.col("quarter") * QUARTER, F.coalesce("timezone", F.lit("UTC")))
+    local = pieces.join(zone, "user_id", "left").select("user_id", "timezone", "seconds", clock.alias("clock"))
+    hour = ["timezone", (F.weekday("clock") + 1).alias("weekday"), F.hour("clock").alias("hour")]
+    per_player = local.groupBy(*hour, "user_id").agg(F.sum("seconds").alias("seconds"))
+    return per_player.groupBy("timezone", "weekday", "hour").agg(F.sum("seconds").alias("play_seconds"), F.count(F.lit(1)).alias("players"))

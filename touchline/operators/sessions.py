@@ -118,6 +118,11 @@ def session_bounds(
         .groupBy("user_id", "_b", "_fragment")
         .agg(F.min(ts).alias("_start"), F.max(ts).alias("_end"))
     )
+    return stitched(fragments, gap)
+
+
+def stitched(fragments: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Sessions from parts of them: user_id, _start and _end of runs of pings that don't overlap."""
     by_start = Window.partitionBy("user_id").orderBy("_start")
     previous_end = F.lag("_end").over(by_start)
     return (

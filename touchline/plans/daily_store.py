@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from touchline.functions.time import utc_date
+from touchline.functions.time import SECONDS_PER_DAY, utc_date
 from touchline.operators.cleaning import clean_events, deduplicate
 from touchline.operators.matches import clean_match_events, daily_matches, match_player_rows, match_results
 from touchline.operators.registrations import registration_data
@@ -129,6 +129,12 @@ class DailyStore:
     def _clean(self, event_type: str) -> DataFrame:
         return self._stored(CLEAN_EVENTS).filter(F.col("event_type") == event_type)
 
+    def events_between(self, event_type: str, since: int, until: int) -> DataFrame:
+        """Stored clean events of one type from ``since`` to before ``until``; only their dates are read."""
+        ts, day = F.col("event_timestamp"), F.unix_date("date")
+        near = self._clean(event_type).filter(day.between(since // SECONDS_PER_DAY, until // SECONDS_PER_DAY))
+        return near.filter((ts >= since) & (ts < until)).select(*CLEAN_EVENT_COLUMNS)
+
     def _staged(self, rows: DataFrame) -> DataFrame:
         return materialize(rows, f"{self._scratch}/{uuid.uuid4().hex}")
 

@@ -466,9 +466,29 @@ def streaming_match_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.read_current(spark, store, daily_store.MATCH_RESULTS)
 
 
+def streaming_closed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each play session once, when it is surely over, from the log read as a stream."""
+    store = _stream_store(spark, data_dir, "closed-sessions")
+    _run(jobs.start_closed_sessions(spark, _event_log_files(data_dir), store))
+    return jobs.read_closed_sessions(spark, store)
+
+
 # ------------------------------------------------------------------ engagement
 
 
+def onboarding_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many new players get to a first session, a first match and a first win within a week."""
+    t = _tables(spark, data_dir)
+    first = registrations.first_registration(registrations.clean_registrations(t.clean))
+    return engagement.onboarding_funnel(first, t.sessions, matches.timed_matches(matches.clean_match_events(t.clean)))
+
+
+def play_time_by_local_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When in their own week players play, by time zone."""
+    t = _tables(spark, data_dir)
+    return engagement.play_time_by_local_hour(t.sessions, t.registration_data, _data(spark, data_dir).country_zones)
+
+
 def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day 1, 7 and 30 return of each registration-day cohort."""
     data = _data(spark, data_dir)

@@ -8,10 +8,13 @@ and survives restarts:
 * ``session_data``, ``game_activity`` and ``match_results`` merge every micro-batch into a store of
   their own (``DailyStore``): no event is dropped for arriving late, however late, readers see whole
   tables only, and a replayed micro-batch counts nothing twice.
+* ``closed_sessions`` announces each play session once, when no event to come can change it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,6 +23,7 @@ from touchline.plans.daily_store import GAME_ACTIVITY, MATCH_RESULTS, SESSION_DA
 from touchline.schemas import CLEAN_EVENT_COLUMNS, CLEAN_EVENT_SCHEMA
 from touchline.sources.streams import read_event_stream
 from touchline.sources.tables import TableStore
+from touchline.streaming.closed_sessions import ClosedSessions
 
 DEDUP_OUTPUT = "clean_events_stream"
 
@@ -77,11 +81,20 @@ def read_current(spark: SparkSession, store: TableStore, table: str) -> DataFram
 def _start_merging(
     spark: SparkSession, source: str, store: TableStore, table: str, available_now: bool, max_files_per_trigger: int | None
 ) -> StreamingQuery:
-    def merge(batch: DataFrame, _: int) -> None:
-        _store_of(batch.sparkSession, store, table).merge(batch)
+    merge = lambda batch: _store_of(batch.sparkSession, store, table).merge(batch)
+    return _start_batches(spark, source, store, table, merge, available_now, max_files_per_trigger)
+
+
+def _start_batches(
+    spark: SparkSession, source: str, store: TableStore, table: str, take: Callable[[DataFrame], object], available_now: bool, max_files_per_trigger: int | None
+) -> StreamingQuery:
+    """Give every micro-batch to ``take``, which must bear being given the last one again."""
+
+    def each(batch: DataFrame, _: int) -> None:
+        take(batch)
 
     events = read_event_stream(spark, source, max_files_per_trigger)
-    writer = events.writeStream.foreachBatch(merge).option("checkpointLocation", _checkpoint(store, table))
+    writer = events.writeStream.foreachBatch(each).option("checkpointLocation", _checkpoint(store, table))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
@@ -106,3 +119,18 @@ def start_match_results(
 ) -> StreamingQuery:
     """Keep scored match results in ``store`` current with the stream."""
     return _start_merging(spark, source, store, MATCH_RESULTS, available_now, max_files_per_trigger)
+
+
+CLOSED_SESSIONS = "closed_sessions"
+
+
+def start_closed_sessions(
+    spark: SparkSession, source: str, store: TableStore, available_now: bool = True, max_files_per_trigger: int | None = None
+) -> StreamingQuery:
+    """Add each play session to a table in ``store`` once it is over for good."""
+    take = lambda batch: ClosedSessions(batch.sparkSession, store.path(CLOSED_SESSIONS)).take(batch)
+    return _start_batches(spark, source, store, CLOSED_SESSIONS, take, available_now, max_files_per_trigger)
+
+
+def read_closed_sessions(spark: SparkSession, store: TableStore) -> DataFrame:
+    return ClosedSessions(spark, store.path(CLOSED_SESSIONS)).read()
