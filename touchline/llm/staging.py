@@ -40,8 +40,3 @@ def join_measured(rows: DataFrame, lookup: DataFrame, on: list[str], how: str, r
     """
     size = lookup.agg(F.sum(row_bytes)).first()[0] or 0
     return rows.join(F.broadcast(lookup) if size <= BROADCAST_BYTES else lookup.hint("merge"), on, how)
-
-
-def join_lookup(rows: DataFrame, lookup: DataFrame, on: list[str], how: str, listed: str) -> DataFrame:
-    """``join_measured`` for a lookup whose rows hold an array of longs, ``listed``."""
-    return join_measured(rows, lookup, on, how, 48 + 8 * F.greatest(F.size(listed), F.lit(0)))

@@ -5,8 +5,8 @@ whose left and right symbols fall on the left and right side of the alphabet, be
 Names are hashes of what they replace, so they agree over the whole corpus without an exchange.
 What a round does to a symbol depends on its neighbours alone. Equal windows of ``WIDTH`` words
 therefore have equal symbols inside, away from their ends, and choose the same symbol there, the
-least, as their anchor. Only anchors are matched over the corpus; only windows with a matched
-anchor are compared, each by its own hash.
+least, as their anchor. Only anchors are matched over the corpus; of those that match, each sends the
+hashes of the windows around it to be compared. Every join shuffles, so disk grows with the corpus.
 """
 
 from __future__ import annotations
@@ -15,16 +15,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.llm.places import keyed, repeated
-from touchline.llm.staging import join_lookup, staged
+from touchline.llm.staging import staged
 from touchline.llm.words import Words, mixed, small_batches, text_bytes, window_hashes, words_of
 
 WIDTH = 35
 #: Most words that a symbol may stand for after each round.
-ROUNDS = (2, 4)
+ROUNDS = (2, 3)
 #: A round can change symbols next to a window's end, through a run or a pair that crosses it.
 MARGIN = sum(2 * words - 1 for words in ROUNDS)
 #: Places of a window where a symbol may begin that lies between the margins.
@@ -78,49 +78,94 @@ def anchors(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return windows, windows + MARGIN + choices[windows].argmin(axis=1)
 
 
-_PLACES = "hash long, id long, digest long, place long, known boolean, spread long"
+_ANCHORS = "hash long, id long, place long, known boolean, spread long"
 
 
-def _places(batch: pa.RecordBatch, words: Words, hashes: np.ndarray, at: np.ndarray) -> pa.RecordBatch:
-    """One row for each word index in ``at``, with the hash there and its place in its text.
-
-    Places whose hash the batch holds more than once are known to repeat. The first of them still
-    meets the places of other batches; the rest are spread, so a common passage fills no one task.
-    """
-    text = np.searchsorted(words.bounds, at, side="right") - 1
-    row = pa.array(text)
-    _, first, which, times = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
-    spread = np.where(first[which] == np.arange(len(hashes)), 0, at + 1)
-    columns = [pa.array(hashes.view(np.int64)), batch.column("id").take(row), batch.column("digest").take(row), pa.array(at - words.bounds[text])]
-    columns += [pa.array(times[which] > 1), pa.array(spread, pa.int64())]
-    return pa.record_batch(columns, names=["hash", "id", "digest", "place", "known", "spread"])
+def _contexts(words: Words, at: np.ndarray) -> np.ndarray:
+    """An anchor counts with the words around it that every window choosing it has."""
+    return window_hashes(words.hashes, CONTEXT)[at - MARGIN]
 
 
 def _anchor_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each anchor, with the hash of its context and its place in its text.
+
+    Anchors whose context the batch holds more than once are known to repeat. The first of them still
+    meets those of other batches; the rest are spread, so a common passage fills no one task.
+    """
     for batch in small_batches(batches):
         words = words_of(batch.column("text"))
         at = np.unique(anchors(words)[1])
-        # An anchor counts with the words around it that every window choosing it has.
-        yield _places(batch, words, window_hashes(words.hashes, CONTEXT)[at - MARGIN], at)
+        hashes = _contexts(words, at)
+        text = np.searchsorted(words.bounds, at, side="right") - 1
+        _, first, which, times = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
+        spread = np.where(first[which] == np.arange(len(hashes)), 0, at + 1)
+        columns = [pa.array(hashes.view(np.int64)), batch.column("key").take(pa.array(text)), pa.array(at - words.bounds[text])]
+        columns += [pa.array(times[which] > 1), pa.array(spread, pa.int64())]
+        yield pa.record_batch(columns, names=["hash", "id", "place", "known", "spread"])
+
 
+_WINDOWS = "hash long, id long, digest long, place long, known long, windows array<long>"
 
-def _window_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _window_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each shared anchor, with the hashes of the neighbouring windows that choose it.
+
+    ``place`` is the first word of the first window, ``known`` has a bit for each window that the
+    batch holds more than once. Where an earlier row of the batch has all of a row's windows, it meets
+    the other batches for both: the later row then lists none and goes to a task by its own place.
+    """
     for batch in small_batches(batches):
         words = words_of(batch.column("text"))
         windows, anchor = anchors(words)
         matched = np.zeros(len(words.hashes), dtype=bool)
         listed = batch.column("places")
-        matched[listed.flatten().to_numpy() + np.repeat(words.bounds[:-1], listed.value_lengths().to_numpy())] = True
-        windows = windows[matched[anchor]]
-        yield _places(batch, words, window_hashes(words.hashes, WIDTH)[windows], windows)
+        at = listed.flatten().to_numpy() + np.repeat(words.bounds[:-1], listed.value_lengths().to_numpy())
+        matched[at[at < len(matched)]] = True
+        chosen = matched[anchor]
+        windows, anchor = windows[chosen], anchor[chosen]
+        if not len(windows):
+            continue
+        hashes = window_hashes(words.hashes, WIDTH)[windows]
+        _, first, which, times = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
+        begins = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1]))
+        sizes = np.diff(np.append(begins, len(windows)))
+        bits = np.int64(1) << (np.arange(len(windows)) - np.repeat(begins, sizes))
+        known = np.add.reduceat(np.where(times[which] > 1, bits, 0), begins)
+        sent = np.logical_or.reduceat(first[which] == np.arange(len(windows)), begins)
+
+        start, own = windows[begins], anchor[begins]
+        text = np.searchsorted(words.bounds, start, side="right") - 1
+        row = pa.array(text)
+        ids, digests = batch.column("id").take(row), batch.column("digest").take(row)
+        alone = mixed(digests.to_numpy().view(np.uint64) + start.astype(np.uint64))
+        offsets = np.append(0, np.cumsum(np.where(sent, sizes, 0))).astype(np.int32)
+        lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(hashes[np.repeat(sent, sizes)].view(np.int64)))
+        columns = [pa.array(np.where(sent, _contexts(words, own), alone).view(np.int64)), ids, digests, pa.array(start - words.bounds[text]), pa.array(known), lists]
+        yield pa.record_batch(columns, names=["hash", "id", "digest", "place", "known", "windows"])
+
+
+def _repeated_windows(groups: DataFrame) -> DataFrame:
+    """Per text, the groups with repeated windows, as ``place`` and a bit for each such window.
+
+    Equal windows have the same anchor in the same context, so groups are dealt out by that alone and
+    their windows are compared where they arrive.
+    """
+    groups = groups.repartition("hash").select("hash", "id", "digest", "place", "known", F.posexplode_outer("windows").alias("at", "window"))
+    same = Window.partitionBy("hash", "window").orderBy("id")
+    several = F.lag("id").over(same).isNotNull() | F.lead("id").over(same).isNotNull()
+    bit = F.when(several & F.col("window").isNotNull(), F.call_function("shiftleft", F.lit(1).cast("long"), F.col("at"))).otherwise(F.lit(0))
+    found = groups.withColumn("bit", bit).groupBy("hash", "id", "digest", "place").agg(F.bit_or(F.col("bit").bitwiseOR(F.col("known"))).alias("bits"))
+    return found.filter("bits != 0").groupBy("id", "digest").agg(F.collect_list(F.struct("place", "bits")).alias("groups"))
 
 
 def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Merge the windows of each text to spans, as alternating first and last-but-one words."""
     for batch in batches:
         spans = []
-        for starts in batch.column("places"):
-            starts = np.unique(starts.values.to_numpy())
+        for groups in batch.column("groups"):
+            place, bits = (groups.values.field(name).to_numpy()[:, None] for name in ("place", "bits"))
+            at = np.arange(CHOICES)
+            starts = np.unique((place + at)[(bits >> at) & 1 == 1])
             gap = np.flatnonzero(np.diff(starts) > WIDTH)
             spans.append(np.column_stack([starts[np.append(0, gap + 1)], starts[np.append(gap, -1)] + WIDTH]).reshape(-1))
         yield pa.record_batch([batch.column("id"), batch.column("digest"), pa.array(spans, pa.list_(pa.int64()))], names=["id", "digest", "spans"])
@@ -150,13 +195,14 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     other; a null doc_id stays null. An empty table gives no rows; further columns are ignored.
     """
     docs = keyed(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")))
-    by_text = ("id", "digest")
-    shared = repeated(docs.mapInArrow(_anchor_places, _PLACES)).groupBy(*by_text).agg(F.collect_set("place").alias("places"))
-    candidates = join_lookup(docs, staged(shared, "shared-anchors"), [*by_text], "inner", "places")
-    windows = repeated(candidates.mapInArrow(_window_places, _PLACES)).groupBy(*by_text).agg(F.collect_set("place").alias("places"))
+    # Texts that share a key by chance only have more windows compared.
+    by_key = docs.withColumn("key", F.xxhash64("id", "digest"))
+    shared = repeated(by_key.select("key", "text").mapInArrow(_anchor_places, _ANCHORS)).groupBy(F.col("id").alias("key")).agg(F.collect_set("place").alias("places"))
+    candidates = by_key.select("key", "id", "digest", "text").join(staged(shared, "shared-anchors").hint("merge"), "key")
+    windows = _repeated_windows(candidates.mapInArrow(_window_groups, _WINDOWS))
     spans = staged(windows.mapInArrow(_spans, "id long, digest long, spans array<long>"), "repeated-spans")
     result = "doc_id long, n_words long, n_removed long, kept string"
-    return join_lookup(docs, spans, [*by_text], "left", "spans").mapInArrow(_kept_words, result)
+    return docs.join(spans.hint("merge"), ["id", "digest"], "left").mapInArrow(_kept_words, result)
 
 
 def kept_digest(kept: DataFrame) -> DataFrame:
