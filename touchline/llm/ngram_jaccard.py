@@ -5,9 +5,9 @@ common order that puts rare shingles first. Documents with the same set are one
 with the same size and prefix are one group, and the index holds groups. Within the groups that
 share a prefix shingle, the one in which that shingle comes first is the centre: copies of a text
 differ from it by shingles of their own, which are rare and push the shared ones back. All others
-are verified against the centre first. Groups that are then still apart meet at the first shingle that
-both have. Where each has many of its own before it, they cannot reach the threshold any more, so copies
-that differ too much are not compared, and no link between two components is lost.
+are verified against the centre first. Groups that are then still apart are compared where they can
+reach the threshold: ahead of a common shingle each has some that the other lacks, which a bit for each
+of them shows. Copies that differ too much are thus not compared, and no link between components is lost.
 """
 
 from __future__ import annotations
@@ -28,8 +28,9 @@ from touchline.llm.words import mixed, small_batches, window_hashes, words_of
 COUNTERS = 1 << 20
 #: Size of the filter that keeps most documents without candidate pairs from being hashed again.
 FILTER_BITS = 1 << 23
-#: Shared prefix shingles before each one that are kept beside it, to tell whether two groups met earlier.
-RECENT = 16
+#: Columns of 64 bits that mark the shared prefix shingles ahead of each one.
+MARKS = ("marks_0", "marks_1", "marks_2", "marks_3")
+_PLACED = ("group", "size", "place", "earlier", *MARKS)
 _SHORT = np.uint64(0xA0761D6478BD642F)
 
 
@@ -158,20 +159,24 @@ def _verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Da
     return pairs.join(one, "a").join(other, "b").select("a", "b", "one", "other").mapInArrow(linked, "a long, b long").distinct()
 
 
-def _can_reach(percent: int, before: Column) -> Column:
+def _can_reach(percent: int) -> Column:
     """Whether two groups with a common prefix shingle have room for enough common shingles.
 
-    From that shingle on they share at most what the one with fewer has left; ``before`` is the most
-    that they share ahead of it.
+    From that shingle on they share at most what the one with fewer has left.
     """
     size, other, at, there = (F.col(c) for c in ("size", "other_size", "place", "other_place"))
-    most = before + F.least(size - at, other - there)
+    most = _shared_before() + F.least(size - at, other - there)
     return (100 * F.least(size, other) >= percent * F.greatest(size, other)) & ((100 + percent) * most >= percent * (size + other))
 
 
 def _shared_before() -> Column:
-    """The most shingles that two groups share ahead of one: the fewer of those that any other group has too."""
-    return F.least("earlier", "other_earlier")
+    """The most shingles that two groups share ahead of one.
+
+    Only ``earlier`` ones count, which any other group has too. Each of their marks that the
+    other group lacks stands for at least one that it does not have.
+    """
+    lacking = lambda one, other: sum(F.bit_count(F.col(one + m).bitwiseAND(F.bitwise_not(F.col(other + m)))) for m in MARKS)
+    return F.least(F.col("earlier") - lacking("", "other_"), F.col("other_earlier") - lacking("other_", ""))
 
 
 def jaccard_components(docs: DataFrame, width: int = 4, percent: int = 85) -> DataFrame:
@@ -199,11 +204,16 @@ def jaccard_components(docs: DataFrame, width: int = 4, percent: int = 85) -> Da
     in_several = F.lag("group").over(by_place).isNotNull() | F.lead("group").over(by_place).isNotNull()
     shared = postings.withColumn("several", in_several).filter("several").drop("several")
     in_order = Window.partitionBy("group").orderBy("place")
-    shared = shared.withColumn("earlier", F.row_number().over(in_order) - 1).withColumn("recent", F.collect_list("shingle").over(in_order.rowsBetween(-RECENT, -1)))
-    shared = staged(shared.withColumn("centre", F.first(F.struct("group", "size", "place", "earlier")).over(by_place)), "shared-shingles")
-
-    to_centre = shared.filter(F.col("centre.group") != F.col("group")).select("*", *(F.col(f"centre.{c}").alias(f"other_{c}") for c in ("size", "place", "earlier")))
-    to_centre = to_centre.filter(_can_reach(percent, _shared_before())).select(F.col("group").alias("a"), F.col("centre.group").alias("b"))
+    shared = shared.withColumn("earlier", F.row_number().over(in_order) - 1)
+    bit = F.pmod("shingle", F.lit(64 * len(MARKS))).cast("int")
+    mark = F.call_function("shiftleft", F.lit(1).cast("long"), bit % 64)
+    ahead = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    marks = {name: F.coalesce(F.bit_or(F.when(F.floor(bit / 64) == i, mark)).over(ahead), F.lit(0)) for i, name in enumerate(MARKS)}
+    shared = shared.withColumns(marks)
+    shared = staged(shared.withColumn("centre", F.first(F.struct(*_PLACED)).over(by_place)), "shared-shingles")
+
+    to_centre = shared.filter(F.col("centre.group") != F.col("group")).select("*", *(F.col(f"centre.{c}").alias(f"other_{c}") for c in _PLACED[1:]))
+    to_centre = to_centre.filter(_can_reach(percent)).select(F.col("group").alias("a"), F.col("centre.group").alias("b"))
     within = grouped.filter("member != group").select(F.col("member").alias("a"), F.col("group").alias("b"))
     tried = to_centre.union(within).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     tried = staged(tried.distinct(), "centre-pairs")
@@ -236,11 +246,8 @@ def _apart(shared: DataFrame, grouped: DataFrame, parts: DataFrame, percent: int
     main = placed.filter("member = group").select("group", F.col("part").alias("main"))
     rows = shared.withColumn("centre", F.col("centre.group")).join(split, "group").join(main.withColumnRenamed("group", "centre"), "centre")
     rows = staged(rows, "split-groups")
-    others = rows.select("shingle", *(F.col(c).alias(f"other_{c}") for c in ("group", "size", "place", "earlier", "recent", "part")))
-    # A pair counts at its first common shingle. What they share before it lies beyond the recent ones of either.
-    beyond = F.greatest(F.col("earlier") - RECENT, F.lit(0)) + F.greatest(F.col("other_earlier") - RECENT, F.lit(0))
-    first = ~F.arrays_overlap("recent", "other_recent") & _can_reach(percent, F.least(_shared_before(), beyond))
-    apart = rows.filter("part != main").join(others, "shingle").filter("group != other_group and part != other_part").filter(first)
+    others = rows.select("shingle", *(F.col(c).alias(f"other_{c}") for c in (*_PLACED, "part")))
+    apart = rows.filter("part != main").join(others, "shingle").filter("group != other_group and part != other_part").filter(_can_reach(percent))
     across = apart.select("group", "part", "other_group", "other_part").distinct()
     inside = split.join(main, "group").filter("part != main").drop("main").join(split.withColumnRenamed("part", "other_part"), "group")
     inside = inside.filter("part != other_part").select("group", "part", F.col("group").alias("other_group"), "other_part")
