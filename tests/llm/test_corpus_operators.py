@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -19,7 +20,7 @@ from touchline.llm.ngram_jaccard import jaccard_components
 from touchline.llm.packing import packed_sequences, packing_plan
 from touchline.llm.places import keyed
 from touchline.llm.quality import quality_scores
-from touchline.llm.sharding import cheapest_transfers, document_shards
+from touchline.llm.sharding import cheapest_transfers, document_shards, reshard_documents
 from touchline.llm.substring_dedup import WIDTH, kept_digest, without_repeats
 from touchline.llm.token_counts import context_limits, length_histogram
 from touchline.llm.toxicity import toxicity_scores
@@ -210,6 +211,17 @@ def test_resharding_is_even_and_gapless(spark):
     assert all(sorted(r.slot for r in own) == list(range(len(own))) for own in by_shard.values())
 
 
+def test_rewritten_shards_hold_every_document_once(spark, scratch):
+    # Made up: rows without id or text, one id for several texts, and whole rows that repeat.
+    rows = [(i, f"text {i} " * (i % 7), "a") for i in range(200)] + [(None, "lost", "b"), (None, "lost", "b"), (None, None, "b"), (7, "other", "c"), (8, None, "c")] * 2
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    places = reshard_documents(docs, f"{scratch}/shards", 3, 4).collect()
+    written = spark.read.parquet(f"{scratch}/shards").collect()
+    assert Counter((r.doc_id, r.text, r.source) for r in written) == Counter(rows)
+    size = lambda text: len((text or "").encode()) + 1
+    assert Counter((r.doc_id, size(r.text), r.shard, r.slot) for r in written) == Counter((r.doc_id, r.size, r.shard, r.slot) for r in places)
+
+
 def test_neighbours_reach_nine_in_ten(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(600, 16)) * rng.uniform(0.9, 1.1, (600, 1))

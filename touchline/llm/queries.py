@@ -14,8 +14,8 @@ from touchline.llm.ngram_jaccard import jaccard_components
 from touchline.llm.packing import packed_sequences
 from touchline.llm.quality import quality_scores
 from touchline.llm.ranked_search import ranked_documents
-from touchline.llm.sharding import document_shards
-from touchline.llm.staging import read_table
+from touchline.llm.sharding import reshard_documents
+from touchline.llm.staging import read_table, staging_path
 from touchline.llm.substring_dedup import kept_digest, without_repeats
 from touchline.llm.token_counts import context_limits, length_histogram
 from touchline.llm.toxicity import toxicity_scores
@@ -42,8 +42,8 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def minimum_cost_resharding(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Places of all documents in 16 shards of equal bytes, with the fewest bytes moved."""
-    return document_shards(read_table(spark, data_dir, "documents"))
+    """All documents moved to 16 shards of equal bytes, with the fewest bytes moved; their places there."""
+    return reshard_documents(read_table(spark, data_dir, "documents"), staging_path(spark, "document-shards"))
 
 
 def cross_polytope_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from heapq import heappop, heappush
 from itertools import count
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.llm.staging import staged
@@ -100,14 +100,23 @@ def resharded(rows: DataFrame, shards: int) -> DataFrame:
     return placed.withColumn("number", number).join(counts, part).withColumn("slot", F.col("first_slot") + F.col("number")).drop("number", "first_slot", "at", "block")
 
 
+def _row_key() -> Column:
+    """A hash of a document's id and text; rows that share it can trade places."""
+    return F.xxhash64(F.col("doc_id").cast("long"), F.crc32(_text_bytes()))
+
+
+def _text_bytes() -> Column:
+    return F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
+
+
 def document_shards(docs: DataFrame, old_shards: int = 12, shards: int = 16) -> DataFrame:
-    """Move a corpus from ``old_shards`` files, dealt by a hash of doc_id, to ``shards`` equal ones.
+    """Places for a corpus of ``old_shards`` files, dealt by a hash of doc_id, in ``shards`` equal ones.
 
     A document's size is the UTF-8 length of its text and 1; null texts have none. Returns doc_id,
     size, text_crc32, law, old_shard, shard, slot and grown_shard, which is null under the law
     ``bytes``. Repeated rows have places of their own; rows without doc_id lie in one old shard.
     """
-    text = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
+    text = _text_bytes()
     rows = docs.select(F.col("doc_id").cast("long"), (F.length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
     rows = rows.withColumn("old_shard", F.pmod(F.xxhash64("doc_id"), F.lit(old_shards)).cast("int"))
     rows = rows.withColumn("order", F.xxhash64("doc_id", "text_crc32"))
@@ -117,13 +126,26 @@ def document_shards(docs: DataFrame, old_shards: int = 12, shards: int = 16) ->
     )
 
 
-def write_changed_shards(docs: DataFrame, places: DataFrame, path: str) -> None:
-    """Write the new files of those shards that gain or lose documents, as folders ``shard=N``.
+def write_changed_shards(docs: DataFrame, places: DataFrame, path: str) -> DataFrame:
+    """Write those shards anew that gain or lose documents, and return them as written.
 
-    ``places`` is the result of ``document_shards`` for ``docs`` with unique doc_ids. A shard whose
-    rows all stay and that sends none away keeps its old file and is not written.
+    ``places`` is the result of ``document_shards`` for ``docs``. A shard whose rows all stay and that
+    sends none away keeps its old file and is not written. The new folder ``path`` gets a folder
+    ``shard=N`` for each of the others, whose files hold whole documents with their ``slot``, in its order.
+    Every row is written once, whether its id is missing, repeated or neither.
     """
     changed = places.filter("shard != old_shard").select(F.explode(F.array("shard", "old_shard")).alias("shard")).distinct()
-    affected = places.select("doc_id", "shard", "slot").join(changed, "shard", "left_semi")
-    moved = docs.join(affected, "doc_id").repartition("shard").sortWithinPartitions("shard", "slot")
-    moved.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("shard").parquet(path)
+    free = places.groupBy(F.xxhash64("doc_id", "text_crc32").alias("_key")).agg(F.collect_list(F.struct("shard", "slot")).alias("_places"))
+    copy = F.row_number().over(Window.partitionBy("_key").orderBy("_key"))
+    # Texts are shuffled once: the copies of a row are numbered where the join has brought them.
+    placed = docs.withColumn("_key", _row_key()).join(free.hint("merge"), "_key").withColumn("_place", F.element_at("_places", copy))
+    placed = placed.select(*docs.columns, "_place.*").join(F.broadcast(changed), "shard", "left_semi")
+    placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    return docs.sparkSession.read.schema(placed.schema).parquet(path)
+
+
+def reshard_documents(docs: DataFrame, path: str, old_shards: int = 12, shards: int = 16) -> DataFrame:
+    """Move a corpus to ``shards`` equal shards: place its documents, then write the changed shards to ``path``."""
+    places = staged(document_shards(docs, old_shards, shards), "document-places")
+    write_changed_shards(docs, places, path)
+    return places

@@ -15,6 +15,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def staging_path(spark: SparkSession, name: str) -> str:
+    """A new folder name in the shared folder."""
+    return f"{shared_work_dir(spark)}/{name}-{uuid.uuid4().hex}"
+
+
 def staged(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new shared folder and return the written copy.
 
@@ -22,7 +27,7 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     costs no recomputation and no value changes between two readers.
     """
     spark = df.sparkSession
-    path = f"{shared_work_dir(spark)}/{name}-{uuid.uuid4().hex}"
+    path = staging_path(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
