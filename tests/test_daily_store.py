@@ -168,3 +168,11 @@ def test_a_small_merge_writes_only_its_own_dates(spark, scratch):
     store.merge(events_df(spark, pings_every_minute(9000, at(24 * 3 + 8, 0), at(24 * 3 + 8, 1), "a")))
     changed = {folder.split("/")[1] for folder in before ^ {*store.version.folders[SESSION_DATA]}}
     assert changed == {"date=2024-10-19"}
+
+
+def test_the_first_merge_meets_no_stored_events(spark, scratch, monkeypatch):
+    log, zones = events_df(spark, three_players()), zones_df(spark)
+    monkeypatch.setattr(DailyStore, "_changed_events", None)
+    effect = DailyStore(spark, scratch, ALL_TABLES).merge(log, zones).collect()
+    assert all(r.inserted == r.row_count > 0 and r.updated == r.deleted == r.unchanged == 0 for r in effect)
+    _assert_tables(DailyStore(spark, scratch, ALL_TABLES), log, zones)

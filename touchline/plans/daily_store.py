@@ -5,7 +5,8 @@ computes all of it from a whole event log. ``merge`` takes more events, in any o
 late, and changes what they change:
 
 1. The delivered events meet stored ones of the same id, which gives the changed clean events. Ids
-   rise with time, so ranges of ids skip the files of other days.
+   rise with time, so ranges of ids skip the files of other days. An empty store has nothing to meet:
+   there a merge is a ``load``.
 2. New events are added to their dates as further files; only where a stored event is replaced, or a
    date consists of many small writes, is a date written anew.
 3. Sessions, matches and registrations that the changed events can touch are computed from the clean
@@ -161,6 +162,9 @@ class DailyStore:
 
     def merge(self, events: DataFrame, zones: DataFrame | None = None) -> DataFrame:
         """Merge raw events into all tables; what changed in each, counted by key (``CHANGES_SCHEMA``)."""
+        if not self.version.folders:
+            loaded = self.load(events, zones).collect()
+            return self.spark.createDataFrame([(r.table_name, r.row_count, 0, 0, 0, r.row_count) for r in loaded], CHANGES_SCHEMA)
         before = {table: self._stored(table).count() for table in self.tables}
         changed = self._changed_events(events)
         effect = {}
