@@ -176,3 +176,20 @@ def test_the_first_merge_meets_no_stored_events(spark, scratch, monkeypatch):
     effect = DailyStore(spark, scratch, ALL_TABLES).merge(log, zones).collect()
     assert all(r.inserted == r.row_count > 0 and r.updated == r.deleted == r.unchanged == 0 for r in effect)
     _assert_tables(DailyStore(spark, scratch, ALL_TABLES), log, zones)
+
+
+def test_pings_of_many_players_are_not_joined_by_player(spark, scratch, monkeypatch):
+    log, zones, plans = events_df(spark, three_players()), zones_df(spark), []
+    cut = daily_store.session_bounds
+
+    def noted(pings):
+        plans.append(pings._jdf.queryExecution().optimizedPlan().toString())
+        return cut(pings)
+
+    store = DailyStore(spark, scratch)
+    store.load(log, zones)
+    monkeypatch.setattr(daily_store, "FEW_PLAYERS", 0)
+    monkeypatch.setattr(daily_store, "session_bounds", noted)
+    store.merge(_delivered(spark), zones)
+    assert plans and not any("Join" in plan for plan in plans)
+    _assert_tables(store, log.unionByName(_delivered(spark)), zones, (CLEAN_EVENTS, *DAILY_TABLES))

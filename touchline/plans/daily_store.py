@@ -55,6 +55,9 @@ MATCH_RESULTS = "match_results"
 GAME_ACTIVITY = "game_activity"
 DAILY_TABLES = (REGISTRATION_DATA, SESSION_DATA, MATCH_DATA)
 
+#: Up to so many players are sent to every task, which then drops the pings of all others.
+FEW_PLAYERS = 50_000
+
 #: A date of clean events made of so many writes is written anew by the next merge.
 MAX_WRITES = 24
 
@@ -231,7 +234,8 @@ class DailyStore:
 
         A changed ping concerns its player's day and those beside it, and the day on which a session that
         reaches these began. Players with a session that runs on beyond the pings read are looked at
-        again, with more days.
+        again, with more days. Many players are picked from the sessions, not from the pings: a join of
+        pings by player would bring all those of a busy player into one task.
         """
         sides = pings.select(F.explode(F.array("old", "new")).alias("row")).filter("row is not null")
         touched = self._staged(_dated(sides.select("row.user_id", "row.event_timestamp")).select("user_id", "date").distinct())
@@ -243,11 +247,15 @@ class DailyStore:
         first_day, last_day = F.unix_date("date"), F.unix_date(utc_date(F.col("session_end")))
         following = F.unix_date(utc_date(F.least(F.col("session_end") + SESSION_GAP_SECONDS, F.lit(MAX_EPOCH_SECONDS))))
         reaches = F.exists(F.lit(concerned), lambda day: day.between(first_day, last_day))
-        while not left.isEmpty():
+        while players := left.count():
             near = _around(changed, more)
             whole = F.greatest(first_day - 1, F.lit(_FIRST_DAY)).isin(near) & following.isin(near)
-            read = self._clean(SESSION_PING).filter(_on(near)).join(left, "user_id", "left_semi")
-            bounds = self._staged(session_bounds(clean_pings(read)))
+            read = self._clean(SESSION_PING).filter(_on(near))
+            if players <= FEW_PLAYERS:
+                bounds = session_bounds(clean_pings(read.join(F.broadcast(left), "user_id", "left_semi")))
+            else:
+                bounds = session_bounds(clean_pings(read)).join(left, "user_id", "left_semi")
+            bounds = self._staged(bounds)
             left = self._staged(bounds.filter(reaches & ~whole).select("user_id").distinct())
             bounds = bounds.join(left, "user_id", "left_anti")
             player_days = player_days.union(bounds.filter(reaches).select("user_id", "date"))
