@@ -193,3 +193,13 @@ def test_pings_of_many_players_are_not_joined_by_player(spark, scratch, monkeypa
     store.merge(_delivered(spark), zones)
     assert plans and not any("Join" in plan for plan in plans)
     _assert_tables(store, log.unionByName(_delivered(spark)), zones, (CLEAN_EVENTS, *DAILY_TABLES))
+
+
+def test_a_store_keeps_only_the_events_of_its_tables(spark, scratch):
+    log, zones = events_df(spark, three_players()), zones_df(spark)
+    for table, kind in ((REGISTRATION_DATA, "registration"), (SESSION_DATA, "session_ping"), (MATCH_DATA, "match")):
+        store = DailyStore(spark, f"{scratch}/{table}", (table,))
+        store.load(log, zones)
+        store.merge(_delivered(spark), zones)
+        assert {r.event_type for r in store.read(CLEAN_EVENTS).collect()} == {kind}
+        _assert_tables(store, log.unionByName(_delivered(spark)), zones, (table,))

@@ -34,6 +34,7 @@ from touchline.operators.sessions import clean_pings, daily_sessions, session_bo
 from touchline.schemas import (
     CLEAN_EVENT_COLUMNS,
     CLEAN_EVENT_SCHEMA,
+    KNOWN_EVENT_TYPES,
     MATCH,
     MATCH_DATA_SCHEMA,
     MATCH_RESULT_SCHEMA,
@@ -55,6 +56,9 @@ MATCH_RESULTS = "match_results"
 GAME_ACTIVITY = "game_activity"
 DAILY_TABLES = (REGISTRATION_DATA, SESSION_DATA, MATCH_DATA)
 
+#: The type of events that each table is computed from.
+SOURCES = {REGISTRATION_DATA: REGISTRATION, SESSION_DATA: SESSION_PING, GAME_ACTIVITY: SESSION_PING, MATCH_DATA: MATCH, MATCH_RESULTS: MATCH}
+
 #: Up to so many players are sent to every task, which then drops the pings of all others.
 FEW_PLAYERS = 50_000
 
@@ -115,10 +119,14 @@ def _on(days: list[int]) -> Column:
 
 
 class DailyStore:
-    """The tables below ``root``; ``tables`` names those that are kept current."""
+    """The tables below ``root``; ``tables`` names those that are kept current.
+
+    Only the clean events that these are computed from are stored; without tables, all are.
+    """
 
     def __init__(self, spark: SparkSession, root: str, tables: tuple[str, ...] = DAILY_TABLES):
         self.spark, self.root, self.tables = spark, root.rstrip("/"), tables
+        self.types = tuple(t for t in KNOWN_EVENT_TYPES if not tables or t in {SOURCES[table] for table in tables})
         self.version = TableVersion(spark, root)
         self._scratch = f"{self.root}/staging/{uuid.uuid4().hex}"
 
@@ -147,7 +155,7 @@ class DailyStore:
     def load(self, events: DataFrame, zones: DataFrame | None = None) -> DataFrame:
         """Replace all tables by those of a whole event log; (table_name, row_count) of each."""
         version = self.version
-        version.write(CLEAN_EVENTS, _dated(clean_events(events)), ("event_type", "date"))
+        version.write(CLEAN_EVENTS, _dated(clean_events(events, self.types)), ("event_type", "date"))
         clean = self._stored(CLEAN_EVENTS)
         build = {
             REGISTRATION_DATA: lambda: _registrations(clean, zones),
@@ -190,7 +198,7 @@ class DailyStore:
 
     def _changed_events(self, events: DataFrame) -> DataFrame:
         """Clean events that are new or replace a stored one: event_type, event_id, old and new row."""
-        delivered = self._staged(_dated(clean_events(events)))
+        delivered = self._staged(_dated(clean_events(events, self.types)))
         ranges = [(r.low, r.high) for r in delivered.groupBy("date").agg(F.min("event_id").alias("low"), F.max("event_id").alias("high")).collect()]
         near = reduce(Column.__or__, [F.col("event_id").between(low, high) for low, high in ranges], F.lit(False))
         known = self._stored(CLEAN_EVENTS).filter(near).join(delivered.select(*_EVENT_KEY), _EVENT_KEY, "left_semi").select(*CLEAN_EVENT_COLUMNS)
