@@ -203,3 +203,11 @@ def test_a_store_keeps_only_the_events_of_its_tables(spark, scratch):
         store.merge(_delivered(spark), zones)
         assert {r.event_type for r in store.read(CLEAN_EVENTS).collect()} == {kind}
         _assert_tables(store, log.unionByName(_delivered(spark)), zones, (table,))
+
+
+def test_delivered_events_meet_stored_ones_in_one_shuffle(spark, scratch, monkeypatch):
+    store, plans = DailyStore(spark, scratch), []
+    store.load(events_df(spark, three_players()), zones_df(spark))
+    monkeypatch.setattr(store, "_staged", lambda rows: plans.append(rows._jdf.queryExecution().executedPlan().toString()) or rows)
+    store._changed_events(_delivered(spark))
+    assert [plan.count("Exchange ") for plan in plans] == [1]

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from touchline.functions.time import SECONDS_PER_DAY, utc_date
-from touchline.operators.cleaning import clean_events, deduplicate
+from touchline.operators.cleaning import clean_events, valid_events
 from touchline.operators.matches import clean_match_events, daily_matches, match_player_rows, match_results
 from touchline.operators.registrations import registration_data
 from touchline.operators.sessions import clean_pings, daily_sessions, session_bounds
@@ -198,13 +198,15 @@ class DailyStore:
 
     def _changed_events(self, events: DataFrame) -> DataFrame:
         """Clean events that are new or replace a stored one: event_type, event_id, old and new row."""
-        delivered = self._staged(_dated(clean_events(events, self.types)))
-        ranges = [(r.low, r.high) for r in delivered.groupBy("date").agg(F.min("event_id").alias("low"), F.max("event_id").alias("high")).collect()]
-        near = reduce(Column.__or__, [F.col("event_id").between(low, high) for low, high in ranges], F.lit(False))
-        known = self._stored(CLEAN_EVENTS).filter(near).join(delivered.select(*_EVENT_KEY), _EVENT_KEY, "left_semi").select(*CLEAN_EVENT_COLUMNS)
-        winners = deduplicate(known.unionByName(delivered.select(*CLEAN_EVENT_COLUMNS)))
-        old = known.select(*_EVENT_KEY, F.struct(*_ROW).alias("old"))
-        changed = winners.select(*_EVENT_KEY, F.struct(*_ROW).alias("new")).join(old, _EVENT_KEY, "left")
+        delivered = valid_events(events.filter(F.col("event_type").isin(*self.types)))
+        dates = delivered.groupBy(utc_date(F.col("event_timestamp"))).agg(F.min("event_id").alias("low"), F.max("event_id").alias("high"))
+        near = reduce(Column.__or__, [F.col("event_id").between(r.low, r.high) for r in dates.collect()], F.lit(False))
+        known = self._stored(CLEAN_EVENTS).filter(near).select(*CLEAN_EVENT_COLUMNS)
+        # One shuffle brings all copies of an event together; of each side the smallest row counts, as in deduplicate.
+        rows = known.withColumn("_known", F.lit(True)).unionByName(delivered.withColumn("_known", F.lit(False)))
+        sides = [F.min(F.when(F.col("_known") == side, F.struct(*_ROW))).alias(name) for name, side in (("old", True), ("new", False))]
+        met = rows.groupBy(*_EVENT_KEY).agg(*sides).filter("new is not null")
+        changed = met.select(*_EVENT_KEY, F.least("old", "new").alias("new"), "old")
         return self._staged(changed.filter(~F.col("old").eqNullSafe(F.col("new"))))
 
     def _write_clean_events(self, changed: DataFrame) -> None:
