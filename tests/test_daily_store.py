@@ -26,7 +26,7 @@ from touchline.schemas import EVENT_LINE_SCHEMA
 from touchline.sources.jsonl import envelope_events, parse_event_lines
 from touchline.sources.versions import TableVersion
 
-from tests.events import at, events_df, pings_every_minute, three_players, zones_df
+from tests.events import at, events_df, ping, pings_every_minute, three_players, zones_df
 
 ALL_TABLES = (*DAILY_TABLES, MATCH_RESULTS, GAME_ACTIVITY)
 
@@ -211,3 +211,29 @@ def test_delivered_events_meet_stored_ones_in_one_shuffle(spark, scratch, monkey
     monkeypatch.setattr(store, "_staged", lambda rows: plans.append(rows._jdf.queryExecution().executedPlan().toString()) or rows)
     store._changed_events(_delivered(spark))
     assert [plan.count("Exchange ") for plan in plans] == [1]
+
+
+def test_loaded_events_are_shuffled_once(spark, scratch, monkeypatch):
+    store, plans = DailyStore(spark, scratch), {}
+    write = store.version.write
+
+    def noted(table, rows, partition_by, **how):
+        before = rows if how.get("gather") is False else rows.hint("rebalance", *partition_by)
+        plans[table] = before._jdf.queryExecution().executedPlan().toString()
+        write(table, rows, partition_by, **how)
+
+    monkeypatch.setattr(store.version, "write", noted)
+    store.load(events_df(spark, three_players()), zones_df(spark))
+    assert "rangepartitioning(event_id" in plans[CLEAN_EVENTS] and "REBALANCE" not in plans[CLEAN_EVENTS]
+
+
+def test_load_keeps_one_copy_of_rare_and_frequent_ids(spark, scratch):
+    """Made-up pings: one id has half of all rows, others come twice with different times."""
+    rows = [ping(1, at(9, 0) + i % 7, "a") for i in range(400)]
+    rows += [ping(10 + i % 200, at(10, 0) + i, f"p{i % 3}") for i in range(400)]
+    store = DailyStore(spark, scratch, (SESSION_DATA,))
+    store.load(events_df(spark, rows).repartition(4))
+    assert store.read(CLEAN_EVENTS).count() == 201
+    _assert_tables(store, events_df(spark, rows), zones_df(spark), (CLEAN_EVENTS,))
+    store.load(events_df(spark, []))
+    assert store.read(CLEAN_EVENTS).count() == 0

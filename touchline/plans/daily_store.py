@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from touchline.functions.time import SECONDS_PER_DAY, utc_date
-from touchline.operators.cleaning import clean_events, valid_events
+from touchline.operators.cleaning import deduplicate_in_ranges, valid_events
 from touchline.operators.matches import clean_match_events, daily_matches, match_player_rows, match_results
 from touchline.operators.registrations import registration_data
 from touchline.operators.sessions import clean_pings, daily_sessions, session_bounds
@@ -155,7 +155,8 @@ class DailyStore:
     def load(self, events: DataFrame, zones: DataFrame | None = None) -> DataFrame:
         """Replace all tables by those of a whole event log; (table_name, row_count) of each."""
         version = self.version
-        version.write(CLEAN_EVENTS, _dated(clean_events(events, self.types)), ("event_type", "date"))
+        valid = valid_events(events.filter(F.col("event_type").isin(*self.types)))
+        version.write(CLEAN_EVENTS, _dated(deduplicate_in_ranges(valid)), ("event_type", "date"), gather=False)
         clean = self._stored(CLEAN_EVENTS)
         build = {
             REGISTRATION_DATA: lambda: _registrations(clean, zones),

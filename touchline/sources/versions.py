@@ -59,14 +59,16 @@ class TableVersion:
         base = f"{self.root}/data/{table}"
         return self.spark.read.schema(schema).option("basePath", base).parquet(*(f"{base}/{f}" for f in folders)).select(*schema.fieldNames())
 
-    def write(self, table: str, rows: DataFrame, partition_by: tuple[str, ...], replaced: set[str] | None = None) -> None:
+    def write(self, table: str, rows: DataFrame, partition_by: tuple[str, ...], replaced: set[str] | None = None, gather: bool = True) -> None:
         """Add ``rows`` to a table; what the partitions in ``replaced`` held before no longer counts.
 
         Partitions are named ``column=value/...``; without ``replaced`` the rows are the whole new table.
-        The ``rebalance`` hint gathers the rows of a partition into few files and splits large ones.
+        The ``rebalance`` hint gathers the rows of a partition into few files and splits large ones;
+        without ``gather``, rows that already lie together are written as they are.
         """
         name = f"write={uuid.uuid4().hex}"
-        rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by).parquet(f"{self.root}/data/{table}/{name}")
+        rows = rows.hint("rebalance", *partition_by) if gather else rows
+        rows.write.partitionBy(*partition_by).parquet(f"{self.root}/data/{table}/{name}")
         added = [name + path.rsplit(name, 1)[1] for path in self._existing(f"data/{table}/{name}" + "/*=*" * len(partition_by))]
         kept = [f for f in self.folders.get(table, []) if replaced is not None and f.split("/", 1)[1] not in replaced]
         self.folders[table] = kept + added
