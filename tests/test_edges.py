@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from touchline.operators.cleaning import clean_events, rejected_events
+from touchline.operators.cleaning import clean_events, clean_session_pings, rejected_events
 from touchline.operators.matches import clean_match_events, match_data, match_results, strict_match_pairing
 from touchline.operators.registrations import registration_data
 from touchline.operators.reports import DailyTables, game_stats, user_stats, user_stats_on_date
@@ -89,6 +89,12 @@ def test_ties_on_time_go_to_the_smallest_row(spark):
     assert (row.user_id, row.marker) == ("a", None)
 
 
+def test_session_pings_are_those_of_the_clean_events(spark):
+    rows = [ping(1, DAY0 + 9, "a"), ping(1, DAY0 + 5, "c", "x"), ping(1, DAY0 + 5, "b", "y"), ping(2, DAY0, "a", None), ping(2, DAY0, "a"), ping(3, None, "a"), ping(None, DAY0, "a")]
+    pings = clean_session_pings(events_df(spark, rows))
+    assert sorted(pings.collect()) == sorted(clean_pings(_clean(spark, rows)).collect()) == [("a", 2, DAY0), ("b", 1, DAY0 + 5)]
+
+
 def test_gap_of_exactly_sixty_seconds_continues_a_session(spark):
     rows = [ping(i, DAY0 + t, "u") for i, t in enumerate([0, 60, 120, 181])]
     bounds = sorted((r.session_start - DAY0, r.session_duration) for r in session_bounds(clean_pings(_clean(spark, rows))).collect())

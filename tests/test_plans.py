@@ -54,3 +54,8 @@ def test_reports_shuffle_the_clean_log_once_and_write_only_what_they_read(spark,
     assert "Exchange" not in _plan(data.tables.clean)
     queries.reports.game_stats(data.tables)
     assert "match_data" in vars(data.tables) and "registration_data" not in vars(data.tables)
+
+
+def test_sessions_carry_no_columns_of_other_events(spark, data_root):
+    for name in ("session_bounds", "sessionize", "ping_gaps", "session_length_distribution"):
+        assert "country" not in _plan(getattr(queries, name)(spark, f"{data_root}/sf0.001")), name

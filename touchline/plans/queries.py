@@ -155,7 +155,7 @@ def unregistered_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _pings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sessions.clean_pings(_data(spark, data_dir).clean)
+    return _data(spark, data_dir).pings
 
 
 def session_data(spark: SparkSession, data_dir: str) -> DataFrame:
