@@ -59,3 +59,9 @@ def test_reports_shuffle_the_clean_log_once_and_write_only_what_they_read(spark,
 def test_sessions_carry_no_columns_of_other_events(spark, data_root):
     for name in ("session_bounds", "sessionize", "ping_gaps", "session_length_distribution"):
         assert "country" not in _plan(getattr(queries, name)(spark, f"{data_root}/sf0.001")), name
+
+
+def test_reports_on_sessions_alone_clean_no_other_events(spark, data_root, monkeypatch):
+    monkeypatch.delattr(GameData, "clean")
+    for name in ("client_error_report", "peak_concurrent_players", "session_length_quantiles"):
+        assert getattr(queries, name)(spark, f"{data_root}/sf0.001").count(), name

@@ -158,6 +158,11 @@ def _pings(spark: SparkSession, data_dir: str) -> DataFrame:
     return _data(spark, data_dir).pings
 
 
+def _sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per play session, written once for reports that read them several times."""
+    return materialize(sessions.session_bounds(_pings(spark, data_dir)), _store(spark).path("sessions"))
+
+
 def session_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily session facts, written partitioned by date (replacing earlier content) and read back."""
     data = _data(spark, data_dir)
@@ -516,12 +521,12 @@ def session_match_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def peak_concurrent_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most players online at the same moment of each day, to size the game servers."""
-    return presence.peak_concurrent_players(_tables(spark, data_dir).sessions)
+    return presence.peak_concurrent_players(_sessions(spark, data_dir))
 
 
 def client_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Client errors per day and build, with the share of sessions they interrupt."""
-    return presence.client_error_report(_data(spark, data_dir).game_events, _tables(spark, data_dir).sessions)
+    return presence.client_error_report(_data(spark, data_dir).game_events, _sessions(spark, data_dir))
 
 
 def player_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
