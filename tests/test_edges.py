@@ -95,6 +95,15 @@ def test_session_pings_are_those_of_the_clean_events(spark):
     assert sorted(pings.collect()) == sorted(clean_pings(_clean(spark, rows)).collect()) == [("a", 2, DAY0), ("b", 1, DAY0 + 5)]
 
 
+def test_session_pings_with_rare_and_frequent_ids(spark):
+    """One id has half of all pings, others come twice with different times and players."""
+    rows = [ping(1, DAY0 + 500 - i, f"p{i % 3}") for i in range(300)] + [ping(10 + i % 150, DAY0 + i, f"q{i % 7}") for i in range(300)]
+    events = events_df(spark, [*rows, ping(None, DAY0, "a")]).repartition(4)
+    pings = clean_session_pings(events).collect()
+    assert len(pings) == 151 and sorted(pings) == sorted(clean_pings(clean_events(events)).collect())
+    assert clean_session_pings(events_df(spark, [])).count() == 0
+
+
 def test_gap_of_exactly_sixty_seconds_continues_a_session(spark):
     rows = [ping(i, DAY0 + t, "u") for i, t in enumerate([0, 60, 120, 181])]
     bounds = sorted((r.session_start - DAY0, r.session_duration) for r in session_bounds(clean_pings(_clean(spark, rows))).collect())

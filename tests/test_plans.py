@@ -61,6 +61,13 @@ def test_sessions_carry_no_columns_of_other_events(spark, data_root):
         assert "country" not in _plan(getattr(queries, name)(spark, f"{data_root}/sf0.001")), name
 
 
+def test_pings_are_not_sorted_before_their_first_shuffle(spark, data_root):
+    for name in ("session_bounds", "session_length_distribution", "sessionize", "ping_gaps"):
+        plan = _plan(getattr(queries, name)(spark, f"{data_root}/sf0.001"))
+        before = [part.split("Exchange ")[-1] for part in plan.split("FileScan")[:-1]]
+        assert before and not any("Sort" in part or "Aggregate" in part for part in before), name
+
+
 def test_reports_on_sessions_alone_clean_no_other_events(spark, data_root, monkeypatch):
     monkeypatch.delattr(GameData, "clean")
     for name in ("client_error_report", "peak_concurrent_players", "session_length_quantiles"):
